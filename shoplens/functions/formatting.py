@@ -16,7 +16,7 @@ def format_decimal(x: Column, digits: int = 3, grouping: bool = True) -> Column:
     """At most ``digits`` fraction digits, half-even on the binary value, trailing zeros and
     a trailing point dropped, thousands grouped with commas when ``grouping``."""
     pattern = ("#,##0" if grouping else "0") + ("." + "#" * digits if digits else "")
-    return F.format_number(x, pattern)
+    return F.call_function("format_number", x, F.lit(pattern))
 
 
 def format_ratio(n: Column, d: Column, digits: int = 3) -> Column:
