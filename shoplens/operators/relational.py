@@ -8,29 +8,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def dense_index(values: DataFrame, col: str, index_col: str = "index",
-                partitions: int | None = None) -> DataFrame:
-    """Map each distinct value of ``col`` to its 0-based rank in ascending order.
+def row_positions(df: DataFrame, order: list[Column | str], pos_col: str = "pos",
+                  partitions: int | None = None) -> DataFrame:
+    """Add the 0-based position of every row in the total order ``order`` (include a unique
+    column last so that ties are broken the same way on every run).
 
-    Distributed: the distinct values are range-partitioned and checkpointed (so the ranges
-    stay fixed), ranked inside each range, and shifted by the sizes of the ranges before it.
-    Only one count per range reaches the driver; no single task sees all values.
+    Distributed: rows are range-partitioned by ``order`` and checkpointed (so the ranges stay
+    fixed), numbered inside each range, and shifted by the sizes of the ranges before it.
+    Only one count per range reaches the driver; no task sees more than its range.
     """
-    spark = values.sparkSession
-    distinct = values.select(col).where(F.col(col).isNotNull()).distinct()
+    spark = df.sparkSession
+    cols = [F.col(o) if isinstance(o, str) else o for o in order]
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (distinct.repartitionByRange(n, col).sortWithinPartitions(col)
-              .withColumn("_part", F.spark_partition_id()))
     from shoplens.session import checkpoint_dir
     checkpoint_dir(spark)
-    ranged = ranged.checkpoint(eager=True)
+    ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+              .withColumn("_part", F.spark_partition_id())).checkpoint(eager=True)
     sizes = ranged.groupBy("_part").agg(F.count("*").alias("_size"))
     offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part"))
                                      - F.col("_size")).alias("_offset"))
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(col)) - 1
+    local = F.row_number().over(Window.partitionBy("_part").orderBy(*cols)) - 1
     return (ranged.withColumn("_local", local)
             .join(F.broadcast(offsets), "_part")
-            .select(col, (F.col("_offset") + F.col("_local")).cast("bigint").alias(index_col)))
+            .withColumn(pos_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
+            .drop("_part", "_local", "_offset"))
+
+
+def dense_index(values: DataFrame, col: str, index_col: str = "index",
+                partitions: int | None = None) -> DataFrame:
+    """Map each distinct non-null value of ``col`` to its 0-based rank in ascending order."""
+    distinct = values.select(col).where(F.col(col).isNotNull()).distinct()
+    return row_positions(distinct, [col], index_col, partitions).select(col, index_col)
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column | str],
