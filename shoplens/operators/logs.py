@@ -47,7 +47,8 @@ def latest_starts(parsed: DataFrame, min_uid_len: int = 15) -> DataFrame:
 
 # --- contact uploads ------------------------------------------------------------------------
 
-_EMPTY_VARIANTS = F.array().cast("array<variant>")
+def _no_variants() -> Column:
+    return F.array().cast("array<variant>")
 
 
 def _contact_entries(payload_variant: Column) -> Column:
@@ -61,9 +62,9 @@ def _contact_entries(payload_variant: Column) -> Column:
         return F.struct(name.alias("name"), ifi.alias("ifi"))
 
     def per_name(e: Column) -> Column:
-        sis = F.coalesce(F.try_variant_get(e["value"], "$.sis", "array<variant>"), _EMPTY_VARIANTS)
+        sis = F.coalesce(F.try_variant_get(e["value"], "$.sis", "array<variant>"), _no_variants())
         return F.flatten(F.transform(sis, lambda s: F.transform(
-            F.coalesce(F.try_variant_get(s, "$.nm", "array<variant>"), _EMPTY_VARIANTS),
+            F.coalesce(F.try_variant_get(s, "$.nm", "array<variant>"), _no_variants()),
             lambda n: entry(e["key"], n))))
 
     per_info = F.transform(F.coalesce(infos, F.array().cast("array<map<string,variant>>")),
