@@ -6,7 +6,7 @@ from shoplens.functions.formatting import (format_decimal, format_ratio, safe_ra
                                            shortest_double_text)
 from shoplens.functions.hashing import hash_split, hex_decode, hex_encode, md5_hex, md5_int
 from shoplens.functions.net import ip_to_long, is_ip, is_public_ip
-from shoplens.functions.parsing import (UNIT_SEP, decimal_to_bigint, int_or_default,
+from shoplens.functions.parsing import (UNIT_SEP, app_config_line, decimal_to_bigint, int_or_default,
                                         is_decimal_text, kv_entries, kv_to_map, kv_value)
 from shoplens.functions.phones import clean_phone, is_phone
 from shoplens.functions.text import (count_ones, remove_words, term_tokens, to_fullwidth,
@@ -17,6 +17,6 @@ __all__ = [
     "parse_day_prefix", "parse_time", "format_decimal", "format_ratio", "safe_ratio",
     "shortest_double_text", "hash_split", "hex_decode", "hex_encode", "md5_hex", "md5_int",
     "ip_to_long", "is_ip", "is_public_ip", "UNIT_SEP", "decimal_to_bigint", "int_or_default",
-    "is_decimal_text", "kv_entries", "kv_to_map", "kv_value", "clean_phone", "is_phone",
+    "is_decimal_text", "app_config_line", "kv_entries", "kv_to_map", "kv_value", "clean_phone", "is_phone",
     "count_ones", "remove_words", "term_tokens", "to_fullwidth", "to_halfwidth", "word_tokens",
 ]

@@ -26,6 +26,13 @@ def format_ratio(n: Column, d: Column, digits: int = 3) -> Column:
 
 
 def shortest_double_text(x: Column) -> Column:
-    """Shortest decimal text that reads back to the same double, at least one fraction digit."""
-    s = x.cast("double").cast("string")
-    return F.when(s.rlike(r"^-?[0-9]+$"), F.concat(s, F.lit(".0"))).otherwise(s)
+    """Shortest decimal text that reads back to the same double, in plain notation (no
+    exponent), with at least one fraction digit: 0.0001 -> '0.0001', 2.0 -> '2.0'."""
+    d = x.cast("double")
+    s = d.cast("string")
+    # exponent forms are re-rendered from the exact decimal of the same shortest digits
+    small = F.regexp_replace(d.cast("decimal(38,37)").cast("string"), "0+$", "")
+    large = F.regexp_replace(d.cast("decimal(38,10)").cast("string"), "0+$", "")
+    plain = F.when(~s.contains("E"), s).when(F.abs(d) < 1, small).otherwise(large)
+    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+    return F.when(plain.rlike(r"^-?[0-9]+$"), F.concat(plain, F.lit(".0"))).otherwise(plain)

@@ -58,3 +58,18 @@ def kv_to_map(line: Column, sep: str = UNIT_SEP) -> Column:
         F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(0))),
         lambda later: later["key"] == e["key"]))
     return F.map_from_entries(last_only)
+
+
+APP_CONFIG_SCHEMA = "pname string, title string, cate_name string, tags array<string>"
+
+
+def app_config_line(config_json: Column) -> Column:
+    """'pkg~title~category~tag:tag' of an app configuration JSON object; null when the
+    package name is missing or empty, or when there are neither tags nor a category."""
+    c = F.from_json(config_json, APP_CONFIG_SCHEMA)
+    tags = F.coalesce(c["tags"], F.array().cast("array<string>"))
+    line = F.concat_ws("~", c["pname"], F.coalesce(c["title"], F.lit("")),
+                       F.coalesce(c["cate_name"], F.lit("")), F.array_join(tags, ":"))
+    incomplete = (F.coalesce(c["pname"], F.lit("")) == "") | (
+        (F.size(tags) == 0) & c["cate_name"].isNull())
+    return F.when(~incomplete, line)
