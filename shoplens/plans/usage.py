@@ -363,3 +363,19 @@ def feature_fill(spark: SparkSession, base: str, min_apps: int = 5,
                     1, F.greatest(F.lit(min_apps) - F.size("apps"), F.lit(1)))
     apps = F.when(short, F.array_sort(F.array_union("apps", extra))).otherwise(F.col("apps"))
     return joined.select("imei", "label", F.size(apps).alias("n_apps"), apps.alias("apps"))
+
+
+def md5_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Per catalogue package: MD5 hex, the 31-bit md5_int code used for set fingerprints and
+    splits, and the upper-case hex of the app name (which decodes back to the name)."""
+    from shoplens.functions import hex_encode, md5_hex, md5_int
+    cat = read_table(spark, base, "app_catalog")
+    return cat.select("pkg", md5_hex(F.col("pkg")).alias("md5"), md5_int(F.col("pkg")).alias("md5_int"),
+                      hex_encode(F.col("app_name")).alias("hex"))
+
+
+MD5_CODES_SQL = """
+select pkg, md5(pkg) as md5, ('0x' || substr(md5(pkg), 1, 10))::bigint % 2147483647 as md5_int,
+       upper(hex(app_name)) as hex
+from app_catalog
+"""
