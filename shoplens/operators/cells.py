@@ -49,8 +49,10 @@ def upsert_cells(table: DataFrame | None, writes: DataFrame) -> DataFrame:
 
 
 def write_cells(cells: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store cells partitioned by family and sorted by rowkey inside each file."""
-    (cells.repartition("family").sortWithinPartitions("rowkey", "qualifier")
+    """Store cells partitioned by family, range-partitioned and sorted by rowkey, so each file
+    covers a narrow key range (row-group statistics skip the rest) and no family, however
+    large, is written by a single task."""
+    (cells.repartitionByRange("family", "rowkey").sortWithinPartitions("family", "rowkey", "qualifier")
      .write.mode(mode).partitionBy("family").parquet(path))
 
 

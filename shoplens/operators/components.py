@@ -73,6 +73,8 @@ def dbscan(pairs: DataFrame, min_pts: int, a: str = "id_a", b: str = "id_b") ->
     a core neighbour joins the least cluster among them; other points are noise (no row).
     Returns ``(id, cluster_id, is_core)``.
     """
+    checkpoint_dir(pairs.sparkSession)
+    pairs = pairs.select(a, b).checkpoint(eager=True)  # read four times below
     nb = pairs.select(F.col(a).alias("id"), F.col(b).alias("nb")).unionByName(
         pairs.select(F.col(b).alias("id"), F.col(a).alias("nb")))
     core = nb.groupBy("id").agg(F.count("*").alias("deg")).where(F.col("deg") >= min_pts) \

@@ -496,14 +496,16 @@ def repeat_actions(spark: SparkSession, base: str, top: int = 10) -> DataFrame:
         F.col("uid_n").isNotNull() & F.col("ts").isNotNull())
     keys = ["uid_n", "item_id", "act_type", "minute"]
     counts = a.groupBy(*keys).agg(F.count("*").alias("n"))
-    best = counts.orderBy(F.desc("n"), *[F.asc_nulls_first(k) for k in keys]).limit(top)
+    order = [F.desc("n"), *[F.asc_nulls_first(k) for k in keys]]
+    # the winning groups are at most ``top`` rows: fixed once, then joined back
+    best = spark.createDataFrame(counts.orderBy(*order).limit(top).collect(), counts.schema)
     cond = [a[k].eqNullSafe(best[k]) for k in keys]
     times = (a.join(F.broadcast(best), cond, "left_semi").groupBy(*keys)
              .agg(F.concat_ws(",", F.array_sort(F.collect_list("action_time"))).alias("times")))
     ranked = best.join(times, [best[k].eqNullSafe(times[k]) for k in keys]).select(
         *[best[k] for k in keys], "n", "times")
     from pyspark.sql.window import Window
-    w = Window.orderBy(F.desc("n"), *[F.asc_nulls_first(k) for k in keys])
+    w = Window.orderBy(*order)
     return ranked.select(F.row_number().over(w).alias("rank"), F.col("uid_n").alias("uid"),
                          "item_id", "act_type", "minute", "n", "times")
 
