@@ -7,6 +7,8 @@ the jobs state the same results for an independent engine (DuckDB) over the same
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -188,8 +190,13 @@ def action_etl(spark: SparkSession, base: str, start_day: str = ACTION_START,
     rejected = a.where(F.col("reason") != "").select(
         "uid", "item_id", "action_time", "model_id", "act_type", "cate", "brand", "reason")
     rejected.write.mode("overwrite").parquet(sub(out, "quarantine"))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    kept.repartition("dt").write.mode("overwrite").partitionBy("dt").parquet(sub(out, "actions"))
+    # each day is spread over several writer tasks (a day is a large slice at scale)
+    days = (dt.date.fromisoformat(end_day) - dt.date.fromisoformat(start_day)).days + 1
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_day = max(1, tasks // max(days, 1))
+    salt = F.pmod(F.xxhash64(*kept.columns), F.lit(per_day))
+    (kept.repartition(tasks, "dt", salt).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(sub(out, "actions")))
     back = (spark.read.schema(kept.schema).parquet(sub(out, "actions"))
             .where(F.col("dt").between(lo, hi)))
     return back.select(*kept.columns)

@@ -99,10 +99,17 @@ def _bucket(item) -> F.Column:
     return F.pmod(F.xxhash64(item), F.lit(COUNTER_BUCKETS)).cast("int")
 
 
-def merge_action_batch(batch: DataFrame, seen_path: str, counters_path: str) -> None:
-    """Record the batch's new distinct action tuples, then recompute the counters of the item
-    buckets the batch touches from all recorded tuples and overwrite just those buckets.
-    Both steps are keyed, so replaying a batch leaves the tables unchanged."""
+def merge_action_batch(batch: DataFrame, batch_id: int, seen_path: str, deltas_path: str,
+                       counters_path: str) -> None:
+    """Merge one micro-batch of raw actions into the product counters, idempotently.
+
+    1. New tuples: the batch's distinct (uid, item, minute, model, action, cate, brand) tuples
+       not recorded by an earlier batch (only the item buckets the batch touches are read).
+    2. They are recorded, and their counter increments written, under this batch's id with
+       dynamic partition overwrite: replaying the batch rewrites the same partitions.
+    3. The counters of the touched buckets are re-summed from the increments and overwrite
+       just those buckets (the increments are already aggregated, so this stays small).
+    """
     spark = batch.sparkSession
     a = with_action_columns(batch).where(F.col("uid_n").isNotNull() & F.col("item_id").isNotNull())
     tuples = (a.select(F.col("uid_n").alias("uid"), "item_id", "minute",
@@ -111,30 +118,44 @@ def merge_action_batch(batch: DataFrame, seen_path: str, counters_path: str) ->
     buckets = [r.bucket for r in tuples.select("bucket").distinct().collect()]
     if not buckets:
         return
-    schema = ("uid bigint, item_id bigint, minute timestamp, model_id int, act_type int, "
-              "cate int, brand int, bucket int")
+    seen_schema = ("uid bigint, item_id bigint, minute timestamp, model_id int, act_type int, "
+                   "cate int, brand int, bucket int, batch bigint")
+    new = tuples
     if _path_exists(spark, seen_path):
-        held = spark.read.schema(schema).parquet(seen_path).where(F.col("bucket").isin(buckets))
+        held = (spark.read.schema(seen_schema).parquet(seen_path)
+                .where(F.col("bucket").isin(buckets) & (F.col("batch") != batch_id)))
         new = tuples.join(held, [tuples[k].eqNullSafe(held[k]) for k in TUPLE_KEYS + ["bucket"]],
                           "left_anti")
-    else:
-        new = tuples
-    new.write.mode("append").partitionBy("bucket").parquet(seen_path)
-    recorded = spark.read.schema(schema).parquet(seen_path).where(F.col("bucket").isin(buckets))
-    counters = (recorded.groupBy("bucket", "item_id", "cate", "brand")
-                .agg(*action_counts(F.col("act_type"))))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    counters.write.mode("overwrite").partitionBy("bucket").parquet(counters_path)
+    new = new.withColumn("batch", F.lit(batch_id).cast("bigint")).checkpoint(eager=True)
+    (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket", "batch").parquet(seen_path))
+    deltas = (new.groupBy("bucket", "batch", "item_id", "cate", "brand")
+              .agg(*action_counts(F.col("act_type"))))
+    (deltas.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket", "batch").parquet(deltas_path))
+    if not _path_exists(spark, deltas_path):
+        return
+    counts = COUNTER_COLUMNS[3:]
+    delta_schema = ("item_id bigint, cate int, brand int, "
+                    + ", ".join(f"{c} bigint" for c in counts) + ", bucket int, batch bigint")
+    current = (spark.read.schema(delta_schema).parquet(deltas_path).where(F.col("bucket").isin(buckets))
+               .groupBy("bucket", "item_id", "cate", "brand")
+               .agg(*[F.sum(c).alias(c) for c in counts]))
+    (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(counters_path))
 
 
 def product_counts_stream(spark: SparkSession, base: str, out_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-product action counters of minute-distinct actions, kept current from the action
     log read as a stream; returns the counters table."""
+    from shoplens.session import checkpoint_dir
+    checkpoint_dir(spark)
     out = run_dir(spark, out_dir, "product_counts_stream")
-    seen, counters = sub(out, "tuples"), sub(out, "counters")
+    seen, deltas, counters = sub(out, "tuples"), sub(out, "increments"), sub(out, "counters")
     stream = read_table_stream(spark, base, "shop_actions", max_files_per_trigger)
-    _run(stream, lambda df, _epoch: merge_action_batch(df, seen, counters), sub(out, "checkpoint"))
+    _run(stream, lambda df, epoch: merge_action_batch(df, epoch, seen, deltas, counters),
+         sub(out, "checkpoint"))
     schema = ("item_id bigint, cate int, brand int, browse bigint, add_cart bigint, "
               "remove_cart bigint, buy bigint, focus bigint, click bigint, bucket int")
     return spark.read.schema(schema).parquet(counters).select(*COUNTER_COLUMNS)
