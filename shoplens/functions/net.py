@@ -9,7 +9,9 @@ _IPV4 = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
 
 
 def _octet(c: Column, i: int) -> Column:
-    return F.regexp_extract(c, _IPV4, i).try_cast("int")
+    """Octet ``i`` of a dotted-quad text; null when the text is not shaped like one (only
+    matching texts are cast, since failed casts are costly)."""
+    return F.when(c.rlike(_IPV4), F.regexp_extract(c, _IPV4, i).try_cast("int"))
 
 
 def is_ip(c: Column) -> Column:

@@ -26,8 +26,13 @@ def decimal_to_bigint(c: Column) -> Column:
 
 
 def int_or_default(c: Column, default: int = -999) -> Column:
-    """Integer value of a digit text; ``default`` when empty or not a number."""
-    return F.coalesce(F.trim(c).try_cast("int"), F.lit(default))
+    """Integer value of a digit text; ``default`` when empty or not a number.
+
+    Only texts shaped like an integer are cast: a failed cast is costly, and in raw logs
+    most values of such a field are often empty.
+    """
+    t = F.trim(c)
+    return F.coalesce(F.when(t.rlike(r"^[+-]?[0-9]{1,10}$"), t.try_cast("int")), F.lit(default))
 
 
 def kv_value(line: Column, key: str, sep: str = UNIT_SEP) -> Column:

@@ -126,11 +126,14 @@ def merge_action_batch(batch: DataFrame, batch_id: int, seen_path: str, deltas_p
                 .where(F.col("bucket").isin(buckets) & (F.col("batch") != batch_id)))
         new = tuples.join(held, [tuples[k].eqNullSafe(held[k]) for k in TUPLE_KEYS + ["bucket"]],
                           "left_anti")
-    new = new.withColumn("batch", F.lit(batch_id).cast("bigint")).checkpoint(eager=True)
+    # one writer task per bucket: one file per touched partition
+    new = new.withColumn("batch", F.lit(batch_id).cast("bigint")).repartition("bucket")
     (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket", "batch").parquet(seen_path))
-    deltas = (new.groupBy("bucket", "batch", "item_id", "cate", "brand")
-              .agg(*action_counts(F.col("act_type"))))
+    recorded = (spark.read.schema(seen_schema).parquet(seen_path)
+                .where(F.col("bucket").isin(buckets) & (F.col("batch") == batch_id)))
+    deltas = (recorded.groupBy("bucket", "batch", "item_id", "cate", "brand")
+              .agg(*action_counts(F.col("act_type"))).repartition("bucket"))
     (deltas.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket", "batch").parquet(deltas_path))
     if not _path_exists(spark, deltas_path):
@@ -140,7 +143,7 @@ def merge_action_batch(batch: DataFrame, batch_id: int, seen_path: str, deltas_p
                     + ", ".join(f"{c} bigint" for c in counts) + ", bucket int, batch bigint")
     current = (spark.read.schema(delta_schema).parquet(deltas_path).where(F.col("bucket").isin(buckets))
                .groupBy("bucket", "item_id", "cate", "brand")
-               .agg(*[F.sum(c).alias(c) for c in counts]))
+               .agg(*[F.sum(c).alias(c) for c in counts]).repartition("bucket"))
     (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(counters_path))
 
@@ -149,8 +152,6 @@ def product_counts_stream(spark: SparkSession, base: str, out_dir: str | None =
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-product action counters of minute-distinct actions, kept current from the action
     log read as a stream; returns the counters table."""
-    from shoplens.session import checkpoint_dir
-    checkpoint_dir(spark)
     out = run_dir(spark, out_dir, "product_counts_stream")
     seen, deltas, counters = sub(out, "tuples"), sub(out, "increments"), sub(out, "counters")
     stream = read_table_stream(spark, base, "shop_actions", max_files_per_trigger)
