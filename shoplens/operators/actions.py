@@ -49,3 +49,18 @@ def action_counts(act_type: Column, prefix: str = "") -> list[Column]:
 def safe_rate(n: str, d: str) -> Column:
     """n / d as an unrounded double, 0 when d is 0."""
     return F.when(F.col(d) == 0, F.lit(0.0)).otherwise(F.col(n) / F.col(d))
+
+
+def time_text_within(first_day, last_day) -> Column:
+    """Pre-filter on the raw action time text for a day window [first_day, last_day].
+
+    A time that parses as yyyy-MM-dd HH:mm:ss starts with its day, so texts outside this
+    range can never pass the parsed-day condition; unlike the parsed value, a plain string
+    range reaches the Parquet scan and skips row groups by their statistics.
+    """
+    cond = F.lit(True)
+    if first_day is not None:
+        cond = cond & (F.col("action_time") >= F.lit(str(first_day)))
+    if last_day is not None:
+        cond = cond & (F.col("action_time") < F.lit(str(last_day) + "\uffff"))
+    return cond

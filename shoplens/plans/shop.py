@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import as_date, day_key, format_decimal, parse_day_prefix
 from shoplens.operators.actions import (action_counts, minute_distinct, safe_rate,
-                                        usable_actions, with_action_columns)
+                                        time_text_within, usable_actions, with_action_columns)
 from shoplens.operators.cells import cells_from_columns, upsert_cells, write_cells
 from shoplens.plans.outputs import run_dir, sub, write_parquet
 from shoplens.sources.tables import read_table
@@ -328,7 +328,8 @@ def rule_pick(spark: SparkSession, base: str, category: int = 8, start_day: str
     Both steps are reductions (max over a struct), combined map-side; no window sort.
     """
     out = run_dir(spark, out_dir, "rule_pick")
-    a = usable_actions(read_table(spark, base, "shop_actions"))
+    raw = read_table(spark, base, "shop_actions").where(time_text_within(start_day, end_day))
+    a = usable_actions(raw)
     a = a.where((F.col("cate") == category) & F.col("act_type").isin(1, 6) & F.col("ts").isNotNull())
     if start_day:
         a = a.where(F.col("day") >= as_date(start_day))
@@ -369,7 +370,10 @@ def user_features(spark: SparkSession, base: str, ref_day: str = "2026-04-30",
     Shoppers without actions keep zero counters."""
     ref = as_date(ref_day)
     shoppers = clean_shoppers(read_table(spark, base, "shoppers"))
-    a = with_action_columns(read_table(spark, base, "shop_actions")).where(
+    last = dt.date.fromisoformat(ref_day)
+    raw = read_table(spark, base, "shop_actions").where(
+        time_text_within(last - dt.timedelta(days=window_days - 1), last))
+    a = with_action_columns(raw).where(
         F.col("uid_n").isNotNull()
         & F.col("day").between(F.date_sub(ref, window_days - 1), ref))
     a = a.join(shoppers.select(F.col("uid").alias("uid_n")), "uid_n", "left_semi")
@@ -432,8 +436,8 @@ def recency_features(spark: SparkSession, base: str, ref_day: str = "2026-05-01"
     """Per shopper with actions before ``ref_day``: whole days since the last buy and since
     the last add-to-cart (null when none)."""
     ref = as_date(ref_day)
-    a = with_action_columns(read_table(spark, base, "shop_actions")).where(
-        F.col("uid_n").isNotNull() & (F.col("day") < ref))
+    raw = read_table(spark, base, "shop_actions").where(F.col("action_time") < F.lit(ref_day))
+    a = with_action_columns(raw).where(F.col("uid_n").isNotNull() & (F.col("day") < ref))
     agg = a.groupBy("uid_n").agg(F.max(F.when(F.col("act_type") == 4, F.col("day"))).alias("b"),
                                  F.max(F.when(F.col("act_type") == 2, F.col("day"))).alias("c"))
     return agg.select(F.col("uid_n").alias("uid"), F.datediff(ref, "b").alias("days_since_buy"),
@@ -455,8 +459,10 @@ def label_pairs(spark: SparkSession, base: str, label_day: str = "2026-04-15") -
     or active (cart, remove, focus, click) in the six days before without a buy that day (0).
     One aggregation over the seven-day slice; the time filter prunes the scan first."""
     d = as_date(label_day)
-    a = usable_actions(read_table(spark, base, "shop_actions")).where(
-        F.col("day").between(F.date_sub(d, 6), d))
+    day = dt.date.fromisoformat(label_day)
+    raw = read_table(spark, base, "shop_actions").where(
+        time_text_within(day - dt.timedelta(days=6), day))
+    a = usable_actions(raw).where(F.col("day").between(F.date_sub(d, 6), d))
     agg = a.groupBy("uid_n", "item_id").agg(
         F.max((F.col("act_type") == 4) & (F.col("day") == d)).alias("pos"),
         F.max(F.col("act_type").isin(2, 3, 5, 6) & (F.col("day") < d)).alias("neg"))
