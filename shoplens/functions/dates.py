@@ -47,3 +47,32 @@ def day_range(start: Column, end: Column) -> Column:
     """Inclusive list of days from ``start`` to ``end``; empty when start > end."""
     return F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 DAY"))) \
             .otherwise(F.array().cast("array<date>"))
+
+
+def minute_key(ts: Column) -> Column:
+    """'MMddHHmm' text of a timestamp (the compact minute key; it has no year, so jobs group
+    on the truncated minute timestamp instead)."""
+    return F.date_format(ts, "MMddHHmm")
+
+
+def date_shift(d: Column, days: int | Column) -> Column:
+    """The date ``days`` days after ``d`` (before it when negative)."""
+    return F.date_add(d, days if isinstance(days, Column) else F.lit(days))
+
+
+def past_days(d: Column, n: int) -> Column:
+    """The ``n`` days before ``d`` (d-n .. d-1) in ascending order; empty when n <= 0."""
+    if n <= 0:
+        return F.array().cast("array<date>")
+    return F.sequence(F.date_sub(d, n), F.date_sub(d, 1), F.expr("INTERVAL 1 DAY"))
+
+
+def days_between(start: Column, end: Column) -> Column:
+    """Whole days from timestamp ``start`` to ``end``, rounded down."""
+    return F.floor((F.unix_timestamp(end) - F.unix_timestamp(start)) / 86400).cast("bigint")
+
+
+def minutes_between_capped(start: Column, end: Column, cap: int = 29) -> Column:
+    """Whole minutes from ``start`` to ``end``, rounded down and capped at ``cap``."""
+    minutes = F.floor((F.unix_timestamp(end) - F.unix_timestamp(start)) / 60).cast("bigint")
+    return F.least(minutes, F.lit(cap).cast("bigint"))

@@ -78,3 +78,9 @@ def app_config_line(config_json: Column) -> Column:
     incomplete = (F.coalesce(c["pname"], F.lit("")) == "") | (
         (F.size(tags) == 0) & c["cate_name"].isNull())
     return F.when(~incomplete, line)
+
+
+def json_get(c: Column, path: str) -> Column:
+    """Value at a JSON path (e.g. '$.a.b') of a JSON text, as text; null when absent or the
+    text is not JSON."""
+    return F.get_json_object(c, path)

@@ -41,3 +41,31 @@ def remove_words(tokens: Column, stop_words) -> Column:
         return tokens
     stop = F.array(*[F.lit(w) for w in words])
     return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
+
+
+def strip_separators(c: Column) -> Column:
+    """Text with every run of white space, '~' and ':' removed (field separators of the
+    tagged-token and line formats)."""
+    return F.regexp_replace(c, r"[\s~:]+", "")
+
+
+def tagged_words(c: Column, drop_tags=("w", "e", "m", "p"), drop_short_tag: str | None = "a") -> Column:
+    """Words of a 'word:tag~word:tag' text, without words whose tag is in ``drop_tags``
+    (punctuation, interjections, numerals, prepositions by default) and without one-character
+    words tagged ``drop_short_tag`` (adjectives by default)."""
+    pairs = F.transform(F.filter(F.split(c, "~"), lambda t: t != ""),
+                        lambda t: F.struct(F.substring_index(t, ":", 1).alias("w"),
+                                           F.when(F.instr(t, ":") > 0, F.substring_index(t, ":", -1))
+                                           .otherwise(F.lit("")).alias("tag")))
+    tags = F.array(*[F.lit(t) for t in drop_tags]) if drop_tags else F.array().cast("array<string>")
+    keep = F.filter(pairs, lambda p: (p["w"] != "") & ~F.array_contains(tags, p["tag"])
+                    & ~((F.length(p["w"]) == 1) & (p["tag"] == F.lit(drop_short_tag or ""))))
+    return F.transform(keep, lambda p: p["w"])
+
+
+def jaccard_distance(a: Column, b: Column) -> Column:
+    """1 - |a n b| / |a u b| of two arrays taken as sets; 1 when they share nothing or are
+    both empty."""
+    inter = F.size(F.array_intersect(a, b))
+    union = F.size(F.array_union(a, b))
+    return F.when(union == 0, F.lit(1.0)).otherwise(F.lit(1.0) - inter / union)

@@ -130,9 +130,20 @@ def column_filter(spec: str, sep: str = ",") -> Column:
 
 def scan(cells: DataFrame, columns: str | None = None, start: str | None = None,
          stop: str | None = None, row_pattern: str | None = None, min_version=None,
-         max_version=None) -> DataFrame:
-    """Current cells filtered by column list, row-key range [start, stop), row-key pattern
-    (found anywhere) and version window [min_version, max_version), all optional."""
+         max_version=None, family: str | None = None, qualifiers: tuple[str, str] | None = None,
+         row_after: str | None = None, row_until: str | None = None,
+         version_at=None) -> DataFrame:
+    """Current cells filtered by any combination of:
+
+    - ``columns``: a column list (see :func:`column_filter`);
+    - ``start`` <= rowkey < ``stop``; rowkey > ``row_after``; rowkey <= ``row_until``;
+    - ``row_pattern``: a regular expression found anywhere in the rowkey;
+    - ``family`` and an inclusive qualifier range ``qualifiers=(first, last)``;
+    - ``min_version`` <= version < ``max_version``, or version equal to ``version_at``.
+
+    All conditions are plain column predicates, so on a stored cell table they reach the
+    Parquet scan (family is the partition column, rowkey the sort order).
+    """
     cur = current_cells(cells)
     cond = F.lit(True)
     if columns:
@@ -141,15 +152,30 @@ def scan(cells: DataFrame, columns: str | None = None, start: str | None = None,
         cond = cond & (F.col("rowkey") >= start)
     if stop is not None:
         cond = cond & (F.col("rowkey") < stop)
+    if row_after is not None:
+        cond = cond & (F.col("rowkey") > row_after)
+    if row_until is not None:
+        cond = cond & (F.col("rowkey") <= row_until)
     if row_pattern:
         cond = cond & F.col("rowkey").rlike(row_pattern)
+    if family is not None:
+        cond = cond & (F.col("family") == family)
+    if qualifiers is not None:
+        cond = cond & F.col("qualifier").between(qualifiers[0], qualifiers[1])
     if min_version is not None:
         cond = cond & (F.col("version") >= F.lit(min_version).cast("timestamp"))
     if max_version is not None:
         cond = cond & (F.col("version") < F.lit(max_version).cast("timestamp"))
+    if version_at is not None:
+        cond = cond & (F.col("version") == F.lit(version_at).cast("timestamp"))
     return cur.where(cond)
 
 
+def get_row(cells: DataFrame, rowkey: str) -> DataFrame:
+    """The current cells of one row key as one row with a 'family:qualifier' -> value map."""
+    return cells_to_rows(cells.where(F.col("rowkey") == rowkey))
+
+
 def delete_cells(cells: DataFrame, rows: DataFrame | None = None,
                  columns: DataFrame | None = None) -> DataFrame:
     """All versions of ``cells`` without the listed rows (``rowkey``) and without the listed

@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "shop_actions": "uid string, item_id bigint, action_time string, model_id string, "
@@ -43,3 +44,12 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(base, name))
+
+
+def read_days(spark: SparkSession, path: str, schema: str, first_day: str, last_day: str,
+              day_column: str = "dt") -> DataFrame:
+    """Rows of a day-partitioned table for the inclusive day range; the range is a filter on
+    the partition column, so only those day folders are listed and read."""
+    df = spark.read.schema(schema).parquet(path)
+    return df.where(F.col(day_column).between(F.lit(first_day).cast("date"),
+                                              F.lit(last_day).cast("date")))

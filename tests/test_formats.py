@@ -60,3 +60,15 @@ def test_dense_and_sparse_vectors(spark):
     assert line == "1 2:0.25 4:-1.5"
     back = spark.createDataFrame([(line,)], "l string").select(parse_sparse_line(F.col("l")).alias("p")).first().p
     assert (back.label, back.indices, back["values"]) == (1.0, [2, 4], [0.25, -1.5])
+
+
+def test_sequence_file_lines(spark):
+    from shoplens.sources.text import read_sequence_lines
+    path = os.path.join(tempfile.mkdtemp(prefix="seq-"), "logs")
+    # keys above 2^31 travel as longs, values as bytes
+    records = [(2 ** 40 + i, bytearray(f"line {i} ~ é".encode("utf-8"))) for i in range(5)]
+    spark.sparkContext.parallelize(records, 2).saveAsNewAPIHadoopFile(
+        path, "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat",
+        keyClass="org.apache.hadoop.io.LongWritable", valueClass="org.apache.hadoop.io.BytesWritable")
+    got = sorted(r.value for r in read_sequence_lines(spark, path).collect())
+    assert got == sorted(f"line {i} ~ é" for i in range(5))

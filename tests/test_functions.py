@@ -110,3 +110,28 @@ def test_paragraph_texts(spark):
             "<p>  </p><pre>not a paragraph</pre><p>Two\n lines &#233;</p></body></html>")
     got = one(spark, paragraph_texts, html)
     assert got == ["One bold& more", "Two lines é"]
+
+
+def test_date_helpers(spark):
+    from shoplens.functions import date_shift, days_between, minute_key, minutes_between_capped, past_days
+    df = spark.createDataFrame([("2016-02-02 23:17:44", "2016-02-04 23:17:43")], "a string, b string")
+    a, b = F.to_timestamp("a"), F.to_timestamp("b")
+    r = df.select(minute_key(a).alias("k"), days_between(a, b).alias("d"),
+                  minutes_between_capped(a, b).alias("m"), past_days(F.to_date(a), 3).alias("p"),
+                  date_shift(F.to_date(a), -2).alias("s")).first()
+    assert r.k == "02022317" and r.d == 1 and r.m == 29
+    assert [str(x) for x in r.p] == ["2016-01-30", "2016-01-31", "2016-02-01"]
+    assert str(r.s) == "2016-01-31"
+
+
+def test_text_and_set_helpers(spark):
+    from shoplens.functions import jaccard_distance, json_get, strip_separators, tagged_words
+    df = spark.createDataFrame([("好:a~天气:n~,:w~很:d~大:a~3:m", "a ~b:c", '{"x": {"y": 5}}')],
+                               "t string, s string, j string")
+    r = df.select(tagged_words(F.col("t")).alias("w"), strip_separators(F.col("s")).alias("s"),
+                  json_get(F.col("j"), "$.x.y").alias("j"),
+                  jaccard_distance(F.array(F.lit("a"), F.lit("b")), F.array(F.lit("b"), F.lit("c"))).alias("d"),
+                  jaccard_distance(F.array().cast("array<string>"), F.array().cast("array<string>")).alias("e")).first()
+    assert r.w == ["天气", "很"]
+    assert r.s == "abc" and r.j == "5"
+    assert abs(r.d - 2 / 3) < 1e-12 and r.e == 1.0

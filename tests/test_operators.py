@@ -182,3 +182,17 @@ def test_cells_upsert_scan_delete(spark):
                                  spark.createDataFrame([("r1", "cf", "a")],
                                                        "rowkey string, family string, qualifier string"))
     assert {(r.rowkey, r.qualifier) for r in deleted.collect()} == {("r1", "bad_rate"), ("r3", "has_bad")}
+
+
+def test_cell_scan_forms(spark):
+    writes = spark.createDataFrame([
+        ("k1", "cf", "a", "2026-03-01 00:00:00", "1"), ("k2", "cf", "b", "2026-03-02 00:00:00", "2"),
+        ("k3", "cf", "c", "2026-03-01 00:00:00", "3"), ("k4", "cm", "b", "2026-03-01 00:00:00", "4")],
+        "rowkey string, family string, qualifier string, version string, value string"
+    ).withColumn("version", F.col("version").cast("timestamp"))
+    got = {r.rowkey for r in cells.scan(writes, family="cf", qualifiers=("b", "c"), row_after="k1",
+                                        row_until="k3").collect()}
+    assert got == {"k2", "k3"}
+    at = {r.rowkey for r in cells.scan(writes, version_at="2026-03-02 00:00:00").collect()}
+    assert at == {"k2"}
+    assert cells.get_row(writes, "k4").first().cells == {"cm:b": "4"}
