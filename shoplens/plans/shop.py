@@ -19,7 +19,7 @@ from shoplens.operators.cells import cells_from_columns, upsert_cells, write_cel
 from shoplens.plans.outputs import run_dir, sub, write_parquet
 from shoplens.sources.tables import read_table
 
-# --- SQL fragments shared by the reference statements below (DuckDB dialect) -------------
+# --- SQL fragments shared by the equivalent DuckDB statements below ------------------------
 UID_SQL = ("(case when regexp_full_match(uid, '-?[0-9]+(\\.[0-9]+)?') "
            "then cast(regexp_extract(uid, '^(-?[0-9]+)', 1) as bigint) end)")
 TS_SQL = "try_strptime(action_time, '%Y-%m-%d %H:%M:%S')"
