@@ -205,15 +205,27 @@ select 'ratio_of_sums', cast((200 * su + sc) // (2 * sc) as int), count(*) from
 # --- attribute model chain --------------------------------------------------------------------
 
 def attribute_documents(spark: SparkSession, base: str, min_apps: int | None = 3,
-                        max_apps: int = 80) -> DataFrame:
+                        max_apps: int = 80, stop_apps: tuple[str, ...] = (),
+                        min_mean_use: float | None = None) -> DataFrame:
     """Per labelled imei (one label only): sorted distinct app names, label (male 0, female
-    1), kept when the number of apps lies in [min_apps, max_apps], and the md5 70/30 split."""
+    1), kept when the number of apps lies in [min_apps, max_apps], and the md5 70/30 split.
+
+    Optional filters: ``stop_apps`` are removed from every list before counting (apps that
+    everybody has carry no signal); ``min_mean_use`` keeps only devices whose mean usage
+    frequency (active days over collected days, averaged over their usage rows) reaches it.
+    """
     u = labelled_usage(spark, base).where(F.col("sex").isin(*LABEL_CODES))
+    if stop_apps:
+        u = u.where(~F.col("app_name").isin(*stop_apps))
     u = u.withColumn("label", F.when(F.col("sex") == "MALE", 0).otherwise(1))
     docs = (u.groupBy("imei")
             .agg(F.min("label").alias("label"), F.max("label").alias("_hi"),
-                 F.array_sort(F.collect_set("app_name")).alias("apps"))
+                 F.array_sort(F.collect_set("app_name")).alias("apps"),
+                 F.avg(F.col("use_days") / F.col("col_days")).alias("_mean"))
             .where(F.col("label") == F.col("_hi")).drop("_hi"))
+    if min_mean_use is not None:
+        docs = docs.where(F.col("_mean") >= min_mean_use)
+    docs = docs.drop("_mean")
     n = F.size("apps")
     cond = n <= max_apps if min_apps is None else n.between(min_apps, max_apps)
     return docs.where(cond).select("imei", "label", n.alias("n_apps"), "apps",
