@@ -171,8 +171,10 @@ def action_etl(spark: SparkSession, base: str, start_day: str = ACTION_START,
                end_day: str = ACTION_END, out_dir: str | None = None) -> DataFrame:
     """Typed action rows written as one folder per action day of [start_day, end_day].
 
-    Rejected rows go to a quarantine folder with a reason. Days are written with dynamic
-    partition overwrite, so rerunning a range replaces only those days' folders.
+    Malformed rows (time not exactly yyyy-MM-dd HH:mm:ss, uid not a number, no item) go to a
+    quarantine folder with a reason; well-formed rows of other days are simply outside this
+    run. Days are written with dynamic partition overwrite, so rerunning a range replaces
+    only those days' folders.
     """
     out = run_dir(spark, out_dir, "action_etl")
     a = with_action_columns(read_table(spark, base, "shop_actions"))
@@ -180,10 +182,9 @@ def action_etl(spark: SparkSession, base: str, start_day: str = ACTION_START,
     reason = (F.when(F.length("action_time") != 19, "time length")
               .when(F.col("ts").isNull(), "time format")
               .when(F.col("uid_n").isNull(), "uid")
-              .when(F.col("item_id").isNull(), "item_id")
-              .when(~F.col("day").between(lo, hi), "day out of range"))
+              .when(F.col("item_id").isNull(), "item_id"))
     a = a.withColumn("reason", F.coalesce(reason, F.lit("")))
-    kept = (a.where(F.col("reason") == "")
+    kept = (a.where((F.col("reason") == "") & F.col("day").between(lo, hi))
             .select(F.col("uid_n").alias("uid"), "item_id", F.col("ts").alias("action_time"),
                     F.col("model_n").alias("model_id"), "act_type", "cate", "brand",
                     F.col("day").alias("dt")))
