@@ -378,10 +378,12 @@ def user_features(spark: SparkSession, base: str, ref_day: str = "2026-04-30",
         F.col("uid_n").isNotNull()
         & F.col("day").between(F.date_sub(ref, window_days - 1), ref))
     a = a.join(shoppers.select(F.col("uid").alias("uid_n")), "uid_n", "left_semi")
+    # distinct bought categories and brands as small per-shopper sets: one shuffle, no
+    # expansion of every row per distinct column
     counts = a.groupBy("uid_n").agg(
         *action_counts(F.col("act_type"), "n_"),
-        F.count_distinct(F.when(F.col("act_type") == 4, F.col("cate"))).alias("n_cates"),
-        F.count_distinct(F.when(F.col("act_type") == 4, F.col("brand"))).alias("n_brands"))
+        F.size(F.collect_set(F.when(F.col("act_type") == 4, F.col("cate")))).cast("bigint").alias("n_cates"),
+        F.size(F.collect_set(F.when(F.col("act_type") == 4, F.col("brand")))).cast("bigint").alias("n_brands"))
     counts = counts.withColumnRenamed("n_add_cart", "n_cart").withColumnRenamed(
         "n_remove_cart", "n_remove")
     top = (a.where(F.col("act_type") == 1).groupBy("uid_n", "cate").agg(F.count("*").alias("k"))

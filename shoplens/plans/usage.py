@@ -111,10 +111,14 @@ def type_features(spark: SparkSession, base: str, score_limit: float = 30.0, min
 def app_popularity(spark: SparkSession, base: str) -> DataFrame:
     """Per app: distinct labelled users, and those labelled male and female."""
     u = labelled_usage(spark, base)
-    return u.groupBy("app_name").agg(
-        F.count_distinct("uid").alias("n_users"),
-        F.count_distinct(F.when(F.col("sex") == "MALE", F.col("uid"))).alias("n_male"),
-        F.count_distinct(F.when(F.col("sex") == "FEMALE", F.col("uid"))).alias("n_female"))
+    # one row per (app, user) with label flags, then plain sums: partial aggregation at both
+    # steps, so a popular app is combined map-side
+    per_user = u.groupBy("app_name", "uid").agg(
+        F.max((F.col("sex") == "MALE").cast("int")).alias("m"),
+        F.max((F.col("sex") == "FEMALE").cast("int")).alias("f"))
+    return per_user.groupBy("app_name").agg(
+        F.count("*").alias("n_users"), F.sum("m").cast("bigint").alias("n_male"),
+        F.sum("f").cast("bigint").alias("n_female"))
 
 
 APP_POPULARITY_SQL = f"""
