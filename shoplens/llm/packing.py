@@ -94,7 +94,7 @@ def _pack(pieces: DataFrame, capacity: int, partitions: int, turn: int) -> DataF
     """Pack each of ``partitions`` random parts of ``pieces`` on its own; ``open`` marks pieces in
     unfilled sequences of a partition that has more sequences than its bound."""
 
-    def pack(key, part: pa.Table) -> pa.Table:
+    def pack(key: tuple[pa.Scalar, ...], part: pa.Table) -> pa.Table:
         sizes = part["length"].to_numpy()
         bins, offsets, used = best_fit_decreasing(sizes, capacity)
         gap = used > bins_needed(np.bincount(sizes, minlength=capacity + 1))
