@@ -23,3 +23,10 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def lower_ascii(column):
     """``column`` with A-Z in lower case and every other character as it is."""
     return F.translate(column, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def ascii_words(text):
+    """The words of ``text`` in lower case: runs of ASCII letters and digits and of all
+    characters beyond ASCII. A null text has none."""
+    parts = F.split(lower_ascii(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+    return F.coalesce(F.array_remove(parts, ""), F.array().cast("array<string>"))
