@@ -67,7 +67,8 @@ def phrase_matches(postings: DataFrame, windows: DataFrame, near_share: float =
     places = saved(both, "places")
     wanted = places.join(ranked.select("window", "offset", "term"), "window").select(
         "row", "window", "start", "length", "term", (F.col("start") + F.col("offset")).alias("pos"))
-    there = postings.join(places.select("row").distinct(), "row", "left_semi")
+    # always dealt by row: the list of rows grows with the documents
+    there = postings.join(places.select("row").distinct().hint("merge"), "row", "left_semi")
     return (wanted.join(there.select("row", "pos", "term"), ["row", "pos", "term"])
             .groupBy("row", "window", "start", "length").agg(F.count("*").alias("found"))
             .where(F.col("found") >= near_share * F.col("length")))
