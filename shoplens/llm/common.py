@@ -30,3 +30,10 @@ def ascii_words(text):
     characters beyond ASCII. A null text has none."""
     parts = F.split(lower_ascii(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     return F.coalesce(F.array_remove(parts, ""), F.array().cast("array<string>"))
+
+
+def row_key():
+    """A key of a document's row that also holds where ids are missing or repeated: equal only for
+    rows of the same id and text. Rows without an id come last in its order."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0))
+                    .cast("bigint").alias("id"), F.xxhash64("text").alias("text"))

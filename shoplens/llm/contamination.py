@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shoplens.llm.common import ascii_words, saved
+from shoplens.llm.common import ascii_words, row_key, saved
 from shoplens.sources.tables import read_table
 
 
@@ -110,6 +110,14 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10, doc_id: s
                     F.coalesce("n_near", F.lit(0).cast("bigint")).alias("n_near")))
 
 
+def clean_documents(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+    """The rows of ``docs`` in which no window of ``items`` occurs, with all their columns."""
+    keyed = docs.withColumn("_key", row_key())
+    found = contamination(keyed, items, window, doc_id="_key").where("contaminated")
+    hit = found.select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(hit.hint("merge"), "_key", "left_anti").drop("_key")
+
+
 def document_contamination(spark: SparkSession, base: str) -> DataFrame:
     """Look for windows of ten words of the ``benchmark`` table in the whole ``documents`` table."""
     return contamination(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))

@@ -19,8 +19,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from shoplens.llm.common import LOWER_ASCII, saved
+from shoplens.llm.common import LOWER_ASCII, row_key, saved
 from shoplens.operators.components import connected_components
 from shoplens.sources.tables import read_table
 
@@ -105,6 +106,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, max_bits: int = 4,
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def one_of_each_group(docs: DataFrame, shingle_words: int = 5, max_bits: int = 4) -> DataFrame:
+    """One row of ``docs`` for each group of near duplicates, with all its columns: that of the
+    smallest ``doc_id``. Rows without an id take part, and stay only where no other row can."""
+    keyed = docs.withColumn("_key", row_key())
+    groups = near_duplicates(keyed, shingle_words, max_bits, doc_id="_key")
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select(
+        F.col("doc_id").alias("_key")).distinct()
+    repeats = Window.partitionBy("_key").orderBy("_key")
+    return (keyed.join(first.hint("merge"), "_key", "left_semi")
+            .withColumn("_repeat", F.row_number().over(repeats)).where("_repeat = 1")
+            .drop("_key", "_repeat"))
+
+
 def document_groups(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table: 4-word shingles, 4 bits."""
     return near_duplicates(read_table(spark, base, "documents"), shingle_words=4, max_bits=4)

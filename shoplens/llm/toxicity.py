@@ -162,9 +162,12 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000
+                   ) -> tuple[ToxicityModel, DataFrame]:
     """Learn from the labels that are not held out, from at most ``max_examples`` documents of
-    each class, chosen by a hash of their id. Document frequencies are those of all ``docs``."""
+    each class, chosen by a hash of their id. Document frequencies are those of all ``docs``.
+
+    Also returns ``(doc_id, terms)``, the ``term_list`` of every row of ``docs``."""
     known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
     chosen = None
     for c in (0, 1):
@@ -176,13 +179,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_00
                   .dropDuplicates(["toxic", "sketch"]), "examples")  # copies are no new evidence
     chosen = texts.select("doc_id", "toxic")
     vocabulary = telling_terms(texts)
-    rows = saved(docs.select("doc_id", term_list(F.col("text"), vocabulary).alias("terms"))
-                 .where(F.size("terms") > 0), "terms")
+    terms = saved(docs.select("doc_id", term_list(F.col("text"), vocabulary).alias("terms")), "terms")
+    rows = terms.where(F.size("terms") > 0)
     frequency = np.zeros(len(vocabulary))
     for r in rows.select(F.explode(F.array_distinct("terms")).alias("t")).groupBy("t").count() \
             .collect():
         frequency[r.t] = r["count"]
-    idf = 1 + np.log((docs.count() + 1) / (frequency + 1))
+    idf = 1 + np.log((terms.count() + 1) / (frequency + 1))
     share = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     base_rate = (share.get(1, 0) + 1) / (share.get(0, 0) + share.get(1, 0) + 2)
     examples = rows.join(F.broadcast(chosen), "doc_id").collect()
@@ -196,11 +199,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_00
                          np.array([v[2] for v in vectors], np.int64),
                          [np.array([i for i, _ in p], np.int64) for p in postings],
                          [np.array([w for _, w in p]) for p in postings], base_rate)
-    return ToxicityModel(vocabulary, index)
+    return ToxicityModel(vocabulary, index), terms
 
 
-def toxicity_of(text: Column, model: ToxicityModel) -> Column:
-    """A struct of the ``score`` of ``text``, from 0 to 1, and its ``evidence``: the ids of the
+def toxicity_of(terms: Column, model: ToxicityModel) -> Column:
+    """A struct of the ``score`` of a text with these ``terms``, from 0 to 1, and its ``evidence``: the ids of the
     examples that voted, nearest first. Without any telling term the score is the share of toxic
     labels, halved."""
     index, k, prior = model.index, model.neighbours, model.prior_weight
@@ -218,14 +221,14 @@ def toxicity_of(text: Column, model: ToxicityModel) -> Column:
             [pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))],
             ["score", "evidence"])
 
-    return vote(term_list(text, model.vocabulary))
+    return vote(terms)
 
 
 def document_toxicity(spark: SparkSession, base: str, threshold: float = 0.7) -> DataFrame:
     """Score the whole ``documents`` table, and say which documents reach ``threshold``."""
-    docs = read_table(spark, base, "documents")
-    model = learn_toxicity(docs, read_table(spark, base, "labels"))
-    return (docs.select("doc_id", toxicity_of(F.col("text"), model).alias("found"))
+    model, terms = learn_toxicity(read_table(spark, base, "documents"),
+                                  read_table(spark, base, "labels"))
+    return (terms.select("doc_id", toxicity_of(F.col("terms"), model).alias("found"))
             .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "found.score",
                     (F.col("found.score") >= threshold).cast("int").alias("predicted"),
                     "found.evidence"))
@@ -233,5 +236,6 @@ def document_toxicity(spark: SparkSession, base: str, threshold: float = 0.7) ->
 
 def civil_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """The rows of ``docs`` whose text scores below ``threshold``, with all their columns."""
-    model = learn_toxicity(docs, labels)
-    return docs.where(toxicity_of(F.col("text"), model)["score"] < threshold)
+    model, _ = learn_toxicity(docs, labels)
+    found = toxicity_of(term_list(F.col("text"), model.vocabulary), model)
+    return docs.where(found["score"] < threshold)
