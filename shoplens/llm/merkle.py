@@ -64,13 +64,14 @@ def edited_paragraphs(old: Column, new: Column) -> Column:
 
 
 def next_documents(docs: DataFrame) -> DataFrame:
-    """For ``docs (id, key, n_chars)``: ``id`` and ``key`` of each distinct document, those of the
-    next one in descending order of id, and ``n_chars``. After the last comes the first."""
+    """For ``docs (id, key, n_chars)``: ``owner`` and ``owner_chars``, the key and length of each
+    distinct document, with ``key`` and ``n_chars`` of the next one in descending order of id. After
+    the last comes the first."""
     placed = row_positions(docs.distinct(), [F.desc_nulls_last("id"), F.col("key"), F.col("n_chars")])
     count = placed.count()
-    following = placed.select(F.pmod(F.col("pos") - 1, F.lit(max(count, 1))).alias("pos"),
-                              F.col("id").alias("next_id"), F.col("key").alias("next_key"))
-    return placed.join(following, "pos").select("id", "key", "next_id", "next_key", "n_chars")
+    owners = placed.select(F.pmod(F.col("pos") + 1, F.lit(max(count, 1))).alias("pos"),
+                           F.col("key").alias("owner"), F.col("n_chars").alias("owner_chars"))
+    return placed.join(owners, "pos").select("owner", "owner_chars", "key", "n_chars")
 
 
 def edit_trial(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -78,7 +79,8 @@ def edit_trial(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
     beginning of the next document, in descending order of id.
 
     Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``,
-    ``near_edited`` and ``near_next``: the likeness to the edited text and to the next document.
+    ``near_edited`` and ``near_next``, the likeness to the edited text and to the next document, and
+    ``next_doc_id``.
     Null texts are empty; documents without an id come last; rows repeated in id and text count
     as one document and are answered one by one."""
     whole = F.coalesce(F.col(text), F.lit(""))
@@ -87,16 +89,16 @@ def edit_trial(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
         F.length("text").cast("bigint").alias("n_chars"))
     order = next_documents(rows.select("id", "key", "n_chars"))
     printed = rows.withColumn("fingerprint", fingerprint(merkle_tree(F.col("text"))))
-    lent = (printed.select(F.col("id").alias("next_id"), F.col("key").alias("next_key"), "text",
-                           F.col("fingerprint").alias("next_fingerprint"))
-            .join(order.withColumnRenamed("key", "owner").drop("id"), "next_key")
-            .select("owner", F.substring("text", F.lit(1), F.floor(F.col("n_chars") / 3).cast("int"))
-                    .alias("lent"), "next_fingerprint"))
-    lent = lent.groupBy("owner").agg(F.any_value("lent").alias("lent"),
-                                     F.any_value("next_fingerprint").alias("next_fingerprint"))
+    # both joins take the same columns by the same keys, so the texts are shuffled once
+    keys = ["key", "n_chars"]
+    lent = (printed.join(order, keys).groupBy("owner", "owner_chars").agg(
+        F.any_value(F.substring("text", F.lit(1), F.floor(F.col("owner_chars") / 3).cast("int")))
+        .alias("lent"), F.any_value("fingerprint").alias("next_fingerprint"),
+        F.any_value("id").alias("next_doc_id"))
+        .withColumnsRenamed({"owner": "key", "owner_chars": "n_chars"}))
     kept = F.substring("text", F.lit(1), (F.col("n_chars") - F.floor(F.col("n_chars") / 3)).cast("int"))
-    edited = (printed.join(lent, F.col("key") == F.col("owner"))
-              .select("id", "n_chars", "fingerprint", "next_fingerprint",
+    edited = (printed.join(lent, keys)
+              .select("id", "n_chars", "fingerprint", "next_fingerprint", "next_doc_id",
                       F.concat(kept, "lent").alias("edited"))
               .withColumn("edited_fingerprint", fingerprint(merkle_tree(F.col("edited")))))
     mark = F.col("fingerprint")
@@ -104,7 +106,7 @@ def edit_trial(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
         F.col("id").alias("doc_id"), "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         "fingerprint", "edited_fingerprint",
         likeness(mark, F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(mark, F.col("next_fingerprint")).alias("near_next"))
+        likeness(mark, F.col("next_fingerprint")).alias("near_next"), "next_doc_id")
 
 
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
