@@ -82,10 +82,13 @@ def pivot_cells(cells: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
 def multi_get(cells: DataFrame, requests: DataFrame, key: str = "rowkey") -> DataFrame:
     """Current cells of every requested key; repeated requests return their cells repeatedly.
 
-    Requests are first counted per key (combined map-side), so a key requested millions of
-    times costs one join row, then each matched cell is repeated ``n`` times.
+    Requests are first counted per key and one of 1024 random parts (combined map-side), so a key
+    requested millions of times costs few join rows; each matched cell is then repeated ``n`` times
+    for each part, in different tasks if need be.
     """
-    wanted = requests.groupBy(F.col(key).cast("string").alias("rowkey")).agg(F.count("*").alias("n"))
+    part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1024)).alias("part")
+    wanted = (requests.select(F.col(key).cast("string").alias("rowkey"), part)
+              .groupBy("rowkey", "part").agg(F.count("*").alias("n")))
     return (current_cells(cells).join(wanted, "rowkey")
             .select(*CELL_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("n"))).alias("_copy"))
             .drop("_copy"))
@@ -172,8 +175,12 @@ def scan(cells: DataFrame, columns: str | None = None, start: str | None = None,
 
 
 def get_row(cells: DataFrame, rowkey: str) -> DataFrame:
-    """The current cells of one row key as one row with a 'family:qualifier' -> value map."""
-    return cells_to_rows(cells.where(F.col("rowkey") == rowkey))
+    """One row with the current cells of ``rowkey`` as a 'family:qualifier' -> value map, empty if
+    the table has none."""
+    found = cells_to_rows(cells.where(F.col("rowkey") == rowkey))
+    wanted = cells.sparkSession.range(1).select(F.lit(rowkey).alias("rowkey"))
+    return wanted.join(found, "rowkey", "left").select("rowkey", F.coalesce(
+        "cells", F.create_map().cast("map<string,string>")).alias("cells"))
 
 
 def delete_cells(cells: DataFrame, rows: DataFrame | None = None,

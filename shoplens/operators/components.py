@@ -65,10 +65,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     return parent.select(F.col("u").alias("node"), "component").unionByName(roots)
 
 
-def dbscan(pairs: DataFrame, min_pts: int, a: str = "id_a", b: str = "id_b") -> DataFrame:
+def dbscan(pairs: DataFrame, min_pts: int, a: str = "id_a", b: str = "id_b",
+           sizes: DataFrame | None = None) -> DataFrame:
     """Density clusters from neighbour pairs (each unordered pair once, no self pairs).
 
-    Core points have at least ``min_pts`` neighbours. Clusters are the connected components
+    A point can stand for several at the same place: ``sizes (id, n)`` lists how many, for all
+    points, and they are neighbours of each other. Core points have at least ``min_pts`` neighbours. Clusters are the connected components
     of core points over core-core pairs, named by their least core id; a non-core point with
     a core neighbour joins the least cluster among them; other points are noise (no row).
     Returns ``(id, cluster_id, is_core)``.
@@ -77,8 +79,13 @@ def dbscan(pairs: DataFrame, min_pts: int, a: str = "id_a", b: str = "id_b") ->
     pairs = pairs.select(a, b).checkpoint(eager=True)  # read four times below
     nb = pairs.select(F.col(a).alias("id"), F.col(b).alias("nb")).unionByName(
         pairs.select(F.col(b).alias("id"), F.col(a).alias("nb")))
-    core = nb.groupBy("id").agg(F.count("*").alias("deg")).where(F.col("deg") >= min_pts) \
-             .select("id")
+    if sizes is None:
+        sizes = nb.select("id").distinct().withColumn("n", F.lit(1))
+    near = (nb.join(sizes.select(F.col("id").alias("nb"), F.col("n").alias("k")), "nb")
+            .groupBy("id").agg(F.sum("k").alias("near")))
+    core = (sizes.join(near, "id", "left")
+            .where(F.col("n") - 1 + F.coalesce("near", F.lit(0)) >= min_pts).select("id")
+            .checkpoint(eager=True))
     core_nb = nb.join(core, "id", "left_semi").join(
         core.select(F.col("id").alias("nb")), "nb", "left_semi")
     comps = connected_components(core_nb.where(F.col("id") < F.col("nb")), "id", "nb")

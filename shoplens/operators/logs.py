@@ -74,7 +74,10 @@ def _contact_entries(payload_variant: Column) -> Column:
 
 def parse_contact_logs(logs: DataFrame) -> DataFrame:
     """Contact uploads with uid, channel (df), the raw payload, a validity flag and the list of
-    (name, raw ifi, cleaned phone) entries. Row-local: no shuffle."""
+    (name, raw ifi, cleaned phone) entries. Row-local: no shuffle.
+
+    A phone book may repeat a name; the session is set to accept that, and the last entry counts."""
+    logs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     line = F.col("line")
     payload = kv_value(line, "flumedesds")
     parsed = F.try_parse_json(payload)

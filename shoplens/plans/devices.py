@@ -181,7 +181,9 @@ def ip_collisions(spark: SparkSession, base: str, out_dir: str | None = None) ->
     pairs = starts.join(devices, "uid").select("uid", "channel", "ip").distinct()
     groups = shared_value_groups(pairs, ["channel", "ip"], "uid")
     saved = write_parquet(groups, sub(out, "groups"))
-    (saved.repartition("channel").sortWithinPartitions(F.desc("n_uids"), "ip")
+    # ranges of the whole order: a large channel has several files, each of them ordered
+    (saved.repartitionByRange("channel", F.desc("n_uids"), "ip")
+     .sortWithinPartitions("channel", F.desc("n_uids"), "ip")
      .select("channel", F.concat_ws("~", "ip", "n_uids", "uids").alias("value"))
      .write.mode("overwrite").partitionBy("channel").text(sub(out, "detail")))
     return saved
@@ -239,7 +241,8 @@ def app_fingerprints(spark: SparkSession, base: str,
               .agg(F.count("*").alias("n_users"), F.min_by("pkg_list", "uid").alias("pkg_list"))
               .where(F.col("n_users") > 1))
     saved = write_parquet(groups, sub(out, "groups"))
-    (saved.repartition("channel").sortWithinPartitions(F.desc("n_users"), "fp")
+    (saved.repartitionByRange("channel", F.desc("n_users"), "fp")
+     .sortWithinPartitions("channel", F.desc("n_users"), "fp")
      .select("channel", F.concat_ws("~", "n_apps", "fp", "n_users", "pkg_list").alias("value"))
      .write.mode("overwrite").partitionBy("channel").text(sub(out, "by_channel")))
     return saved
@@ -322,9 +325,12 @@ where df = '31000000' and uid <> ''
 """
 
 
-def chosen_contact_sets(spark: SparkSession, base: str) -> DataFrame:
-    """Per uid, the normal numbers of its upload with most normal numbers."""
+def chosen_contact_sets(spark: SparkSession, base: str, channel: str | None = None) -> DataFrame:
+    """Per uid, the normal numbers of its upload with most normal numbers; of the uploads of one
+    ``channel`` if given."""
     parsed = parse_contact_logs(read_table(spark, base, "contact_logs"))
+    if channel is not None:
+        parsed = parsed.where(F.col("channel") == channel)
     return best_contact_sets(contact_number_sets(parsed))
 
 
@@ -363,12 +369,53 @@ def contact_similarity_approx(spark: SparkSession, base: str, eps: float = 0.6)
                         "n_common", "distance")
 
 
-def contact_clusters(spark: SparkSession, base: str, eps: float = 0.6,
-                     min_pts: int = 3) -> DataFrame:
-    """Density clusters of devices by contact-set distance (fraud rings)."""
-    pairs = contact_similarity_pairs(spark, base, eps)
-    return dbscan(pairs, min_pts, "uid_a", "uid_b").select(
-        F.col("id").alias("uid"), "cluster_id", "is_core")
+def _cluster_contacts(spark: SparkSession, base: str, eps: float, min_pts: int,
+                      channel: str | None, find_pairs) -> DataFrame:
+    """Density clusters over the distinct contact sets: devices with the same set are one point
+    of that weight, so a ring of identical phone books costs no more than one device."""
+    sets = chosen_contact_sets(spark, base, channel).where(F.size("normal") > 0)
+    sets = write_parquet(sets.select("uid", "normal", F.md5(F.concat_ws(",", "normal")).alias("book")),
+                         run_dir(spark, None, "contact_sets"))
+    books = write_parquet(sets.groupBy("book").agg(
+        F.min("uid").alias("id"), F.count("*").alias("n"), F.first("normal").alias("elems")),
+        run_dir(spark, None, "contact_books"))
+    found = dbscan(find_pairs(books.select("id", "elems"), eps), min_pts, sizes=books.select("id", "n"))
+    named = books.select("book", "id").join(found, "id").select("book", "cluster_id", "is_core")
+    return sets.select("uid", "book").join(named, "book").select("uid", "cluster_id", "is_core")
+
+
+def contact_clusters(spark: SparkSession, base: str, eps: float = 0.6, min_pts: int = 3,
+                     channel: str | None = None) -> DataFrame:
+    """Density clusters of devices by contact-set distance (fraud rings), of all devices or of
+    those that upload from one ``channel``."""
+    return _cluster_contacts(spark, base, eps, min_pts, channel, jaccard_pairs)
+
+
+def contact_clusters_approx(spark: SparkSession, base: str, eps: float = 0.6, min_pts: int = 3,
+                            channel: str | None = None) -> DataFrame:
+    """As :func:`contact_clusters`, with MinHash pairs: for very many devices, at the price of a
+    few missed ones."""
+    return _cluster_contacts(spark, base, eps, min_pts, channel, jaccard_pairs_approx)
+
+
+def user_profile_history(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Every start of each device (uid of 15 characters or more) as one nested list, earliest
+    first, starts without a readable time before all others."""
+    out = run_dir(spark, out_dir, "user_profile_history")
+    starts = parse_start_logs(read_table(spark, base, "start_logs")).where(F.length("uid") >= 15)
+    fields = ["ctm", "ingest_time", "dt", "imei", "channel", "version", "phone_type", "imsi",
+              "caller", "ip"]
+    history = starts.groupBy("uid").agg(F.count("*").alias("n_starts"), F.array_sort(
+        F.collect_list(F.struct(*fields))).alias("starts"))
+    return write_parquet(history, sub(out, "histories"))
+
+
+USER_PROFILE_HISTORY_SQL = f"""
+select uid, count(*) as n_starts, list(struct_pack(ctm, ingest_time, dt, imei, channel, version,
+         phone_type, imsi, caller, ip) order by ctm nulls first, ingest_time, dt, imei, channel, version,
+         phone_type, imsi, caller, ip) as starts
+from ({START_PARSED_SQL}) where length(uid) >= 15 group by uid
+"""
 
 
 # --- nested device profile --------------------------------------------------------------------

@@ -102,27 +102,26 @@ def parse_series(lines: DataFrame, col: str = "value") -> DataFrame:
 
 # --- surge detection --------------------------------------------------------------------------
 
-def robust_pca(m: np.ndarray, max_iter: int = 500, tol: float = 1e-7):
-    """Principal component pursuit by the inexact augmented Lagrange multiplier method
-    (Candes, Li, Ma, Wright 2011): m = low rank + sparse + small remainder."""
-    n1, n2 = m.shape
-    lam = 1.0 / np.sqrt(max(n1, n2))
-    norm = np.linalg.norm(m, "fro")
-    if norm == 0:
-        return np.zeros_like(m), np.zeros_like(m), np.zeros_like(m)
-    two = np.linalg.norm(m, 2)
-    y = m / max(two, np.abs(m).max() / lam)
-    mu, rho = 1.25 / two, 1.5
+def robust_pca(m: np.ndarray, max_iter: int = 300, tol: float = 1e-6):
+    """``m`` as low rank + sparse + noise, by stable principal component pursuit (Zhou et al.,
+    2010): the two parts are shrunk in turn, each by the most that noise alone would reach.
+
+    The noise level is taken from the differences between neighbouring cycles (columns), by
+    their median, which a few spikes do not move."""
+    steps = np.diff(m, axis=1)
+    sigma = 1.4826 * np.median(np.abs(steps - np.median(steps))) / np.sqrt(2) if steps.size else 0.0
+    sigma = max(sigma, 1e-6 * np.abs(m).max(initial=0.0))
+    rank_level = sigma * (np.sqrt(m.shape[0]) + np.sqrt(m.shape[1]))
+    entry_level = sigma * (np.sqrt(2 * np.log(max(m.size, 2))) + 2)
     low, sparse = np.zeros_like(m), np.zeros_like(m)
     for _ in range(max_iter):
-        u, s, vt = np.linalg.svd(m - sparse + y / mu, full_matrices=False)
-        low = (u * np.maximum(s - 1.0 / mu, 0)) @ vt
-        r = m - low + y / mu
-        sparse = np.sign(r) * np.maximum(np.abs(r) - lam / mu, 0)
-        z = m - low - sparse
-        y = y + mu * z
-        mu = mu * rho
-        if np.linalg.norm(z, "fro") / norm < tol:
+        u, s, vt = np.linalg.svd(m - sparse, full_matrices=False)
+        new_low = (u * np.maximum(s - rank_level, 0)) @ vt
+        rest = m - new_low
+        new_sparse = np.sign(rest) * np.maximum(np.abs(rest) - entry_level, 0)
+        change = np.abs(new_low - low).max() + np.abs(new_sparse - sparse).max()
+        low, sparse = new_low, new_sparse
+        if change < tol:
             break
     return low, sparse, m - low - sparse
 

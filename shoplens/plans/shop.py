@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoplens.functions import as_date, day_key, format_decimal, parse_day_prefix
 from shoplens.operators.actions import (action_counts, minute_distinct, safe_rate,
                                         time_text_within, usable_actions, with_action_columns)
-from shoplens.operators.cells import cells_from_columns, upsert_cells, write_cells
+from shoplens.operators.cells import cells_from_columns, write_cells
 from shoplens.plans.outputs import run_dir, sub, write_parquet
 from shoplens.sources.tables import read_table
 
@@ -107,15 +107,17 @@ def product_feature_cells(features: DataFrame, version) -> DataFrame:
 def product_features(spark: SparkSession, base: str, out_dir: str | None = None,
                      cell_table: str | None = None) -> DataFrame:
     """Per-product behaviour features; written as a Parquet table and upserted into the
-    product feature cell table (``cell_table``, default a folder of the run)."""
+    product feature cell table (``cell_table``, default a folder of the run).
+
+    The upsert appends new cell versions: a reader takes the latest one, cells of other rows
+    stay, and a second run changes no value."""
     out = run_dir(spark, out_dir, "product_features")
     features = product_feature_table(read_table(spark, base, "shop_actions"),
                                      read_table(spark, base, "products"),
                                      read_table(spark, base, "product_comments"))
     saved = write_parquet(features, sub(out, "features"))
-    cells = product_feature_cells(saved, F.current_timestamp())
-    target = cell_table or sub(out, "cells")
-    write_cells(upsert_cells(None, cells), target)
+    write_cells(product_feature_cells(saved, F.current_timestamp()),
+                cell_table or sub(out, "cells"), mode="append")
     return saved
 
 
@@ -171,9 +173,8 @@ def action_etl(spark: SparkSession, base: str, start_day: str = ACTION_START,
                end_day: str = ACTION_END, out_dir: str | None = None) -> DataFrame:
     """Typed action rows written as one folder per action day of [start_day, end_day].
 
-    Malformed rows (time not exactly yyyy-MM-dd HH:mm:ss, uid not a number, no item) go to a
-    quarantine folder with a reason; well-formed rows of other days are simply outside this
-    run. Days are written with dynamic partition overwrite, so rerunning a range replaces
+    Rows that fail a check (time not exactly yyyy-MM-dd HH:mm:ss, uid not a number, no item,
+    a day outside the range) go to a quarantine folder with a reason. Days are written with dynamic partition overwrite, so rerunning a range replaces
     only those days' folders.
     """
     out = run_dir(spark, out_dir, "action_etl")
@@ -182,9 +183,10 @@ def action_etl(spark: SparkSession, base: str, start_day: str = ACTION_START,
     reason = (F.when(F.length("action_time") != 19, "time length")
               .when(F.col("ts").isNull(), "time format")
               .when(F.col("uid_n").isNull(), "uid")
-              .when(F.col("item_id").isNull(), "item_id"))
+              .when(F.col("item_id").isNull(), "item_id")
+              .when(~F.col("day").between(lo, hi), "day range"))
     a = a.withColumn("reason", F.coalesce(reason, F.lit("")))
-    kept = (a.where((F.col("reason") == "") & F.col("day").between(lo, hi))
+    kept = (a.where(F.col("reason") == "")
             .select(F.col("uid_n").alias("uid"), "item_id", F.col("ts").alias("action_time"),
                     F.col("model_n").alias("model_id"), "act_type", "cate", "brand",
                     F.col("day").alias("dt")))
@@ -513,8 +515,8 @@ def repeat_actions(spark: SparkSession, base: str, top: int = 10) -> DataFrame:
     keys = ["uid_n", "item_id", "act_type", "minute"]
     counts = a.groupBy(*keys).agg(F.count("*").alias("n"))
     order = [F.desc("n"), *[F.asc_nulls_first(k) for k in keys]]
-    # the winning groups are at most ``top`` rows: fixed once, then joined back
-    best = spark.createDataFrame(counts.orderBy(*order).limit(top).collect(), counts.schema)
+    # the winning groups are at most ``top`` rows: written once, then joined back
+    best = write_parquet(counts.orderBy(*order).limit(top), run_dir(spark, None, "repeat_actions"))
     cond = [a[k].eqNullSafe(best[k]) for k in keys]
     times = (a.join(F.broadcast(best), cond, "left_semi").groupBy(*keys)
              .agg(F.concat_ws(",", F.array_sort(F.collect_list("action_time"))).alias("times")))
@@ -628,7 +630,8 @@ def shopper_crosstabs(spark: SparkSession, base: str, ref_day: str = "2026-04-30
     """Two-way counts of cleaned shoppers: age level x sex, user level x age level, user
     level x sex and registration bucket (180-day steps, capped at 10) x user level."""
     s = clean_shoppers(read_table(spark, base, "shoppers"))
-    bucket = F.least(F.floor(F.datediff(as_date(ref_day), F.col("reg")) / 180), F.lit(10))
+    days = F.datediff(as_date(ref_day), F.col("reg"))
+    bucket = F.when(days.isNotNull(), F.least(F.floor(days / 180), F.lit(10)))
     s = s.withColumn("reg_bucket", bucket)
     pairs = F.array(*[F.struct(F.lit(name).alias("pair"), F.col(a).cast("string").alias("a"),
                                F.col(b).cast("string").alias("b"))
@@ -641,7 +644,8 @@ def shopper_crosstabs(spark: SparkSession, base: str, ref_day: str = "2026-04-30
 
 
 SHOPPER_CROSSTABS_SQL = f"""
-with s as (select *, least(floor(date_diff('day', reg, date '2026-04-30') / 180), 10) as rb
+with s as (select *, case when reg is not null
+                     then least(floor(date_diff('day', reg, date '2026-04-30') / 180), 10) end as rb
            from ({CLEAN_SHOPPERS_SQL}))
 select 'age_sex' as pair, cast(age_level as varchar) as a, sex as b, count(*) as n from s group by all
 union all select 'level_age', cast(user_level as varchar), cast(age_level as varchar), count(*) from s group by all
@@ -652,21 +656,21 @@ union all select 'reg_level', cast(cast(rb as bigint) as varchar), cast(user_lev
 
 # --- approximate reach and sampling -------------------------------------------------------
 
-def item_reach_approx(spark: SparkSession, base: str, rsd: float = 0.02,
-                      exact_below: int = 200) -> DataFrame:
-    """Distinct shoppers per item: a HyperLogLog sketch per item (fixed-size state, combined
-    map-side, so a hot item costs no more than any other), then exact distinct counts for the
-    items whose estimate is under ``exact_below``; small reaches are therefore exact."""
-    a = usable_actions(read_table(spark, base, "shop_actions")).select("item_id", "uid_n")
-    est = a.groupBy("item_id").agg(F.approx_count_distinct("uid_n", rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select("item_id")
-    exact = (a.join(small, "item_id", "left_semi").distinct().groupBy("item_id")
-             .agg(F.count("*").alias("exact")))
-    return (est.join(exact, "item_id", "left")
-            .select("item_id", F.coalesce("exact", "est").cast("bigint").alias("reach")))
+def item_reach_approx(spark: SparkSession, base: str, lg_k: int = 12) -> DataFrame:
+    """Distinct shoppers per item from one HyperLogLog sketch per item: fixed-size state,
+    combined map-side, so a hot item costs no more than any other. Sketches of few shoppers hold
+    them one by one and count them exactly but for a hash collision."""
+    a = usable_actions(read_table(spark, base, "shop_actions"))
+    return a.groupBy("item_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("uid_n", lg_k)).alias("reach"))
 
 
 def sample_actions(spark: SparkSession, base: str, fraction: float = 0.1, seed: int = 17) -> DataFrame:
-    """Bernoulli sample of the action log: each row kept independently with ``fraction``."""
-    return read_table(spark, base, "shop_actions").sample(withReplacement=False,
-                                                          fraction=fraction, seed=seed)
+    """Bernoulli sample of the action log: each row kept independently with ``fraction``, by a
+    hash of the seed and the row's place in its file. The same seed gives the same rows, however
+    the files are split among tasks."""
+    actions = read_table(spark, base, "shop_actions")
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    steps = 1 << 30
+    return actions.where(F.pmod(place, F.lit(steps)) < F.lit(int(fraction * steps))).select(
+        *actions.columns)

@@ -3,7 +3,6 @@ attribute (owner sex) model chain: documents -> TF-IDF -> linear classifiers ->
 
 from __future__ import annotations
 
-import os
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC, LinearSVCModel, LogisticRegression
@@ -15,6 +14,7 @@ from shoplens.functions import count_ones, format_decimal, hash_split
 from shoplens.operators.ml import bad_cases, binary_metrics, margin
 from shoplens.operators.relational import dense_index
 from shoplens.plans.outputs import run_dir, sub, write_parquet
+from shoplens.session import path_exists
 from shoplens.sources.tables import read_table
 
 LABEL_CODES = {"MALE": 0, "FEMALE": 1}
@@ -247,9 +247,9 @@ group by imei having min(label) = max(label) and count(distinct app_name) betwee
 """
 
 
-def term_weighting() -> Pipeline:
-    """Term counts of the app list (exact vocabulary) followed by inverse document frequency."""
-    return Pipeline(stages=[CountVectorizer(inputCol="apps", outputCol="tf"),
+def term_weighting(n_terms: int) -> Pipeline:
+    """Term counts of the app list over all ``n_terms`` apps, then inverse document frequency."""
+    return Pipeline(stages=[CountVectorizer(inputCol="apps", outputCol="tf", vocabSize=n_terms),
                             IDF(inputCol="tf", outputCol="features")])
 
 
@@ -259,7 +259,8 @@ def attribute_train(spark: SparkSession, base: str, out_dir: str | None = None)
     out = run_dir(spark, out_dir, "attribute_train")
     docs = write_parquet(attribute_documents(spark, base), sub(out, "documents"))
     train = docs.where(F.col("split") == "train")
-    weighting = term_weighting().fit(train)
+    n_terms = train.select(F.explode("apps")).distinct().count()
+    weighting = term_weighting(max(n_terms, 1)).fit(train)
     weighting.write().overwrite().save(sub(out, "weighting"))
     vocab = weighting.stages[0].vocabulary
     spark.createDataFrame([(t, i) for i, t in enumerate(vocab)], "term string, feature int") \
@@ -270,7 +271,7 @@ def attribute_train(spark: SparkSession, base: str, out_dir: str | None = None)
 
 
 def _train_dir(spark: SparkSession, base: str, train_dir: str | None) -> str:
-    if train_dir and os.path.exists(sub(train_dir, "weighting")):
+    if train_dir and path_exists(spark, sub(train_dir, "weighting")):
         return train_dir
     target = run_dir(spark, train_dir, "attribute_train")
     attribute_train(spark, base, target)
@@ -303,9 +304,9 @@ def attribute_model(spark: SparkSession, base: str, out_dir: str | None = None,
         if name == "svm":
             top_weights(spark, model, weighting).write.mode("overwrite").parquet(
                 sub(out, "svm_top_weights"))
+    table = write_parquet(results[0].unionByName(results[1]), sub(out, "metrics"))
     feats.unpersist()
-    table = results[0].unionByName(results[1])
-    return write_parquet(table, sub(out, "metrics"))
+    return table
 
 
 def weight_table(spark: SparkSession, model, weighting: PipelineModel) -> DataFrame:
@@ -322,7 +323,7 @@ def top_weights(spark: SparkSession, model, weighting: PipelineModel, k: int = 4
 
 
 def _model_dir(spark: SparkSession, base: str, model_dir: str | None) -> str:
-    if model_dir and os.path.exists(sub(model_dir, "svm")):
+    if model_dir and path_exists(spark, sub(model_dir, "svm")):
         return model_dir
     target = run_dir(spark, model_dir, "attribute_model")
     attribute_model(spark, base, target)
@@ -364,23 +365,55 @@ def feature_fill(spark: SparkSession, base: str, min_apps: int = 5,
                  min_share: float = 0.01) -> DataFrame:
     """Pad documents with fewer than ``min_apps`` apps with the label's typical apps (used
     by at least ``min_share`` of the label's documents), most common first, until full."""
-    docs = attribute_documents(spark, base, min_apps=None)
+    docs = write_parquet(attribute_documents(spark, base, min_apps=None),
+                         run_dir(spark, None, "feature_fill"))
     n_docs = docs.groupBy("label").agg(F.count("*").alias("n_docs"))
     usage = (docs.select("label", F.explode("apps").alias("app")).groupBy("label", "app")
              .agg(F.count("*").alias("k")))
-    fillers = (usage.join(n_docs, "label").where(F.col("k") >= F.col("n_docs") * min_share)
+    # two labels of at most max_apps / min_share apps each: small enough to send everywhere
+    fillers = (usage.join(F.broadcast(n_docs), "label").where(F.col("k") >= F.col("n_docs") * min_share)
                .groupBy("label")
                .agg(F.array_sort(F.collect_list(F.struct((-F.col("k")).alias("neg"), "app")))
                     .alias("f"))
                .select("label", F.transform("f", lambda s: s["app"]).alias("fillers")))
     short = F.size("apps") < min_apps
-    joined = docs.join(fillers, "label", "left")
+    joined = docs.join(F.broadcast(fillers), "label", "left")
     extra = F.slice(F.array_except(F.coalesce("fillers", F.array().cast("array<string>")), "apps"),
                     1, F.greatest(F.lit(min_apps) - F.size("apps"), F.lit(1)))
     apps = F.when(short, F.array_sort(F.array_union("apps", extra))).otherwise(F.col("apps"))
     return joined.select("imei", "label", F.size(apps).alias("n_apps"), apps.alias("apps"))
 
 
+def app_sex_scores(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Per app and sex: the mean share of days on which labelled users use the app, and the
+    share of users who have it at all; one list per sex is written, highest score first."""
+    out = run_dir(spark, out_dir, "app_sex_scores")
+    usage = write_parquet(labelled_usage(spark, base), sub(out, "usage"))
+    ratio = F.coalesce(F.try_divide("use_days", "col_days"), F.lit(0.0))
+    # distinct users first, so that a popular app is counted in pieces
+    per_app = usage.groupBy("app_name", "sex", "uid").agg(F.sum(ratio).alias("s"), F.count("*").alias("k"))
+    scores = per_app.groupBy("app_name", "sex").agg((F.sum("s") / F.sum("k")).alias("score"),
+                                                    F.count("*").alias("n_users"))
+    users = usage.select("sex", "uid").distinct().groupBy("sex").agg(F.count("*").alias("sex_users"))
+    saved = write_parquet(scores.join(users, "sex").select(
+        "app_name", "sex", "score", "n_users", "sex_users",
+        (F.col("n_users") / F.col("sex_users")).alias("reach")), sub(out, "scores"))
+    (saved.repartitionByRange("sex", F.desc("score"), "app_name")
+     .sortWithinPartitions("sex", F.desc("score"), "app_name")
+     .select("sex", F.concat_ws("~", "app_name", "score", "reach").alias("value"))
+     .write.mode("overwrite").partitionBy("sex").text(sub(out, "lists")))
+    return saved
+
+
+APP_SEX_SCORES_SQL = f"""
+with u as ({LABELLED_USAGE_SQL}),
+n as (select sex, count(distinct uid) as sex_users from u group by sex)
+select app_name, u.sex, avg(case when col_days = 0 then 0.0 else use_days / col_days end) as score,
+       count(distinct uid) as n_users, sex_users, count(distinct uid) / sex_users as reach
+from u join n on u.sex = n.sex group by app_name, u.sex, sex_users
+"""
+
+
 def md5_codes(spark: SparkSession, base: str) -> DataFrame:
     """Per catalogue package: MD5 hex, the 31-bit md5_int code used for set fingerprints and
     splits, and the upper-case hex of the app name (which decodes back to the name)."""

@@ -16,23 +16,15 @@ from shoplens.operators.logs import parse_start_logs
 from shoplens.plans.devices import START_PARSED_SQL
 from shoplens.plans.outputs import run_dir, sub
 from shoplens.plans.shop import COUNTS_SQL, MODEL_SQL, TS_SQL, UID_SQL
+from shoplens.session import path_exists
 from shoplens.sources.tables import SCHEMAS, table_path
 
-COUNTER_BUCKETS = 64
-
-
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_table_stream(spark: SparkSession, base: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """The table as a stream of its files: a table folder is watched for new files; a
@@ -46,6 +38,13 @@ def read_table_stream(spark: SparkSession, base: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
 
 
+def _table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``; an empty one if no batch has written any row yet."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -62,17 +61,18 @@ def merge_start_batch(batch: DataFrame, table: str) -> None:
     """Append the batch's distinct lines that the table does not hold yet. Only the day
     partitions the batch touches are read for the comparison."""
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates(["dt", "ingest_time", "line"])
+    distinct = fresh = batch.dropDuplicates(["dt", "ingest_time", "line"]).persist()
     days = [r.dt for r in fresh.select("dt").distinct().collect()]
     if not days:
         return
-    if _path_exists(spark, table):
+    if path_exists(spark, table):
         held = (spark.read.schema(", ".join(f"{c} {t}" for c, t in [
             ("dt", "string"), ("ingest_time", "timestamp"), ("line", "string")]))
                 .parquet(table).where(F.col("dt").isin(days)).select("dt", "ingest_time", "line"))
         fresh = fresh.join(held, ["dt", "ingest_time", "line"], "left_anti")
     parsed = parse_start_logs(fresh).select(*START_TABLE_COLUMNS)
     parsed.write.mode("append").partitionBy("dt").parquet(table)
+    distinct.unpersist()
 
 
 def start_log_stream(spark: SparkSession, base: str, out_dir: str | None = None,
@@ -85,81 +85,66 @@ def start_log_stream(spark: SparkSession, base: str, out_dir: str | None = None,
     _run(stream, lambda df, _epoch: merge_start_batch(df, table), sub(out, "checkpoint"))
     schema = ("uid string, imei string, channel string, imsi string, caller string, ip string, "
               "ctm timestamp, ingest_time timestamp, line string, dt string")
-    return spark.read.schema(schema).parquet(table).select(*START_TABLE_COLUMNS)
+    return _table_or_empty(spark, table, schema).select(*START_TABLE_COLUMNS)
 
 
 # --- product counters -------------------------------------------------------------------------
 
+SEEN_SCHEMA = ("uid bigint, item_id bigint, minute timestamp, model_id int, act_type int, "
+               "cate int, brand int, day string, batch bigint")
 TUPLE_KEYS = ["uid", "item_id", "minute", "model_id", "act_type", "cate", "brand"]
 COUNTER_COLUMNS = ["item_id", "cate", "brand", "browse", "add_cart", "remove_cart", "buy",
                    "focus", "click"]
 
 
-def _bucket(item) -> F.Column:
-    return F.pmod(F.xxhash64(item), F.lit(COUNTER_BUCKETS)).cast("int")
-
-
-def merge_action_batch(batch: DataFrame, batch_id: int, seen_path: str, deltas_path: str,
-                       counters_path: str) -> None:
+def merge_action_batch(batch: DataFrame, batch_id: int, seen_path: str, deltas_path: str) -> None:
     """Merge one micro-batch of raw actions into the product counters, idempotently.
 
     1. New tuples: the batch's distinct (uid, item, minute, model, action, cate, brand) tuples
-       not recorded by an earlier batch (only the item buckets the batch touches are read).
+       that no earlier batch recorded. Tuples are stored by action day, and only the days of the
+       batch are read; a day's tuples are dealt by all their fields, never by product alone.
     2. They are recorded, and their counter increments written, under this batch's id with
        dynamic partition overwrite: replaying the batch rewrites the same partitions.
-    3. The counters of the touched buckets are re-summed from the increments and overwrite
-       just those buckets (the increments are already aggregated, so this stays small).
     """
     spark = batch.sparkSession
     a = with_action_columns(batch).where(F.col("uid_n").isNotNull() & F.col("item_id").isNotNull())
     tuples = (a.select(F.col("uid_n").alias("uid"), "item_id", "minute",
                        F.col("model_n").alias("model_id"), "act_type", "cate", "brand")
-              .dropDuplicates().withColumn("bucket", _bucket(F.col("item_id"))))
-    buckets = [r.bucket for r in tuples.select("bucket").distinct().collect()]
-    if not buckets:
-        return
-    seen_schema = ("uid bigint, item_id bigint, minute timestamp, model_id int, act_type int, "
-                   "cate int, brand int, bucket int, batch bigint")
+              .dropDuplicates()
+              .withColumn("day", F.coalesce(F.date_format("minute", "yyyyMMdd"), F.lit("none")))
+              .persist())
+    days = [r.day for r in tuples.select("day").distinct().collect()]
     new = tuples
-    if _path_exists(spark, seen_path):
-        held = (spark.read.schema(seen_schema).parquet(seen_path)
-                .where(F.col("bucket").isin(buckets) & (F.col("batch") != batch_id)))
-        new = tuples.join(held, [tuples[k].eqNullSafe(held[k]) for k in TUPLE_KEYS + ["bucket"]],
+    if path_exists(spark, seen_path):
+        held = (spark.read.schema(SEEN_SCHEMA).parquet(seen_path)
+                .where(F.col("day").isin(days) & (F.col("batch") != batch_id)))
+        new = tuples.join(held, [tuples[k].eqNullSafe(held[k]) for k in TUPLE_KEYS + ["day"]],
                           "left_anti")
-    # one writer task per bucket: one file per touched partition
-    new = new.withColumn("batch", F.lit(batch_id).cast("bigint")).repartition("bucket")
-    (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket", "batch").parquet(seen_path))
-    recorded = (spark.read.schema(seen_schema).parquet(seen_path)
-                .where(F.col("bucket").isin(buckets) & (F.col("batch") == batch_id)))
-    deltas = (recorded.groupBy("bucket", "batch", "item_id", "cate", "brand")
-              .agg(*action_counts(F.col("act_type"))).repartition("bucket"))
-    (deltas.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket", "batch").parquet(deltas_path))
-    if not _path_exists(spark, deltas_path):
-        return
-    counts = COUNTER_COLUMNS[3:]
-    delta_schema = ("item_id bigint, cate int, brand int, "
-                    + ", ".join(f"{c} bigint" for c in counts) + ", bucket int, batch bigint")
-    current = (spark.read.schema(delta_schema).parquet(deltas_path).where(F.col("bucket").isin(buckets))
-               .groupBy("bucket", "item_id", "cate", "brand")
-               .agg(*[F.sum(c).alias(c) for c in counts]).repartition("bucket"))
-    (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(counters_path))
+    if days:
+        (new.withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch").parquet(seen_path))
+        recorded = (spark.read.schema(SEEN_SCHEMA).parquet(seen_path)
+                    .where(F.col("day").isin(days) & (F.col("batch") == batch_id)))
+        deltas = recorded.groupBy("batch", "item_id", "cate", "brand").agg(
+            *action_counts(F.col("act_type")))
+        (deltas.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(deltas_path))
+    tuples.unpersist()
 
 
 def product_counts_stream(spark: SparkSession, base: str, out_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-product action counters of minute-distinct actions, kept current from the action
-    log read as a stream; returns the counters table."""
+    log read as a stream: the sum of the increments that the batches wrote."""
     out = run_dir(spark, out_dir, "product_counts_stream")
-    seen, deltas, counters = sub(out, "tuples"), sub(out, "increments"), sub(out, "counters")
+    seen, deltas = sub(out, "tuples"), sub(out, "increments")
     stream = read_table_stream(spark, base, "shop_actions", max_files_per_trigger)
-    _run(stream, lambda df, epoch: merge_action_batch(df, epoch, seen, deltas, counters),
-         sub(out, "checkpoint"))
-    schema = ("item_id bigint, cate int, brand int, browse bigint, add_cart bigint, "
-              "remove_cart bigint, buy bigint, focus bigint, click bigint, bucket int")
-    return spark.read.schema(schema).parquet(counters).select(*COUNTER_COLUMNS)
+    _run(stream, lambda df, epoch: merge_action_batch(df, epoch, seen, deltas), sub(out, "checkpoint"))
+    counts = COUNTER_COLUMNS[3:]
+    increments = _table_or_empty(spark, deltas, "item_id bigint, cate int, brand int, "
+                                 + ", ".join(f"{c} bigint" for c in counts) + ", batch bigint")
+    return increments.groupBy("item_id", "cate", "brand").agg(*[F.sum(c).alias(c) for c in counts])
 
 
 START_LOG_STREAM_SQL = f"""

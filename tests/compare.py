@@ -46,8 +46,8 @@ def canon(v, digits: int = 6):
         return v.isoformat()
     if isinstance(v, dict):
         return tuple(sorted((canon(k), canon(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(canon(x) for x in v)
+    if hasattr(v, "asDict"):  # DuckDB gives structs as dictionaries
+        return canon(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(canon(x) for x in v)
     if isinstance(v, (bytes, bytearray)):
