@@ -27,8 +27,10 @@ PHRASES = {
 
 V = r"(?: v(?:ersion)?)?"
 CC = r"(?:cc|creative commons)"
-BY, NC, ND, SA = r"(?:by|attribution)", r"(?:nc|non ?commercial)", r"(?:nd|no ?deriv\w*)", \
-    r"(?:sa|share ?alike)"
+NC, ND, SA = r"(?:nc|non ?commercial)", r"(?:nd|no ?deriv\w*)", r"(?:sa|share ?alike)"
+#: Conditions of the Creative Commons licences that ask for attribution.
+CONDITIONS = {"": "", "-sa": f" {SA}", "-nd": f" {ND}", "-nc": f" {NC}", "-nc-sa": f" {NC} {SA}",
+              "-nc-nd": f" {NC} {ND}"}
 GNU = r"(?:gnu )?"
 #: Label, keyword and name of each licence family.
 FAMILIES = [
@@ -68,13 +70,8 @@ FAMILIES = [
     ("cpl-1", "common public", r"common public license(?: 1 0)?"),
     ("eupl", "european union", rf"european union public licen[cs]e(?:{V} 1 \d)?"),
     ("cc0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
-    ("cc-by", "by", rf"{CC} {BY}(?: [1-4] \d)?"),
-    ("cc-by-sa", "by", rf"{CC} {BY} {SA}(?: [1-4] \d)?"),
-    ("cc-by-nd", "by", rf"{CC} {BY} {ND}(?: [1-4] \d)?"),
-    ("cc-by-nc", "by", rf"{CC} {BY} {NC}(?: [1-4] \d)?"),
-    ("cc-by-nc-sa", "by", rf"{CC} {BY} {NC} {SA}(?: [1-4] \d)?"),
-    ("cc-by-nc-nd", "by", rf"{CC} {BY} {NC} {ND}(?: [1-4] \d)?"),
-    ("cc-by", "attribution", r"creative commons attribution(?: [1-4] \d)?"),
+    *((f"cc-by{short}", by, rf"{CC} {by}{condition}(?: [1-4] \d)?")
+      for by in ("by", "attribution") for short, condition in CONDITIONS.items()),
     ("cc", "creative commons", r"creative commons"),
     ("isc", "isc", r"isc"),
     ("zlib", "zlib", r"zlib(?: libpng)?"),
