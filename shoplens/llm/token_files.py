@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import struct
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ HEADER = "<?qII"
 END_ID = 2
 
 
+@lru_cache
 def length_table(code_bits: int) -> np.ndarray:
     """The value lengths that each of the 256 control bytes stands for: code c is c + 1 bytes."""
     codes = np.arange(256)[:, None] >> np.arange(0, 8, code_bits)
@@ -40,21 +42,17 @@ def length_table(code_bits: int) -> np.ndarray:
 
 def encode_ranks(ranks: np.ndarray, code_bits: int) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of unsigned ``ranks`` below ``256 ** 2 ** code_bits``."""
-    longest = 1 << code_bits
-    size = np.ones(len(ranks), np.int64)
-    for k in range(1, longest):
-        size += ranks >= 1 << (8 * k)
-    per_byte = 8 // code_bits
-    codes = np.zeros(-(-len(ranks) // per_byte) * per_byte, np.uint8)
-    codes[:len(ranks)] = size - 1
-    shifts = np.arange(0, 8, code_bits, dtype=np.uint8)
-    control = (codes.reshape(-1, per_byte) << shifts).sum(1, dtype=np.uint8)
-    at = np.cumsum(size) - size
-    data = np.zeros(int(size.sum()), np.uint8)
-    for k in range(longest):
-        has = size > k
-        data[at[has] + k] = (ranks[has] >> (8 * k)) & 255
-    return control.tobytes(), data.tobytes()
+    more = [np.flatnonzero(ranks >= 1 << (8 * k)) for k in range(1, 1 << code_bits)]
+    codes = np.zeros(len(ranks), np.uint8)
+    for has in more:
+        codes[has] += 1
+    bits = codes[:, None] >> np.arange(code_bits, dtype=np.uint8) & 1
+    at = np.cumsum(codes, dtype=np.int64) - codes + np.arange(len(ranks))
+    data = np.zeros(len(ranks) + int(codes.sum(dtype=np.int64)), np.uint8)
+    data[at] = ranks & 255
+    for k, has in enumerate(more, 1):
+        data[at[has] + k] = ranks[has] >> (8 * k) & 255
+    return np.packbits(bits, bitorder="little").tobytes(), data.tobytes()
 
 
 def decode_ranks(control: np.ndarray, data: np.ndarray, n: int, code_bits: int) -> np.ndarray:

@@ -105,11 +105,15 @@ class WordCachedEncoder:
             self._learn(new)
         found = list(map(self.ids.__getitem__, pieces))
         flat = np.frombuffer(b"".join(found), self.dtype)
-        size = np.fromiter(map(len, found), np.int64, len(found)) // self.dtype.itemsize
-        start = np.cumsum(size) - size
+        # 32-bit positions: a slice is far smaller than that, unless a single text is not
+        kind = np.int32 if marked.nbytes < 1 << 30 else np.int64
+        size = np.fromiter(map(len, found), kind, len(found)) // self.dtype.itemsize
+        start = np.cumsum(size, dtype=kind) - size
         n = size[at]
-        ends = np.cumsum(n)
-        ids = flat[np.repeat(start[at] - ends + n, n) + np.arange(ends[-1] if len(ends) else 0)]
+        ends = np.cumsum(n, dtype=kind)
+        place = np.repeat(start[at] - ends + n, n)
+        place += np.arange(len(place), dtype=kind)
+        ids = flat[place]
         bounds = np.r_[0, ends][lists.offsets.to_numpy() - lists.offsets[0].as_py()]
         # every text was given a line break in front: leave out its id
         raw, width = ids.tobytes(), self.dtype.itemsize
