@@ -6,12 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def safe_ratio(n: Column, d: Column) -> Column:
-    """n / d as an unrounded double; 0 when the denominator is 0 or null."""
-    return F.when(F.coalesce(d, F.lit(0)) == 0, F.lit(0.0)) \
-            .otherwise(n.cast("double") / d.cast("double"))
-
-
 def format_decimal(x: Column, digits: int = 3, grouping: bool = True) -> Column:
     """At most ``digits`` fraction digits, half-even on the binary value, trailing zeros and
     a trailing point dropped, thousands grouped with commas when ``grouping``."""
@@ -19,12 +13,6 @@ def format_decimal(x: Column, digits: int = 3, grouping: bool = True) -> Column:
     return F.call_function("format_number", x, F.lit(pattern))
 
 
-def format_ratio(n: Column, d: Column, digits: int = 3) -> Column:
-    """Display text of n / d; '0' when d is 0."""
-    return F.when(F.coalesce(d, F.lit(0)) == 0, F.lit("0")) \
-            .otherwise(format_decimal(n.cast("double") / d.cast("double"), digits))
-
-
 def shortest_double_text(x: Column) -> Column:
     """Shortest decimal text that reads back to the same double, in plain notation (no
     exponent), with at least one fraction digit: 0.0001 -> '0.0001', 2.0 -> '2.0'."""

@@ -47,24 +47,6 @@ def kv_value(line: Column, key: str, sep: str = UNIT_SEP) -> Column:
     return F.regexp_extract(line, pattern, 1)
 
 
-def kv_entries(line: Column, sep: str = UNIT_SEP) -> Column:
-    """All usable ``key~value`` tokens of a line as ``array<struct<key,value>>`` (keys lower-cased)."""
-    tokens = F.split(line, re.escape(sep), -1)
-    usable = F.filter(tokens, lambda t: (F.instr(t, "~") > 1) & (F.length(t) > F.instr(t, "~")))
-    return F.transform(usable, lambda t: F.struct(
-        F.lower(F.substring_index(t, "~", 1)).alias("key"),
-        F.substring(t, F.instr(t, "~") + 1, F.length(t)).alias("value")))
-
-
-def kv_to_map(line: Column, sep: str = UNIT_SEP) -> Column:
-    """A ``map<string,string>`` of a key~value line; the last usable occurrence of a key wins."""
-    entries = kv_entries(line, sep)
-    last_only = F.filter(entries, lambda e, i: ~F.exists(
-        F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(0))),
-        lambda later: later["key"] == e["key"]))
-    return F.map_from_entries(last_only)
-
-
 APP_CONFIG_SCHEMA = "pname string, title string, cate_name string, tags array<string>"
 
 

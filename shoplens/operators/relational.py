@@ -41,19 +41,6 @@ def dense_index(values: DataFrame, col: str, index_col: str = "index",
     return row_positions(distinct, [col], index_col, partitions).select(col, index_col)
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order: list[Column | str],
-                   columns: list[str]) -> DataFrame:
-    """For each key, the record whose ``order`` tuple is greatest (nulls lowest).
-
-    A max over a struct (order columns first) is combined map-side, so a key with very many
-    records is reduced in pieces, never sorted whole in one task.
-    """
-    fields = [F.col(o) if isinstance(o, str) else o for o in order]
-    named = [f.alias(f"_o{i}") for i, f in enumerate(fields)] + [F.col(c).alias(c) for c in columns]
-    best = df.groupBy(*keys).agg(F.max(F.struct(*named)).alias("_best"))
-    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in columns])
-
-
 def top_k_per_key(df: DataFrame, key: str, order: list[Column], k: int,
                   rank_col: str = "rank") -> DataFrame:
     """Rows ranked 1..k within ``key`` by ``order``; Spark plans a per-group limit before the

@@ -220,6 +220,66 @@ from (select channel, identity, count(*) as k from j group by all) group by chan
 """
 
 
+def app_sets(spark: SparkSession, base: str) -> DataFrame:
+    """Per device its distinct packages: their number ``n_apps``, ``fp`` (the sum of their md5_int,
+    whatever their order) and the sorted list ``pkg_list``."""
+    usage = read_table(spark, base, "app_usage").where(F.col("pkg") != "")
+    sets = usage.groupBy("uid").agg(F.array_sort(F.collect_set("pkg")).alias("pkgs"))
+    return sets.select("uid", F.size("pkgs").cast("bigint").alias("n_apps"),
+                       F.aggregate(F.transform("pkgs", lambda p: md5_int(p)), F.lit(0).cast("bigint"),
+                                   lambda acc, x: acc + x).alias("fp"),
+                       F.concat_ws(":", "pkgs").alias("pkg_list"))
+
+
+def channel_fraud_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per channel and kind of identity (signal): how many new devices have one, how many share
+    one with another new device of the channel, and how many identities are shared.
+
+    All signals of a start-log line are unpivoted in one pass. Devices are marked from counts per
+    identity, so an identity with very many devices is never gathered."""
+    devices = new_devices(read_table(spark, base, "device_signups"))
+    starts = parse_start_logs(read_table(spark, base, "start_logs")).where(F.col("uid") != "")
+    signals = {"ip": F.when(is_public_ip(F.col("ip")), F.col("ip"))} | {
+        tag: F.when(F.col(c) != "", F.col(c)) for tag, c in IDENTITY_TAGS.items()}
+    found = starts.select("uid", F.explode(F.array(*[F.struct(
+        F.lit(s).alias("signal"), v.alias("identity")) for s, v in signals.items()])).alias("s")) \
+        .select("uid", "s.signal", "s.identity").where("identity is not null")
+    apps = app_sets(spark, base).select("uid", F.lit("apps").alias("signal"),
+                                        F.concat_ws(":", "n_apps", "fp").alias("identity"))
+    ids = write_parquet(found.unionByName(apps).join(devices, "uid").select(
+        "channel", "signal", "identity", "uid").distinct(), run_dir(spark, None, "fraud_identities"))
+    sizes = ids.groupBy("channel", "signal", "identity").agg(F.count("*").alias("k"))
+    marked = ids.join(sizes, ["channel", "signal", "identity"]).groupBy("channel", "signal", "uid").agg(
+        F.max((F.col("k") > 1).cast("int")).alias("shared"))
+    per_device = marked.groupBy("channel", "signal").agg(F.count("*").alias("n_devices"),
+                                                         F.sum("shared").alias("n_shared"))
+    groups = sizes.groupBy("channel", "signal").agg(F.count_if(F.col("k") > 1).alias("n_groups"))
+    return per_device.join(groups, ["channel", "signal"]).select(
+        "channel", "signal", "n_devices", "n_shared", "n_groups",
+        (F.col("n_shared") / F.col("n_devices")).alias("share"))
+
+
+def _signal_sql(signal: str, identity: str, where: str) -> str:
+    return f"select uid, '{signal}' as signal, {identity} as identity from s where {where}"
+
+
+CHANNEL_FRAUD_REPORT_SQL = f"""
+with d as (select distinct uid, channel from device_signups where uid <> '' and lower(biz_id) = 'kbime'),
+s as (select * from ({START_PARSED_SQL}) where uid <> ''),
+f as (select uid, list_sort(list_distinct(list(pkg))) as p from app_usage where pkg <> '' group by uid),
+i as ({_signal_sql('ip', 'ip', f'coalesce({_VALID_IP_SQL} and not {_PRIVATE_IP_SQL}, false)')}
+      union all {" union all ".join(_signal_sql(t, c, f"{c} <> ''") for t, c in IDENTITY_TAGS.items())}
+      union all select uid, 'apps', array_to_string(p, ':') from f),
+j as (select distinct channel, signal, identity, i.uid from i join d on i.uid = d.uid),
+k as (select *, count(*) over (partition by channel, signal, identity) as k from j)
+select channel, signal, count(distinct uid) as n_devices,
+       count(distinct uid) filter (where k > 1) as n_shared,
+       count(distinct identity) filter (where k > 1) as n_groups,
+       count(distinct uid) filter (where k > 1) / count(distinct uid) as share
+from k group by channel, signal
+"""
+
+
 def app_fingerprints(spark: SparkSession, base: str,
                      channels: tuple[str, ...] = ("31000000", "31007919"),
                      out_dir: str | None = None) -> DataFrame:
@@ -231,12 +291,7 @@ def app_fingerprints(spark: SparkSession, base: str,
     """
     out = run_dir(spark, out_dir, "app_fingerprints")
     devices = new_devices(read_table(spark, base, "device_signups"), None, list(channels))
-    usage = read_table(spark, base, "app_usage").where(F.col("pkg") != "")
-    sets = usage.groupBy("uid").agg(F.array_sort(F.collect_set("pkg")).alias("pkgs"))
-    sets = sets.select("uid", F.size("pkgs").cast("bigint").alias("n_apps"),
-                       F.aggregate(F.transform("pkgs", lambda p: md5_int(p)), F.lit(0).cast("bigint"),
-                                   lambda acc, x: acc + x).alias("fp"),
-                       F.concat_ws(":", "pkgs").alias("pkg_list"))
+    sets = app_sets(spark, base)
     groups = (sets.join(devices, "uid").groupBy("channel", "n_apps", "fp")
               .agg(F.count("*").alias("n_users"), F.min_by("pkg_list", "uid").alias("pkg_list"))
               .where(F.col("n_users") > 1))

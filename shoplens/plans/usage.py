@@ -3,10 +3,11 @@ attribute (owner sex) model chain: documents -> TF-IDF -> linear classifiers ->
 
 from __future__ import annotations
 
-
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LinearSVC, LinearSVCModel, LogisticRegression
+from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LinearSVCModel,
+                                       LogisticRegression)
 from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from shoplens.operators.relational import dense_index
 from shoplens.plans.outputs import run_dir, sub, write_parquet
 from shoplens.session import path_exists
 from shoplens.sources.tables import read_table
+from shoplens.sources.text import parse_sparse_line, read_libsvm
 
 LABEL_CODES = {"MALE": 0, "FEMALE": 1}
 
@@ -108,6 +110,32 @@ def type_features(spark: SparkSession, base: str, score_limit: float = 30.0, min
     return saved
 
 
+def usage_type_tree(spark: SparkSession, base: str, max_depth: int = 5, bins: int = 32,
+                    out_dir: str | None = None) -> DataFrame:
+    """A decision tree (gini) that predicts the owner's sex from the sparse usage lines, and its
+    score for every line: the share of label 1 among the training rows of the same leaf.
+
+    The lines are written by :func:`type_features` and read back as sparse rows."""
+    out = run_dir(spark, out_dir, "usage_type_tree")
+    lines = type_features(spark, base, out_dir=sub(out, "features")).select(
+        "imei", "label", "line", hash_split(F.col("imei")).alias("split"))
+    lines.where("split = 'train'").select("line").write.mode("overwrite").text(sub(out, "train"))
+    n_types = read_table(spark, base, "app_catalog").select("app_type").distinct().count()
+    tree = DecisionTreeClassifier(maxDepth=max_depth, maxBins=bins, seed=3).fit(
+        read_libsvm(spark, sub(out, "train"), n_types))
+    tree.write().overwrite().save(sub(out, "tree"))
+    parsed = parse_sparse_line(F.col("line"))
+    dense = F.transform(F.sequence(F.lit(1), F.lit(n_types)), lambda i: F.coalesce(
+        F.get(parsed["values"], F.array_position(parsed["indices"], i).cast("int") - 1), F.lit(0.0)))
+    scored = tree.transform(lines.withColumn("features", array_to_vector(dense)))
+    score = vector_to_array("probability")[1]
+    saved = write_parquet(scored.select("imei", "label", "split", score.alias("score"),
+                                        (score > 0.5).cast("int").alias("prediction")), sub(out, "scores"))
+    (saved.where("split = 'test'").agg(F.avg((F.col("prediction") != F.col("label")).cast("double"))
+                                       .alias("test_error")).write.mode("overwrite").parquet(sub(out, "metrics")))
+    return saved
+
+
 def app_popularity(spark: SparkSession, base: str) -> DataFrame:
     """Per app: distinct labelled users, and those labelled male and female."""
     u = labelled_usage(spark, base)
