@@ -453,6 +453,32 @@ def contact_clusters_approx(spark: SparkSession, base: str, eps: float = 0.6, mi
     return _cluster_contacts(spark, base, eps, min_pts, channel, jaccard_pairs_approx)
 
 
+def channel_contact_rings(spark: SparkSession, base: str, eps: float = 0.6, min_pts: int = 3,
+                          out_dir: str | None = None) -> DataFrame:
+    """The contact clusters of each channel on its own, one row for each ring: its devices are those
+    whose latest start came from the channel. Equal phone books within a channel are one point.
+
+    The contact sets with their channels are written, so that clustering can run again."""
+    out = run_dir(spark, out_dir, "channel_contact_rings")
+    latest = latest_starts(parse_start_logs(read_table(spark, base, "start_logs")))
+    sets = chosen_contact_sets(spark, base).where(F.size("normal") > 0).join(
+        latest.where(F.col("channel") != "").select("uid", "channel"), "uid")
+    sets = write_parquet(sets.select("uid", "channel", "normal", F.md5(F.concat_ws(",", "normal"))
+                                     .alias("book")), sub(out, "contact_sets"))
+    books = write_parquet(sets.groupBy("channel", "book").agg(
+        F.min("uid").alias("id"), F.count("*").alias("n"), F.first("normal").alias("elems")),
+        sub(out, "contact_books"))
+    # a number counts as another one in another channel, so that channels never meet
+    marked = F.transform("elems", lambda x: F.concat_ws("|", "channel", x))
+    found = dbscan(jaccard_pairs(books.select("id", marked.alias("elems")), eps), min_pts,
+                   sizes=books.select("id", "n"))
+    rings = (sets.join(books.select("channel", "book", "id"), ["channel", "book"]).join(found, "id")
+             .groupBy("channel", "cluster_id")
+             .agg(F.count_if("is_core").alias("n_core"), F.count("*").alias("n_devices"),
+                  F.array_sort(F.collect_list("uid")).alias("uids")))
+    return write_parquet(rings, sub(out, "rings"))
+
+
 def user_profile_history(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Every start of each device (uid of 15 characters or more) as one nested list, earliest
     first, starts without a readable time before all others."""
