@@ -8,9 +8,11 @@ space, or with the text of a special token, go to the tokenizer whole.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 CACHED_PIECES = 600_000
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 12 << 20
 LONG_GAP = re.compile(r"\s{3}|\s{2}\Z")
 WORD = re.compile(r"(\n?[^\W\d_]+)([^\w\s]*)\Z")
 SOLID = re.compile(r"\n?\S+\Z")
@@ -60,31 +62,32 @@ class WordCachedEncoder:
         return np.array(ids, self.dtype).tobytes()
 
     def _learn(self, pieces: list[str]) -> None:
-        """Add the ids of new pieces. A word of letters goes straight to the merge model, and
-        the signs that close it are encoded on their own."""
-        words: dict[str, list[tuple[str, str]]] = {}
+        """Add the ids of new pieces. A word of letters goes straight to the merge model, unless it
+        is known; the signs that close it are encoded on their own."""
+        ids, words, merge = self.ids, {}, self.tokenizer.model.tokenize
+        kind = "H" if self.dtype.itemsize == 2 else "I"
         for p in pieces:
-            if m := WORD.match(p):  # special tokens mix signs and letters, as <|endoftext|>
-                words.setdefault(m[1], []).append((p, m[2]))
+            m = WORD.match(p)  # special tokens mix signs and letters, as <|endoftext|>
+            if not m:
+                if not SOLID.match(p) or any(s in p for s in self.special):
+                    self.with_gap.add(p)
+                ids[p] = self.plain(p if p[:1] == "\n" else " " + p)
                 continue
-            if not SOLID.match(p) or any(s in p for s in self.special):
-                self.with_gap.add(p)
-            self.ids[p] = self.plain(p if p[:1] == "\n" else " " + p)
-        merge, ids, cuts = self.tokenizer.model.tokenize, [], [0]
-        for w in words:
-            symbols = w[1:] if w[0] == "\n" else BLANK + w
-            if not w.isascii():
-                symbols = (w[1:] if w[0] == "\n" else " " + w).encode().decode("latin-1") \
-                    .translate(BYTE_SYMBOLS)
-            ids += [t.id for t in merge(symbols)]
-            cuts.append(len(ids))
-        raw, size = np.array(ids, self.dtype).tobytes(), self.dtype.itemsize
-        for (w, forms), start, end in zip(words.items(), cuts, cuts[1:]):
-            known = (self.line_break if w[0] == "\n" else b"") + raw[start * size:end * size]
-            for p, signs in forms:
+            w, signs = m.groups()
+            known = ids.get(w) or words.get(w)
+            if known is None:
+                opens_line = w[0] == "\n"
+                symbols = w[1:] if opens_line else BLANK + w
+                if not w.isascii():
+                    symbols = (w[1:] if opens_line else " " + w).encode().decode("latin-1") \
+                        .translate(BYTE_SYMBOLS)
+                known = array(kind, [t.id for t in merge(symbols)]).tobytes()
+                words[w] = known = self.line_break + known if opens_line else known
+            if signs:
                 if signs not in self.signs:
                     self.signs[signs] = self.plain(signs)
-                self.ids[p] = known + self.signs[signs]
+                known += self.signs[signs]
+            ids[p] = known
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> list[bytes]:
         """The ids of every text as little-endian bytes, ``end_id`` last if given; a null text
@@ -101,8 +104,13 @@ class WordCachedEncoder:
             self.signs = {"": b""}
             self.with_gap.intersection_update(self.ids)
         new = [p for p in pieces if p not in self.ids]
-        if new:
+        collects = gc.isenabled()
+        gc.disable()  # many small objects and no cycles: searching for some takes a fifth of the time
+        try:
             self._learn(new)
+        finally:
+            if collects:
+                gc.enable()
         found = list(map(self.ids.__getitem__, pieces))
         flat = np.frombuffer(b"".join(found), self.dtype)
         # 32-bit positions: a slice is far smaller than that, unless a single text is not
