@@ -136,8 +136,9 @@ def main_text(pages: DataFrame, min_pages: int = 10, page_id: str = "page_id", u
         F.col("page.blocks.inside")))).alias("element"))
     template = (elements.select("host", "element", "digest").distinct().groupBy("host", "element")
                 .count().where(F.col("count") >= min_pages).select("host", "element"))
-    repeated = (elements.join(template, ["host", "element"]).groupBy("row")
-                .agg(F.collect_set("element").alias("repeated")))
+    # written first: Spark then knows its size, and moves the texts only if it is large
+    repeated = saved(elements.join(template, ["host", "element"]).groupBy("row")
+                     .agg(F.collect_set("element").alias("repeated")), "repeated-elements")
     kept = F.filter("page.blocks", lambda b: F.col("repeated").isNull()
                     | ~F.arrays_overlap(b["inside"], F.col("repeated")))
     return (read.join(repeated, "row", "left")
