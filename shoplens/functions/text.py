@@ -58,8 +58,9 @@ def tagged_words(c: Column, drop_tags=("w", "e", "m", "p"), drop_short_tag: str
                                            F.when(F.instr(t, ":") > 0, F.substring_index(t, ":", -1))
                                            .otherwise(F.lit("")).alias("tag")))
     tags = F.array(*[F.lit(t) for t in drop_tags]) if drop_tags else F.array().cast("array<string>")
+    short = F.lit(drop_short_tag)
     keep = F.filter(pairs, lambda p: (p["w"] != "") & ~F.array_contains(tags, p["tag"])
-                    & ~((F.length(p["w"]) == 1) & (p["tag"] == F.lit(drop_short_tag or ""))))
+                    & ~((F.length(p["w"]) == 1) & p["tag"].eqNullSafe(short)))
     return F.transform(keep, lambda p: p["w"])
 
 

@@ -15,6 +15,7 @@ from shoplens.operators.logs import parse_contact_logs
 from shoplens.operators.vectors import pairs_topk
 from shoplens.plans import devices, reading, shop
 from shoplens.plans.series import robust_pca
+from shoplens.plans.text import tagged_term_weights
 from shoplens.sources.tables import read_table
 from shoplens.streaming import ingest
 
@@ -118,3 +119,11 @@ def test_saved_ratings_are_found_by_uri(spark, small, tmp_path):
     spark.read.parquet(str(tmp_path / "prep" / "users")).write.parquet(str(tmp_path / "few" / "users"))
     got = reading.recommend_train(spark, small, rank=4, ratings_dir=f"file://{tmp_path}/few", out_dir=str(tmp_path / "m"))
     assert sorted(r.uid for r in got.collect()) == few
+
+
+def test_tagged_lines_without_stop_words(spark, tmp_path):
+    spark.createDataFrame([("1 the:n~cat:n~cat:v~a:n",), ("0 the:n",), ("1 cat:n~x:n",)], "value string") \
+        .write.text(str(tmp_path / "lines"))
+    got = {r.term: (r.df, r.idf) for r in tagged_term_weights(
+        spark, str(tmp_path / "lines"), ("the", "a"), str(tmp_path / "out")).collect()}
+    assert got == {"cat": (2, pytest.approx(np.log(4 / 3))), "x": (1, pytest.approx(np.log(2)))}
