@@ -26,6 +26,8 @@ WORD_BYTES = bytes(ord(chr(b).lower()) if chr(b).isalnum() or b > 127 else 32 fo
     + bytes(range(128, 256))
 STEM_BYTES = (4, 5)
 BLOCK = 64
+#: Cosines that differ by less are equal.
+TIE = 1e-9
 
 
 def _terms(text: bytes | None) -> tuple[list[bytes], set[bytes]]:
@@ -110,6 +112,8 @@ class ExampleIndex:
     rows: list[np.ndarray]
     weights: list[np.ndarray]
     base_rate: float
+    #: How many labelled documents an example of class 0 and of class 1 stands for.
+    stands_for: tuple[float, float] = (1.0, 1.0)
 
     def __post_init__(self):
         self.blocks, self.starts, self.maxima = [], [], []
@@ -119,15 +123,16 @@ class ExampleIndex:
             self.starts.append(np.r_[starts, len(rows)])
             self.maxima.append(np.maximum.reduceat(weights, starts) if len(rows) else weights)
 
-    def nearest(self, terms: list[int], k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the ``k`` nearest examples, those of cosine 0 left out."""
+    def nearest(self, terms: list[int], k: int, ties: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and cosines of the ``k`` nearest examples, those of cosine 0 left out. With
+        ``ties``, all that are as near as the last of them follow."""
         query = vector_of(terms, self.idf)
         bound = np.zeros(-(-len(self.labels) // BLOCK))
         for t, w in query.items():
             bound[self.blocks[t]] += w * self.maxima[t]
-        best, scores = np.zeros(0, np.int64), np.zeros(0)
+        best, scores, top, least = [np.zeros(0, np.int64)], [np.zeros(0)], np.zeros(0), 0.0
         for b in np.argsort(-bound, kind="stable").tolist():
-            if bound[b] <= 0 or len(scores) == k and bound[b] < scores[-1]:
+            if bound[b] <= 0 or bound[b] < least:
                 break
             found = np.zeros(BLOCK)
             for t, w in query.items():
@@ -135,11 +140,29 @@ class ExampleIndex:
                 if i < len(self.blocks[t]) and self.blocks[t][i] == b:
                     part = slice(self.starts[t][i], self.starts[t][i + 1])
                     found[self.rows[t][part] - b * BLOCK] += w * self.weights[t][part]
-            hit = np.flatnonzero(found)
-            best, scores = np.r_[best, hit + b * BLOCK], np.r_[scores, found[hit]]
-            top = np.lexsort((best, -scores))[:k]
-            best, scores = best[top], scores[top]
-        return best, scores
+            hit = np.flatnonzero((found > 0) & (found >= least))
+            best.append(hit + b * BLOCK)
+            scores.append(found[hit])
+            top = np.sort(np.r_[top, found[hit]])[-k:]
+            least = top[0] - TIE if len(top) == k else 0.0
+        near, cosines = np.concatenate(best), np.concatenate(scores)
+        order = np.lexsort((near, -cosines))
+        order = order[:max(k, np.count_nonzero(cosines >= least)) if ties else k]
+        return near[order], cosines[order]
+
+    def vote(self, cosines: np.ndarray, near: np.ndarray, k: int) -> tuple[float, float]:
+        """The votes for toxicity and all votes of the ``near`` examples, each by its cosine.
+
+        Those tied for the last of ``k`` places share the places left. The toxic share counts every
+        example for as many labelled documents as it stands for, so it is that of all labels."""
+        places = np.ones(len(near))
+        if len(near) > k:
+            tied = cosines <= cosines[-1] + TIE
+            places[tied] = (k - np.count_nonzero(~tied)) / np.count_nonzero(tied)
+        votes, toxic = cosines * places, self.labels[near]
+        weighted = votes * np.where(toxic > 0, self.stands_for[1], self.stands_for[0])
+        total = float(votes.sum())
+        return (total * float(weighted @ toxic / weighted.sum()) if total else 0.0), total
 
 
 def vector_of(terms: list[int], idf: np.ndarray) -> dict[int, float]:
@@ -165,7 +188,8 @@ def held_out(doc_id: Column) -> Column:
 def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000
                    ) -> tuple[ToxicityModel, DataFrame]:
     """Learn from the labels that are not held out, from at most ``max_examples`` documents of
-    each class, chosen by a hash of their id. Document frequencies are those of all ``docs``.
+    each class, chosen by a hash of their id; votes make up for the labels not taken. Document
+    frequencies are those of all ``docs``.
 
     Also returns ``(doc_id, terms)``, the ``term_list`` of every row of ``docs``."""
     known = labels.where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
@@ -198,13 +222,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_00
     index = ExampleIndex(idf, np.array([v[1] for v in vectors], float),
                          np.array([v[2] for v in vectors], np.int64),
                          [np.array([i for i, _ in p], np.int64) for p in postings],
-                         [np.array([w for _, w in p]) for p in postings], base_rate)
+                         [np.array([w for _, w in p]) for p in postings], base_rate,
+                         tuple(max(1.0, share.get(c, 0) / max_examples) for c in (0, 1)))
     return ToxicityModel(vocabulary, index), terms
 
 
 def toxicity_of(terms: Column, model: ToxicityModel) -> Column:
     """A struct of the ``score`` of a text with these ``terms``, from 0 to 1, and its ``evidence``: the ids of the
-    examples that voted, nearest first. Without any telling term the score is the share of toxic
+    nearest examples, nearest first. Without any telling term the score is the share of toxic
     labels, halved."""
     index, k, prior = model.index, model.neighbours, model.prior_weight
 
@@ -212,11 +237,11 @@ def toxicity_of(terms: Column, model: ToxicityModel) -> Column:
     def vote(lists: pa.Array) -> pa.Array:
         scores, evidence = [], []
         for terms in lists.to_pylist():
-            near, cosines = index.nearest(terms, k) if terms else ([], np.zeros(1))
-            votes = cosines @ index.labels[near] if terms and len(near) else 0.0
-            weight = cosines.sum() + prior
-            scores.append(float(votes + prior * index.base_rate / 2) / float(weight))
-            evidence.append([int(i) for i in index.ids[near]] if terms else [])
+            near, cosines = index.nearest(terms, k, ties=True) if terms else (
+                np.zeros(0, np.int64), np.zeros(0))
+            toxic, votes = index.vote(cosines, near, k)
+            scores.append((toxic + prior * index.base_rate / 2) / (votes + prior))
+            evidence.append(index.ids[near[:k]].tolist())
         return pa.StructArray.from_arrays(
             [pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))],
             ["score", "evidence"])

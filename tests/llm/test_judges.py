@@ -78,6 +78,24 @@ def test_toxicity_of_documents_whose_labels_were_held_out(spark):
     assert all(set(r.t.evidence) <= {i for i in range(0, 400, 5)} for r in held if r.doc_id % 5 == 0)
 
 
+def test_fewer_examples_leave_the_verdicts(spark):
+    # made-up texts: half of those with 'flarn' are toxic, too few for a verdict; all with 'grobnik' are
+    rng, docs, labels = random.Random(4), [], []
+    for i in range(1500):
+        toxic = i % 10 == 0
+        word = ("flarn" if rng.random() < 0.6 else "grobnik") if toxic else "flarn" if rng.random() < 0.05 else ""
+        docs.append((i, f"{prose(i, 30)} {word}"))
+        labels.append((i, 1, int(toxic)))
+    table, known = spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(labels, LABELS)
+    verdicts = []
+    for n in (10_000, 100):
+        model, terms = learn_toxicity(table, known, max_examples=n)
+        assert b"flarn" in model.vocabulary
+        verdicts.append({r.doc_id for r in terms.select("doc_id", toxicity_of(F.col("terms"), model).alias("t"))
+                        .where("t.score >= 0.7").collect()})
+    assert verdicts[0] == verdicts[1] == {i for i, text in docs if text.endswith("grobnik")}
+
+
 def test_nearest_examples_equal_brute_force():
     rng = np.random.default_rng(8)
     idf = rng.random(12) + 0.5
