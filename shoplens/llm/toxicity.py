@@ -26,6 +26,9 @@ WORD_BYTES = bytes(ord(chr(b).lower()) if chr(b).isalnum() or b > 127 else 32 fo
     + bytes(range(128, 256))
 STEM_BYTES = (4, 5)
 BLOCK = 64
+#: Each factor makes another order of the 32-bit hashes, modulo a prime just below 2**31.
+HASH_FACTORS = np.array([1103515245, 69069, 1664525, 1812433253], np.uint64)
+PRIME = np.uint64(2**31 - 1)
 #: Cosines that differ by less are equal.
 TIE = 1e-9
 
@@ -39,16 +42,18 @@ def _terms(text: bytes | None) -> tuple[list[bytes], set[bytes]]:
 
 
 def _sketch(text: Column) -> Column:
-    """The least hash of the three-word shingles of ``text``: near copies mostly share it."""
+    """The least hashes of the three-word shingles of ``text`` under several hash functions: only
+    near copies share them all. Texts of fewer words have the hash of the whole."""
 
-    @F.arrow_udf("bigint")
+    @F.arrow_udf("array<bigint>")
     def least(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts.cast(pa.binary()):
             words = _terms(text.as_py())[0]
-            out.append(min(map(crc32, map(b" ".join, zip(words, words[1:], words[2:]))),
-                           default=-len(words)))
-        return pa.array(out, pa.int64())
+            shingles = list(zip(words, words[1:], words[2:])) or [words]
+            hashes = np.fromiter((crc32(b" ".join(s)) for s in shingles), np.uint64, len(shingles))
+            out.append([int((hashes * f % PRIME).min()) for f in HASH_FACTORS])
+        return pa.array(out, pa.list_(pa.int64()))
 
     return least(text)
 
@@ -199,8 +204,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_00
             .limit(max_examples)
         chosen = part if chosen is None else chosen.unionByName(part)
     texts = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                  .withColumn("sketch", _sketch(F.col("text")))
-                  .dropDuplicates(["toxic", "sketch"]), "examples")  # copies are no new evidence
+                  .groupBy("toxic", _sketch(F.col("text")).alias("sketch"))  # copies are no new evidence
+                  .agg(F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text")),
+                  "examples")
     chosen = texts.select("doc_id", "toxic")
     vocabulary = telling_terms(texts)
     terms = saved(docs.select("doc_id", term_list(F.col("text"), vocabulary).alias("terms")), "terms")

@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shoplens.llm.quality import N_STATISTICS, fit_discriminant, good_documents, learn_quality, quality_score, text_statistics
-from shoplens.llm.toxicity import (ExampleIndex, civil_documents, learn_toxicity, term_list, toxicity_of,
-                                   vector_of)
+from shoplens.llm.toxicity import (ExampleIndex, _sketch, civil_documents, learn_toxicity, term_list,
+                                   toxicity_of, vector_of)
 from tests.llm.samples import ODD_ROWS, SCHEMA, prose
 
 # invented insults, so that the tests hold no real ones
@@ -96,6 +96,14 @@ def test_fewer_examples_leave_the_verdicts(spark):
     assert verdicts[0] == verdicts[1] == {i for i, text in docs if text.endswith("grobnik")}
 
 
+def test_only_copies_share_a_sketch(spark):
+    shared = prose(77, 12)
+    texts = [f"{prose(i, 30)} {shared}" for i in range(60)] + ["one", "two", "one two", "two three", "", "ONE!"]
+    rows = spark.createDataFrame(list(enumerate(texts)), SCHEMA).select("doc_id", _sketch(F.col("text")).alias("s"))
+    sketches = [tuple(r.s) for r in rows.orderBy("doc_id").collect()]
+    assert len(set(sketches)) == len(texts) - 1 and sketches[60] == sketches[65]
+
+
 def test_nearest_examples_equal_brute_force():
     rng = np.random.default_rng(8)
     idf = rng.random(12) + 0.5
