@@ -145,8 +145,12 @@ def document_quality(spark: SparkSession, base: str, threshold: float = 0.7) ->
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """The rows of ``docs`` whose text scores at least ``threshold``, with all their columns."""
+    """The rows of ``docs`` whose text scores at least ``threshold``, with all their columns.
+
+    All rows stay if there are too few labels to tell texts apart."""
     text = F.col("text")
     rows = saved(docs.select("doc_id", text_statistics(text).alias("x")), "statistics")
     model = learn_quality(rows, labels)
+    if isinstance(model, float):
+        return docs
     return docs.where(quality_score(text_statistics(text), model) >= threshold)

@@ -131,6 +131,7 @@ def test_filters_keep_rows_whole_and_small_tables_alive(spark):
         assert right > 0.9, (keep, right)
         assert keep(table.limit(0), known.limit(0)).count() == 0
     assert civil_documents(table, known.limit(0)).count() == table.count()
+    assert good_documents(table, known.limit(0)).count() == table.count()
 
 
 def test_term_positions(spark):
