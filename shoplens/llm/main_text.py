@@ -1,9 +1,9 @@
 """The main text of web pages, without what a site repeats on its pages.
 
 Each page is read once into blocks of text, each with digests of the elements around it. Elements
-that stand on many different pages of a host are its template, and their blocks go. So do menus,
+that stand on a good part of a host's different pages are its template, and their blocks go. So do menus,
 headers, footers, sidebars, forms, adverts, notices and comments, known by tag or class. Where a
-page marks its article, only the article counts, and its own paragraphs stay even if repeated.
+page marks its article, only the article counts, and all of it stays even if repeated.
 """
 
 from __future__ import annotations
@@ -49,7 +49,8 @@ class PageReader(HTMLParser):
 
     def _end_block(self):
         if text := " ".join("".join(self.parts).split()):
-            inside = [c for _, _, _, c in self.open if c is not None]
+            article = any(tag == "article" for tag, *_ in self.open)  # never a template
+            inside = [] if article else [c for _, _, _, c in self.open if c is not None]
             self.blocks.append((text, inside, bool(self.open) and self.open[-1][2]))
             self.trail.append(text)
         self.parts = []
@@ -122,11 +123,11 @@ def page_blocks(html: Column) -> Column:
 
 
 def main_text(pages: DataFrame, min_pages: int = 10, page_id: str = "page_id", url: str = "url",
-              html: str = "html") -> DataFrame:
+              html: str = "html", min_share: float = 0.1) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` for every row of ``pages``.
 
-    An element is a template if it stands on ``min_pages`` pages of its host whose texts differ:
-    copies of a page count once. Null pages have an empty text; repeated rows are answered one by
+    An element outside articles is a template if it stands on ``min_pages`` pages of its host whose
+    texts differ, and on ``min_share`` of all such pages: copies of a page count once. Null pages have an empty text; repeated rows are answered one by
     one; pages without a host share one."""
     read = saved(pages.select(F.monotonically_increasing_id().alias("row"),
                               F.col(page_id).alias("page_id"), F.col(url).alias("url"),
@@ -134,8 +135,11 @@ def main_text(pages: DataFrame, min_pages: int = 10, page_id: str = "page_id", u
                               .alias("page")), "page-blocks")
     elements = read.select("row", "host", "page.digest", F.explode(F.array_distinct(F.flatten(
         F.col("page.blocks.inside")))).alias("element"))
+    size = read.select("host", "page.digest").distinct().groupBy("host").agg(
+        F.count("*").alias("pages"))
     template = (elements.select("host", "element", "digest").distinct().groupBy("host", "element")
-                .count().where(F.col("count") >= min_pages).select("host", "element"))
+                .count().where(F.col("count") >= min_pages).join(size, "host")
+                .where(F.col("count") >= min_share * F.col("pages")).select("host", "element"))
     # written first: Spark then knows its size, and moves the texts only if it is large
     repeated = saved(elements.join(template, ["host", "element"]).groupBy("row")
                      .agg(F.collect_set("element").alias("repeated")), "repeated-elements")

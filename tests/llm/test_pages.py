@@ -33,6 +33,16 @@ def test_elements_on_many_pages_of_a_host_are_its_template(spark):
     assert main_text(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_repeated_content_is_no_template(spark):
+    body = "<div><p>Same report</p></div>"
+    rows = [(i, f"https://site.one/{i}", f"<div><article><h1>Title {i}</h1>{body}</article></div>") for i in range(12)]
+    # a list on 12 of 150 pages is content, a box on all of them is not
+    rows += [(100 + i, f"https://site.two/{i}", f"<div><p>Box</p></div><p>Tale {i}</p>" + "<ul><li>Sizes</ul>" * (i < 12))
+             for i in range(150)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got[3] == "Title 3 Same report" and got[103] == "Tale 3 Sizes" and got[120] == "Tale 20"
+
+
 RULES = [("block", "bad", "/"), ("allow", "good.bad", "/en/"), ("allow", "fine", "/")]
 
 
