@@ -7,6 +7,8 @@ Both are personalised PageRank over the edges between hosts.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from shoplens.sources.tables import read_table
 RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"),
          ("block", "example.com", "/de/"), ("allow", "org", "/fr/")]
 URL_PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*([a-z][a-z0-9+.-]*://[^"'\s>]+)"""
+LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)"""
 
 
 def host_of(url: Column) -> Column:
@@ -42,8 +44,11 @@ def rule_for(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> C
 
 def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """``(src, dst, weight)``: links between different hosts; the weights of a host add up to 1."""
-    links = pages.select(host_of(F.col(url)).alias("src"),
+    links = pages.select(host_of(F.col(url)).alias("src"), F.substring_index(url, ":", 1).alias("scheme"),
                          F.explode(F.regexp_extract_all(html, F.lit(LINK))).alias("link"))
+    # an address that begins with // has the scheme of its page
+    links = links.withColumn("link", F.when(F.startswith("link", F.lit("//")), F.concat(
+        "scheme", F.lit(":"), "link")).otherwise(F.col("link")))
     counts = (links.select("src", host_of(F.col("link")).alias("dst"))
               .where("src <> dst and src <> '' and dst <> ''").groupBy("src", "dst").count())
     total = counts.groupBy("src").agg(F.sum("count").alias("total"))
@@ -51,14 +56,17 @@ def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
                                             .alias("weight"))
 
 
-def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.85, steps: int = 12) -> DataFrame:
+def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.85, steps: int | None = None,
+           tolerance: float = 1e-6) -> DataFrame:
     """Personalised PageRank: ``(host, rank)`` from ``seeds (host, weight)`` over ``links``.
 
-    Every third step is written to the shared folder, which keeps the plan short."""
+    Without a number of ``steps`` it goes on until no new host is reached and the ranks change by
+    less than ``tolerance`` in all. Every third step is written to the shared folder, which keeps
+    the plan short."""
     total = seeds.agg(F.sum("weight")).first()[0]
     start = seeds.select("host", (F.col("weight") / F.lit(total or 1.0)).alias("rank"))
-    rank = start
-    for step in range(1, steps + 1):
+    rank = before = start
+    for step in count(1) if steps is None else range(1, steps + 1):
         moved = (rank.join(links, F.col("host") == F.col("src"))
                  .select(F.col("dst").alias("host"), (damping * F.col("rank") * F.col("weight"))
                          .alias("rank")))
@@ -66,6 +74,14 @@ def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.85, steps: int
         rank = moved.unionByName(home).groupBy("host").agg(F.sum("rank").alias("rank"))
         if step % 3 == 0:
             rank = saved(rank, "host-ranks")
+            if steps is None:
+                old = before.select("host", F.col("rank").alias("old"))
+                new, change = rank.join(old, "host", "left").agg(
+                    F.count_if(F.col("old").isNull()), F.sum(F.abs(F.col("rank") - F.coalesce(
+                        "old", F.lit(0.0))))).first()
+                if not new and (change or 0.0) < tolerance:
+                    break
+                before = rank
     return rank
 
 

@@ -78,3 +78,10 @@ def test_spread_equals_power_iteration(spark):
     for _ in range(6):
         rank = {h: 0.15 * start[h] + sum(0.85 * rank[s] * w for s, d, w in edges if d == h) for h in start}
     assert all(abs(got[h] - rank[h]) < 1e-12 for h in rank)
+
+
+def test_links_without_a_scheme_and_long_chains(spark):
+    rows = [(0, "http://x.bad/a", ""), (99, "https://farm.io/", "<a href='//x.bad/y'>")]
+    rows += [(i, f"http://h{i}.io/", f"<a href='http://h{i - 1}.io/'>" if i > 1 else "<a href=//x.bad>") for i in range(1, 17)]
+    got = {r.page_id: r for r in judge_urls(spark.createDataFrame(rows, SCHEMA), RULES).collect()}
+    assert all(r.verdict == "block" and r.distrust > 0 for r in got.values())
