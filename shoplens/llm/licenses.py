@@ -2,8 +2,8 @@
 
 Texts are compared as their lower-case words with one blank between them. Every licence family
 has a pattern for its name, and every form of statement (an identifier tag, a grant, a reference,
-a bare name) has a pattern around it; together they make the rules. A rule is tried only on
-texts that hold its keyword. Of overlapping detections the one of the better form stays: a
+a bare name where nothing else is called so) has a pattern around it; together they make the rules. A rule is tried only on
+texts that hold its keyword, which is a part of all it can match. Of overlapping detections the one of the better form stays: a
 detection that lies within one of an equal or better form is dropped.
 """
 
@@ -26,20 +26,23 @@ PHRASES = {
 }
 
 V = r"(?: v(?:ersion)?)?"
-CC = r"(?:cc|creative commons)"
 NC, ND, SA = r"(?:nc|non ?commercial)", r"(?:nd|no ?deriv\w*)", r"(?:sa|share ?alike)"
 #: Conditions of the Creative Commons licences that ask for attribution.
 CONDITIONS = {"": "", "-sa": f" {SA}", "-nd": f" {ND}", "-nc": f" {NC}", "-nc-sa": f" {NC} {SA}",
               "-nc-nd": f" {NC} {ND}"}
 GNU = r"(?:gnu )?"
-#: Label, keyword and name of each licence family.
+#: Label, keyword and name of each licence family. Blanks in a keyword are ends of words.
 FAMILIES = [
-    ("mit", "mit", r"(?:mit|expat)"),
+    ("mit", " mit ", "mit"),
+    ("mit", " expat ", "expat"),
     ("apache-1", "apache", rf"apache(?: software)?(?: license)?{V} 1(?: [01])?"),
     ("apache-2", "apache", rf"apache(?: software)?(?: license)?{V} 2(?: 0)?"),
+    ("apache-1", "apache", rf"apache(?: software)? license{V} 1(?: [01])?"),
+    ("apache-2", "apache", rf"apache(?: software)? license{V} 2(?: 0)?"),
     ("apache", "apache", r"apache(?: software)?"),
     ("bsd-0", "bsd", r"(?:0 clause bsd|bsd zero clause|0bsd)"),
-    ("bsd-2", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd)"),
+    ("bsd-2", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd)"),
+    ("bsd-2", "freebsd", "freebsd"),
     ("bsd-3", "bsd", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)"),
     ("bsd-4", "bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd)"),
     ("bsd", "bsd", r"bsd"),
@@ -70,10 +73,11 @@ FAMILIES = [
     ("cpl-1", "common public", r"common public license(?: 1 0)?"),
     ("eupl", "european union", rf"european union public licen[cs]e(?:{V} 1 \d)?"),
     ("cc0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
-    *((f"cc-by{short}", by, rf"{CC} {by}{condition}(?: [1-4] \d)?")
-      for by in ("by", "attribution") for short, condition in CONDITIONS.items()),
+    *((f"cc-by{short}", f"{cc} {by}", rf"{cc} {by}{condition}(?: [1-4] \d)?")
+      for cc in ("cc", "creative commons") for by in ("by", "attribution")
+      for short, condition in CONDITIONS.items()),
     ("cc", "creative commons", r"creative commons"),
-    ("isc", "isc", r"isc"),
+    ("isc", " isc ", r"isc"),
     ("zlib", "zlib", r"zlib(?: libpng)?"),
     ("boost-1", "boost", rf"boost software license(?:{V} 1(?: 0)?)?"),
     ("artistic-1", "artistic", rf"artistic license{V} 1(?: 0)?"),
@@ -91,6 +95,10 @@ FAMILIES = [
     ("ms-rl", "microsoft reciprocal", r"microsoft reciprocal license"),
     ("public-domain", "public domain", r"public domain"),
 ]
+#: Names that are also those of programs, organisations, places or common words: alone they say nothing.
+AMBIGUOUS = {"mit", "expat", "freebsd", "bsd", "apache(?: software)?", "creative commons", "isc",
+             "zlib(?: libpng)?", "artistic", "postgresql", "openssl", "public domain",
+             *(rf"apache(?: software)?(?: license)?{V} {n}" for n in ("1(?: [01])?", "2(?: 0)?"))}
 L = r"licen[cs]e"
 #: Pattern around a name, and the confidence in it, best form first.
 FORMS = [
@@ -110,14 +118,16 @@ STATEMENTS = [
     ("permissive", "redistribution", "redistribution and use in source and binary forms", 3),
     ("no-warranty", "warranty", "without warranty of any kind", 4),
 ]
-MARKERS = r"licen[cs]e|spdx|rights reserved|public domain|warranty|permission|redistribution|" \
-          r"proprietary|released under|published under|(?:cc|commons) (?:by|attribution)|cc0|gpl"
+#: A bare name that only a licence has counts as much as a name followed by the word.
+BARE = 3
+KEYWORDS = sorted({w for _, w, _ in FAMILIES} | {w for _, w, _, _ in STATEMENTS})
 
 
 def rules(spark: SparkSession) -> DataFrame:
     """``(rule, label, keyword, pattern, form)``, a few hundred rows."""
     made = [(label, word, form.format(name), i) for label, word, name in FAMILIES
             for i, (form, _) in enumerate(FORMS)] + STATEMENTS
+    made += [(label, word, name, BARE) for label, word, name in FAMILIES if name not in AMBIGUOUS]
     rows = [F.struct(F.lit(i).alias("rule"), F.lit(label).alias("label"), F.lit(word).alias("keyword"),
                      F.lit(f"(?<= ){pattern}(?= )").alias("pattern"), F.lit(form).alias("form"))
             for i, (label, word, pattern, form) in enumerate(made)]
@@ -142,12 +152,10 @@ def _phrase(phrase: str) -> Column:
 
 
 def detections(texts: DataFrame) -> DataFrame:
-    """``(row, label, form, start, end)`` for ``texts (row, words)``: the detections that stay,
-    ``start`` and ``end`` in characters of ``words``."""
+    """``(row, label, form, start, end)`` for ``texts (row, words, held)``, ``held`` being the
+    KEYWORDS in ``words``: the detections that stay, with places in characters of ``words``."""
     table = rules(texts.sparkSession)
-    words = sorted({w for _, w, _ in FAMILIES} | {w for _, w, _, _ in STATEMENTS})
-    held = F.filter(F.array(*map(F.lit, words)), lambda w: F.contains(F.col("words"), w))
-    tried = (texts.select("row", "words", F.explode(held).alias("keyword"))
+    tried = (texts.select("row", "words", F.explode("held").alias("keyword"))
              .join(F.broadcast(table), "keyword").where(F.rlike("words", F.col("pattern"))))
     # mark the matches, and cut before each of them
     marked = F.regexp_replace("words", F.col("pattern"), F.lit("\x01$0\x02"))
@@ -177,10 +185,13 @@ def license_scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
                        F.concat(F.lit(" "), parted, F.lit(" ")).alias("words")) \
         .withColumn("n_words", F.when(F.col("words") == "  ", 0).otherwise(_n_blanks(F.col("words"))
                                                                            - 1).cast("bigint"))
-    rows = saved(rows.select("row", "doc_id", "n_words", F.array_compact(F.array(
-        *map(_phrase, PHRASES))).alias("base"), F.when(F.rlike("words", F.lit(MARKERS)),
-                                                       F.col("words")).alias("words")), "texts")
-    found = saved(detections(rows.where("words is not null").select("row", "words")), "detections")
+    held = F.array_compact(F.array(*(F.when(F.contains("words", F.lit(w)), F.lit(w))
+                                     for w in KEYWORDS)))
+    rows = rows.select("row", "doc_id", "n_words", F.array_compact(F.array(
+        *map(_phrase, PHRASES))).alias("base"), "words", held.alias("held"))
+    rows = saved(rows.withColumn("words", F.when(F.size("held") > 0, F.col("words"))), "texts")
+    found = saved(detections(rows.where("words is not null").select("row", "words", "held")),
+                  "detections")
     confidence = reduce(lambda c, i: c.when(F.col("form") == i, FORMS[i][1]),
                         range(1, len(FORMS)), F.when(F.col("form") == 0, FORMS[0][1]))
     by_row = found.groupBy("row").agg(F.collect_set("label").alias("more"),
@@ -188,7 +199,7 @@ def license_scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     base = F.col("base")
     base_labels = F.array_distinct(base["label"])
     total = F.aggregate(base["n"], F.lit(0), lambda a, b: a + b)
-    return rows.drop("words").join(by_row, "row", "left").select(
+    return rows.drop("words", "held").join(by_row, "row", "left").select(
         "doc_id", "n_words", total.cast("bigint").alias("n_base"),
         F.array_min(base["first"]).cast("bigint").alias("first_word"),
         F.array_max(base["last"]).cast("bigint").alias("last_word"),

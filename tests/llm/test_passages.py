@@ -66,7 +66,9 @@ def test_license_phrases_equal_brute_force(spark):
         (4, prose(1, 30) + " Licensed under the Apache License, Version 2.0. " + prose(2, 30)), (5, "CC-BY-NC 4.0"),
         (6, "xcc by nc"), (7, "This work is licensed under the GNU General Public License, version 3."), (8, "MIT License"),
         (9, "All rights reserved. No warranty is given."), (10, "SPDX-License-Identifier: LGPL-2.1"),
-        (11, "released under Creative Commons Attribution-ShareAlike 4.0"), (12, "mit der Bahn")]
+        (11, "released under Creative Commons Attribution-ShareAlike 4.0"), (12, "mit der Bahn"),
+        (13, "Distributed under Apache 2.0"), (14, "available under BSD"), (15, "Released under the Expat license"),
+        (16, "CC BY-SA 4.0"), (17, "Apache License 2.0"), (18, "Apache 2.0 runs on FreeBSD")]
     got = license_scan(spark.createDataFrame(docs, SCHEMA)).collect()
     want = []
     for i, text in docs:
@@ -79,6 +81,8 @@ def test_license_phrases_equal_brute_force(spark):
         want.append((i, len(w), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(labels))))
     assert sorted((tuple(r)[:6] for r in got), key=str) == sorted(want, key=str)
     labels = {r.doc_id: (r.labels, r.score) for r in got}
+    assert labels[13] == ("apache-2", 0.95) and labels[14] == ("bsd", 0.95) and labels[15] == ("mit", 0.95)
+    assert labels[16] == ("cc-by-sa", 0.7) and labels[17] == ("apache-2", 0.7) and labels[18] == ("", 0.0)
     assert labels[4] == ("apache-2", 1.0) and labels[7] == ("gpl-3", 0.95) and labels[8][0] == "mit"
     assert labels[9][0] == "all-rights-reserved" and labels[10] == ("lgpl-2", 1.0)
     assert labels[11][0] == "cc-by-sa" and labels[12] == ("", 0.0)
