@@ -1,9 +1,9 @@
 """Benchmark passages in training documents, found with a positional inverted index.
 
 The index stores, for every word that the benchmark uses, the documents and positions where it
-stands. A window of consecutive benchmark words is looked up from its rarest word: that word's
-postings, moved to where the window would start, are intersected with those of the second
-rarest, and only the few starts that remain are held against the postings of all other words.
+stands. A window of consecutive benchmark words is looked up from its rarest words: their postings
+are moved to where the window would start, and only the few starts on which two of them agree are
+held against the postings of all its words. A few words may be changed, added or left out.
 """
 
 from __future__ import annotations
@@ -46,41 +46,56 @@ def benchmark_windows(items: DataFrame, size: int, item_id: str, text: str) -> D
                                 F.posexplode("words").alias("offset", "word")), "windows")
 
 
-def phrase_matches(postings: DataFrame, windows: DataFrame, near_share: float = 0.8) -> DataFrame:
-    """``(row, window, start, length, found)``: places where a window's words stand in a row.
+def phrase_matches(postings: DataFrame, windows: DataFrame, near_share: float = 0.8,
+                   shift: int = 2) -> DataFrame:
+    """``(row, window, start, length, found, exact)``: places where a window's words stand in a row.
 
-    ``found`` counts the words at their place; ``found = length`` is an exact phrase. Places
-    where both rarest words and at least ``near_share`` of all stand right are near matches."""
+    ``found`` counts the words within ``shift`` places of theirs; at least ``near_share`` of all
+    must be. In an ``exact`` match each is at its own. Of near matches that overlap within
+    ``shift`` places the best one counts. With a share of 1 only exact matches are looked for."""
+    shift = shift if near_share < 1 else 0
     frequency = postings.groupBy("term").agg(F.count("*").alias("frequency"))
     rarest = Window.partitionBy("window").orderBy(F.coalesce("frequency", F.lit(0)), "offset")
     ranked = saved(windows.join(frequency, "term", "left")
                    .withColumn("rank", F.row_number().over(rarest))
                    .select("window", "length", "offset", "term", "rank"), "ranked-windows")
-
-    def starts(rank):
-        used = ranked.where(F.col("rank") == rank).select("window", "length", "offset", "term")
-        return postings.join(used, "term").select(
-            "row", "window", "length", (F.col("pos") - F.col("offset")).alias("start"))
-
-    both = starts(F.lit(1)).join(starts(F.least(F.lit(2), F.col("length"))).drop("length"),
-                                 ["row", "window", "start"]).where("start >= 0")
-    places = saved(both, "places")
+    # whichever words are changed, two of so many rare ones still stand close to each other's place
+    changed = F.col("length") - F.ceil(near_share * F.col("length"))
+    rare = ranked.where(F.col("rank") <= changed + 2).select("window", "length", "offset", "term")
+    starts = postings.join(rare, "term").select(
+        "row", "window", "length", (F.col("pos") - F.col("offset")).alias("start"))
+    order = Window.partitionBy("row", "window").orderBy("start")
+    close = (F.col("start") - F.lag("start").over(order) <= shift) \
+        | (F.lead("start").over(order) - F.col("start") <= shift)
+    places = saved(starts.withColumn("close", close).where("close or length = 1")
+                   .select("row", "window", "start", "length").distinct(), "places")
+    # words are met in stretches of the row, of which a word's possible places touch two at most
+    width = 2 * shift + 1
+    at = F.col("start") + F.col("offset")
     wanted = places.join(ranked.select("window", "offset", "term"), "window").select(
-        "row", "window", "start", "length", "term", (F.col("start") + F.col("offset")).alias("pos"))
+        "row", "window", "start", "length", "term", "offset", F.explode(F.array_distinct(F.array(
+            F.floor((at - shift) / width), F.floor((at + shift) / width)))).alias("stretch"))
     # always dealt by row: the list of rows grows with the documents
-    there = postings.join(places.select("row").distinct().hint("merge"), "row", "left_semi")
-    return (wanted.join(there.select("row", "pos", "term"), ["row", "pos", "term"])
-            .groupBy("row", "window", "start", "length").agg(F.count("*").alias("found"))
-            .where(F.col("found") >= near_share * F.col("length")))
+    there = postings.join(places.select("row").distinct().hint("merge"), "row", "left_semi").select(
+        "row", "term", "pos", F.floor(F.col("pos") / width).alias("stretch"))
+    found = (wanted.join(there, ["row", "term", "stretch"]).where(F.abs(F.col("pos") - at) <= shift)
+             .groupBy("row", "window", "start", "length")
+             .agg(F.count_distinct("offset").alias("found"), F.count_if(F.col("pos") == at).alias("right"))
+             .where(F.col("found") >= near_share * F.col("length"))
+             .withColumn("exact", F.col("right") == F.col("length")))
+    worth = F.struct("exact", "found", "right", -F.col("start"))
+    best = F.max(worth).over(order.rangeBetween(-shift, shift))
+    return (found.withColumn("best", best == worth).where("exact or best")
+            .select("row", "window", "start", "length", "found", "exact"))
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = 10, doc_id: str = "doc_id",
                   text: str = "text", item_id: str = "item_id",
-                  item_text: str = "text") -> DataFrame:
+                  item_text: str = "text", near_share: float = 0.8) -> DataFrame:
     """For every row of ``docs``: ``doc_id``, ``n_words``, ``n_hit`` (words inside an occurrence of
     any benchmark window), ``n_items`` and ``items_sha256`` (of the items with such windows, as
     sorted strings joined by commas), ``contaminated``, and ``n_near`` (windows that occur with a
-    few words changed).
+    few words changed, at least ``near_share`` of them being there).
 
     Null texts have no words. An item without an id is named by the empty string; items of the
     same id count as one."""
@@ -90,14 +105,14 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10, doc_id: s
     terms = saved(terms, "vocabulary")
     postings = positional_index(docs, terms, doc_id, text)
     numbered = saved(windows.join(terms, "word").drop("word"), "term-windows")
-    matches = saved(phrase_matches(postings, numbered), "matches")
-    exact = matches.where("found = length")
+    matches = saved(phrase_matches(postings, numbered, near_share), "matches")
+    exact = matches.where("exact")
     hit = (exact.select("row", F.explode(F.expr("sequence(start, start + length - 1)")).alias("pos"))
            .distinct().groupBy("row").agg(F.count("*").alias("n_hit")))
     names = (exact.select("row", "window").distinct()
              .join(numbered.select("window", "item").distinct(), "window")
              .groupBy("row").agg(F.array_sort(F.collect_set("item")).alias("items")))
-    near = matches.where("found < length").groupBy("row").agg(F.count("*").alias("n_near"))
+    near = matches.where("not exact").groupBy("row").agg(F.count("*").alias("n_near"))
     rows = postings.where("term = -1").select("row", "doc_id", F.col("pos").cast("bigint")
                                               .alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0).cast("bigint"))
@@ -113,7 +128,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10, doc_id: s
 def clean_documents(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """The rows of ``docs`` in which no window of ``items`` occurs, with all their columns."""
     keyed = docs.withColumn("_key", row_key())
-    found = contamination(keyed, items, window, doc_id="_key").where("contaminated")
+    found = contamination(keyed, items, window, doc_id="_key", near_share=1.0).where("contaminated")
     hit = found.select(F.col("doc_id").alias("_key")).distinct()
     return keyed.join(hit.hint("merge"), "_key", "left_anti").drop("_key")
 

@@ -48,6 +48,19 @@ def test_contamination_equals_brute_force(spark):
     assert next(r for r in rows if r.doc_id == 205).n_near > 0
 
 
+def test_near_matches_with_any_word_changed_added_or_left_out(spark):
+    item = "ash birch cedar elm fir hazel larch maple oak pine".split()
+    texts = [item] + [item[:i] + ["other"] + item[i + 1:] for i in range(10)]
+    texts += [item[:i] + ["other"] + item[i:] for i in range(1, 10)] + [item[:i] + item[i + 1:] for i in range(10)]
+    texts += [item[:3] + ["other"] * 3 + item[6:]]
+    docs = [(i, " ".join(["so", "it", "is", *t, "and", "on"])) for i, t in enumerate(texts)]
+    got = contamination(spark.createDataFrame(docs, SCHEMA),
+                        spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")).collect()
+    near = {r.doc_id: r.n_near for r in got}
+    assert [near[i] for i in range(len(texts))] == [0] + [1] * 29 + [0]
+    assert [r.doc_id for r in got if r.contaminated] == [0]
+
+
 def test_clean_documents_keep_their_columns(spark):
     items, docs = passages()
     table = spark.createDataFrame([(*d, 5) for d in docs], SCHEMA + ", row int")
