@@ -91,11 +91,12 @@ _VALID_IP_SQL = ("(regexp_full_match(ip, '[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\
                  + " and ".join(f"{_OCT % i} <= 255" for i in range(1, 5)) + ")")
 _PRIVATE_IP_SQL = (f"({_OCT % 1} = 10 or ({_OCT % 1} = 172 and {_OCT % 2} between 16 and 31) "
                    f"or ({_OCT % 1} = 192 and {_OCT % 2} = 168))")
+PUBLIC_IP_SQL = f"coalesce({_VALID_IP_SQL} and not {_PRIVATE_IP_SQL}, false)"
 IP_CLASSIFY_SQL = f"""
 select ip, coalesce({_VALID_IP_SQL}, false) as is_ip,
        case when coalesce({_VALID_IP_SQL}, false) then cast({_OCT % 1} as bigint) * 16777216
             + {_OCT % 2} * 65536 + {_OCT % 3} * 256 + {_OCT % 4} else 0 end as ip_long,
-       coalesce({_VALID_IP_SQL} and not {_PRIVATE_IP_SQL}, false) as is_public, n
+       {PUBLIC_IP_SQL} as is_public, n
 from (select ip, count(*) as n from ({START_PARSED_SQL}) group by ip)
 """
 
@@ -191,7 +192,7 @@ def ip_collisions(spark: SparkSession, base: str, out_dir: str | None = None) ->
 
 IP_COLLISIONS_SQL = f"""
 with d as (select distinct uid, channel from device_signups where uid <> '' and lower(biz_id) = 'kbime'),
-s as (select uid, ip from ({START_PARSED_SQL}) where uid <> '' and coalesce({_VALID_IP_SQL} and not {_PRIVATE_IP_SQL}, false)),
+s as (select uid, ip from ({START_PARSED_SQL}) where uid <> '' and {PUBLIC_IP_SQL}),
 j as (select distinct s.uid, d.channel, s.ip from s join d on s.uid = d.uid)
 select channel, ip, count(*) as n_uids, string_agg(uid, ':' order by uid) as uids
 from j group by channel, ip having count(*) > 1
@@ -267,7 +268,7 @@ CHANNEL_FRAUD_REPORT_SQL = f"""
 with d as (select distinct uid, channel from device_signups where uid <> '' and lower(biz_id) = 'kbime'),
 s as (select * from ({START_PARSED_SQL}) where uid <> ''),
 f as (select uid, list_sort(list_distinct(list(pkg))) as p from app_usage where pkg <> '' group by uid),
-i as ({_signal_sql('ip', 'ip', f'coalesce({_VALID_IP_SQL} and not {_PRIVATE_IP_SQL}, false)')}
+i as ({_signal_sql('ip', 'ip', PUBLIC_IP_SQL)}
       union all {" union all ".join(_signal_sql(t, c, f"{c} <> ''") for t, c in IDENTITY_TAGS.items())}
       union all select uid, 'apps', array_to_string(p, ':') from f),
 j as (select distinct channel, signal, identity, i.uid from i join d on i.uid = d.uid),

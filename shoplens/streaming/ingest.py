@@ -11,44 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators.actions import action_counts, with_action_columns
+from shoplens.operators.actions import action_counts, minute_distinct
 from shoplens.operators.logs import parse_start_logs
 from shoplens.plans.devices import START_PARSED_SQL
 from shoplens.plans.outputs import run_dir, sub
 from shoplens.plans.shop import COUNTS_SQL, MODEL_SQL, TS_SQL, UID_SQL
 from shoplens.session import path_exists
-from shoplens.sources.tables import SCHEMAS, table_path
-
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
-
-
-def read_table_stream(spark: SparkSession, base: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table as a stream of its files: a table folder is watched for new files; a
-    single-file table is read through its folder with a file-name filter."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = table_path(base, name)
-    if _is_dir(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
-
-
-def _table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path``; an empty one if no batch has written any row yet."""
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+from shoplens.streaming.tables import (merge_by_key, merged_table, read_table_stream, record_once,
+                                       run_to_end, table_or_empty)
 
 
 # --- start logs -------------------------------------------------------------------------------
@@ -82,69 +52,38 @@ def start_log_stream(spark: SparkSession, base: str, out_dir: str | None = None,
     out = run_dir(spark, out_dir, "start_log_stream")
     table = sub(out, "table")
     stream = read_table_stream(spark, base, "start_logs", max_files_per_trigger)
-    _run(stream, lambda df, _epoch: merge_start_batch(df, table), sub(out, "checkpoint"))
+    run_to_end(stream, lambda df, _epoch: merge_start_batch(df, table), sub(out, "checkpoint"))
     schema = ("uid string, imei string, channel string, imsi string, caller string, ip string, "
               "ctm timestamp, ingest_time timestamp, line string, dt string")
-    return _table_or_empty(spark, table, schema).select(*START_TABLE_COLUMNS)
+    return table_or_empty(spark, table, schema).select(*START_TABLE_COLUMNS)
 
 
 # --- product counters -------------------------------------------------------------------------
 
-SEEN_SCHEMA = ("uid bigint, item_id bigint, minute timestamp, model_id int, act_type int, "
-               "cate int, brand int, day string, batch bigint")
-TUPLE_KEYS = ["uid", "item_id", "minute", "model_id", "act_type", "cate", "brand"]
-COUNTER_COLUMNS = ["item_id", "cate", "brand", "browse", "add_cart", "remove_cart", "buy",
-                   "focus", "click"]
+COUNTERS = ["browse", "add_cart", "remove_cart", "buy", "focus", "click"]
+COUNTER_SCHEMA = "item_id bigint, cate int, brand int, " + ", ".join(f"{c} bigint" for c in COUNTERS)
 
 
-def merge_action_batch(batch: DataFrame, batch_id: int, seen_path: str, deltas_path: str) -> None:
-    """Merge one micro-batch of raw actions into the product counters, idempotently.
-
-    1. New tuples: the batch's distinct (uid, item, minute, model, action, cate, brand) tuples
-       that no earlier batch recorded. Tuples are stored by action day, and only the days of the
-       batch are read; a day's tuples are dealt by all their fields, never by product alone.
-    2. They are recorded, and their counter increments written, under this batch's id with
-       dynamic partition overwrite: replaying the batch rewrites the same partitions.
-    """
-    spark = batch.sparkSession
-    a = with_action_columns(batch).where(F.col("uid_n").isNotNull() & F.col("item_id").isNotNull())
-    tuples = (a.select(F.col("uid_n").alias("uid"), "item_id", "minute",
-                       F.col("model_n").alias("model_id"), "act_type", "cate", "brand")
-              .dropDuplicates()
-              .withColumn("day", F.coalesce(F.date_format("minute", "yyyyMMdd"), F.lit("none")))
-              .persist())
-    days = [r.day for r in tuples.select("day").distinct().collect()]
-    new = tuples
-    if path_exists(spark, seen_path):
-        held = (spark.read.schema(SEEN_SCHEMA).parquet(seen_path)
-                .where(F.col("day").isin(days) & (F.col("batch") != batch_id)))
-        new = tuples.join(held, [tuples[k].eqNullSafe(held[k]) for k in TUPLE_KEYS + ["day"]],
-                          "left_anti")
-    if days:
-        (new.withColumn("batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day", "batch").parquet(seen_path))
-        recorded = (spark.read.schema(SEEN_SCHEMA).parquet(seen_path)
-                    .where(F.col("day").isin(days) & (F.col("batch") == batch_id)))
-        deltas = recorded.groupBy("batch", "item_id", "cate", "brand").agg(
-            *action_counts(F.col("act_type")))
-        (deltas.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(deltas_path))
-    tuples.unpersist()
+def merge_action_batch(batch: DataFrame, batch_id: int, tuples: str, counters: str) -> None:
+    """Count the batch's distinct actions that no earlier batch had, and add them to the counters of
+    their products."""
+    actions = minute_distinct(batch)
+    new, _ = record_once(actions, F.col("minute"), batch_id, tuples)
+    keys = ["item_id", "cate", "brand"]
+    added = new.groupBy(*keys).agg(*action_counts(F.col("act_type")))
+    merge_by_key(added, batch_id, counters, keys, lambda rows: rows.groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in COUNTERS]))
 
 
 def product_counts_stream(spark: SparkSession, base: str, out_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-product action counters of minute-distinct actions, kept current from the action
-    log read as a stream: the sum of the increments that the batches wrote."""
+    """Per-product counters of minute-distinct actions, kept current from the action log read as a
+    stream: a table with one row for each product, of which a batch rewrites what it changes."""
     out = run_dir(spark, out_dir, "product_counts_stream")
-    seen, deltas = sub(out, "tuples"), sub(out, "increments")
+    tuples, counters = sub(out, "tuples"), sub(out, "counters")
     stream = read_table_stream(spark, base, "shop_actions", max_files_per_trigger)
-    _run(stream, lambda df, epoch: merge_action_batch(df, epoch, seen, deltas), sub(out, "checkpoint"))
-    counts = COUNTER_COLUMNS[3:]
-    increments = _table_or_empty(spark, deltas, "item_id bigint, cate int, brand int, "
-                                 + ", ".join(f"{c} bigint" for c in counts) + ", batch bigint")
-    return increments.groupBy("item_id", "cate", "brand").agg(*[F.sum(c).alias(c) for c in counts])
+    run_to_end(stream, lambda df, epoch: merge_action_batch(df, epoch, tuples, counters), sub(out, "checkpoint"))
+    return merged_table(spark, counters, COUNTER_SCHEMA)
 
 
 START_LOG_STREAM_SQL = f"""
