@@ -59,3 +59,18 @@ def shared_value_groups(pairs: DataFrame, group_keys: list[str], member: str,
             .agg(F.count("*").alias("n_uids"),
                  F.concat_ws(sep, F.array_sort(F.collect_list(member))).alias("uids"))
             .where(F.col("n_uids") >= min_members))
+
+
+def multiset_changes(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
+    """The rows of two tables of the same columns that do not occur equally often in both.
+
+    ``n_old`` and ``n_new`` count them; ``change`` tells whether the row's ``key`` is only in ``new``
+    (added), only in ``old`` (removed) or in both (changed). Nulls are equal to each other. Rows are
+    counted before they are shuffled, and only one row for each version meets the others of its key."""
+    side = lambda df, is_new: df.withColumn("_new", F.lit(is_new))
+    versions = side(old, False).unionByName(side(new, True)).groupBy(*old.columns).agg(
+        F.count_if(~F.col("_new")).alias("n_old"), F.count_if("_new").alias("n_new"))
+    of_key = Window.partitionBy(*key)
+    change = (F.when(F.sum("n_old").over(of_key) == 0, "added")
+              .when(F.sum("n_new").over(of_key) == 0, "removed").otherwise("changed"))
+    return versions.withColumn("change", change).where("n_old <> n_new")

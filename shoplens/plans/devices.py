@@ -325,6 +325,39 @@ def distinct_devices(spark: SparkSession, base: str) -> DataFrame:
 DISTINCT_DEVICES_SQL = "select distinct imei from app_usage where trim(imei) <> ''"
 
 
+def imei_clones(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Devices that were collected under the same imei on the same days: copied phones, while a phone
+    that was handed on has one device after the other.
+
+    Collection windows are cut into days, so windows that overlap meet on equal days, each pair of
+    devices without being a row. Days and devices are counted per imei, never gathered."""
+    usage = read_table(spark, base, "app_usage").where(
+        (F.length("uid") >= 15) & (F.length("imei") == 15) & F.col("col_days").between(1, 30)
+        & F.col("dt").rlike("^[0-9]{8}$"))
+    windows = usage.select("imei", "uid", F.try_to_date("dt", "yyyyMMdd").alias("last"), "col_days").distinct()
+    day = F.explode(F.sequence(F.date_sub("last", F.col("col_days") - 1), F.col("last")))
+    days = write_parquet(windows.where("last is not null").select("imei", "uid", day.alias("day")).distinct(),
+                         sub(run_dir(spark, out_dir, "imei_clones"), "days"))
+    devices = days.groupBy("imei", "day").agg(F.count("*").alias("devices"))
+    shared = F.col("devices") > 1
+    return (days.join(devices, ["imei", "day"]).groupBy("imei", "uid")
+            .agg(F.count("*").alias("collected_days"), F.count_if(shared).alias("shared_days"),
+                 F.min(F.when(shared, F.col("day"))).alias("first_shared"), F.max("devices").alias("max_devices"))
+            .where("shared_days > 0"))
+
+
+IMEI_CLONES_SQL = """
+with w as (select distinct imei, uid, cast(try_strptime(dt, '%Y%m%d') as date) as last, col_days from app_usage
+           where length(uid) >= 15 and length(imei) = 15 and col_days between 1 and 30
+             and regexp_full_match(dt, '[0-9]{8}') and try_strptime(dt, '%Y%m%d') is not null),
+d as (select distinct imei, uid, last - unnest(generate_series(0, col_days - 1))::int as day from w),
+n as (select *, count(*) over (partition by imei, day) as devices from d)
+select imei, uid, count(*) as collected_days, count(*) filter (where devices > 1) as shared_days,
+       min(day) filter (where devices > 1) as first_shared, max(devices) as max_devices
+from n group by imei, uid having max(devices) > 1
+"""
+
+
 def exclusive_device_users(spark: SparkSession, base: str) -> DataFrame:
     """Search users (15+ character uid) whose rows with a 15-character imei carry one imei."""
     s = read_table(spark, base, "search_log").where(

@@ -323,13 +323,23 @@ select (select count(distinct uid) from shoppers) as n_shoppers,
 
 # --- rule pick --------------------------------------------------------------------------------
 
+def latest_picks(actions: DataFrame, groups: list[str]) -> DataFrame:
+    """``(*groups, uid, item_id, last_time, n)``: within each group, the item that a shopper used most
+    recently; ties go to the more frequent, then the smaller item.
+
+    Both steps are reductions (max over a struct), combined map-side; no window sort."""
+    per_item = actions.groupBy(*groups, "uid_n", "item_id").agg(F.max("ts").alias("last_time"),
+                                                                F.count("*").alias("n"))
+    best = per_item.groupBy(*groups, "uid_n").agg(
+        F.max(F.struct("last_time", "n", (-F.col("item_id")).alias("neg_item"))).alias("b"))
+    return best.select(*groups, F.col("uid_n").alias("uid"), (-F.col("b.neg_item")).alias("item_id"),
+                       F.col("b.last_time").alias("last_time"), F.col("b.n").alias("n"))
+
+
 def rule_pick(spark: SparkSession, base: str, category: int = 8, start_day: str | None = None,
               end_day: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Per shopper, the known product of ``category`` browsed or clicked most recently; ties
-    go to the more frequent, then the smaller item. Writes ``uid,item_id`` lines to one file.
-
-    Both steps are reductions (max over a struct), combined map-side; no window sort.
-    """
+    go to the more frequent, then the smaller item. Writes ``uid,item_id`` lines to one file."""
     out = run_dir(spark, out_dir, "rule_pick")
     raw = read_table(spark, base, "shop_actions").where(time_text_within(start_day, end_day))
     a = usable_actions(raw)
@@ -339,13 +349,7 @@ def rule_pick(spark: SparkSession, base: str, category: int = 8, start_day: str
     if end_day:
         a = a.where(F.col("day") <= as_date(end_day))
     a = a.join(read_table(spark, base, "products").select("item_id"), "item_id", "left_semi")
-    per_item = a.groupBy("uid_n", "item_id").agg(F.max("ts").alias("last_time"),
-                                                 F.count("*").alias("n"))
-    best = (per_item.groupBy("uid_n")
-            .agg(F.max(F.struct("last_time", "n", (-F.col("item_id")).alias("neg_item"))).alias("b"))
-            .select(F.col("uid_n").alias("uid"), (-F.col("b.neg_item")).alias("item_id"),
-                    F.col("b.last_time").alias("last_time"), F.col("b.n").alias("n")))
-    saved = write_parquet(best, sub(out, "picks"))
+    saved = write_parquet(latest_picks(a, []), sub(out, "picks"))
     (saved.select(F.concat_ws(",", "uid", "item_id").alias("value")).repartition(1)
      .write.mode("overwrite").text(sub(out, "lines")))
     return saved

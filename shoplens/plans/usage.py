@@ -237,27 +237,15 @@ select 'ratio_of_sums', cast((200 * su + sc) // (2 * sc) as int), count(*) from
 # --- attribute model chain --------------------------------------------------------------------
 
 def attribute_documents(spark: SparkSession, base: str, min_apps: int | None = 3,
-                        max_apps: int = 80, stop_apps: tuple[str, ...] = (),
-                        min_mean_use: float | None = None) -> DataFrame:
+                        max_apps: int = 80) -> DataFrame:
     """Per labelled imei (one label only): sorted distinct app names, label (male 0, female
-    1), kept when the number of apps lies in [min_apps, max_apps], and the md5 70/30 split.
-
-    Optional filters: ``stop_apps`` are removed from every list before counting (apps that
-    everybody has carry no signal); ``min_mean_use`` keeps only devices whose mean usage
-    frequency (active days over collected days, averaged over their usage rows) reaches it.
-    """
+    1), kept when the number of apps lies in [min_apps, max_apps], and the md5 70/30 split."""
     u = labelled_usage(spark, base).where(F.col("sex").isin(*LABEL_CODES))
-    if stop_apps:
-        u = u.where(~F.col("app_name").isin(*stop_apps))
     u = u.withColumn("label", F.when(F.col("sex") == "MALE", 0).otherwise(1))
     docs = (u.groupBy("imei")
             .agg(F.min("label").alias("label"), F.max("label").alias("_hi"),
-                 F.array_sort(F.collect_set("app_name")).alias("apps"),
-                 F.avg(F.col("use_days") / F.col("col_days")).alias("_mean"))
+                 F.array_sort(F.collect_set("app_name")).alias("apps"))
             .where(F.col("label") == F.col("_hi")).drop("_hi"))
-    if min_mean_use is not None:
-        docs = docs.where(F.col("_mean") >= min_mean_use)
-    docs = docs.drop("_mean")
     n = F.size("apps")
     cond = n <= max_apps if min_apps is None else n.between(min_apps, max_apps)
     return docs.where(cond).select("imei", "label", n.alias("n_apps"), "apps",
@@ -275,6 +263,41 @@ group by imei having min(label) = max(label) and count(distinct app_name) betwee
 """
 
 
+def attribute_filters(spark: SparkSession, base: str, min_mean_use: float = 0.4,
+                      stop_apps: tuple[str, ...] = ("Josha 0", "Rilo 1", "Zenwen 2"), min_apps: int = 3,
+                      max_apps: int = 80, out_dir: str | None = None) -> DataFrame:
+    """Attribute documents without apps that everybody has and without devices that hardly use theirs.
+
+    An app's use is the share of collected days with activity in its latest window, and a device's
+    mean use is taken over all its apps before the stop list applies."""
+    u = labelled_usage(spark, base).where(F.col("sex").isin(*LABEL_CODES))
+    use = F.coalesce(F.try_divide("use_days", "col_days"), F.lit(0.0))
+    apps = u.groupBy("imei", "app_name").agg(F.min("sex").alias("sex"), F.max("sex").alias("other"),
+                                             F.max(F.struct("dt", use.alias("use"))).alias("latest"))
+    docs = apps.groupBy("imei").agg(
+        F.min("sex").alias("sex"), F.max("other").alias("other"), F.avg("latest.use").alias("mean_use"),
+        F.array_sort(F.collect_list(F.when(~F.col("app_name").isin(*stop_apps), F.col("app_name"))
+                                    if stop_apps else F.col("app_name"))).alias("apps"))
+    # a mean that misses the limit by rounding alone reaches it
+    kept = docs.where((F.col("sex") == F.col("other")) & (F.col("mean_use") > min_mean_use - 1e-9)
+                      & F.size("apps").between(min_apps, max_apps))
+    return write_parquet(kept.select("imei", F.when(F.col("sex") == "MALE", 0).otherwise(1).alias("label"),
+                                     F.size("apps").alias("n_apps"), "mean_use", "apps"),
+                         sub(run_dir(spark, out_dir, "attribute_filters"), "documents"))
+
+
+ATTRIBUTE_FILTERS_SQL = f"""
+with a as (select imei, app_name, min(sex) as lo, max(sex) as hi,
+                  max(struct_pack(d := dt, u := case when col_days = 0 then 0 else use_days / col_days end)).u as use
+           from ({LABELLED_USAGE_SQL}) where sex in ('MALE', 'FEMALE') group by imei, app_name),
+d as (select imei, min(lo) as lo, max(hi) as hi, avg(use) as mean_use,
+             list_sort(coalesce(list(app_name) filter (where app_name not in ('Josha 0', 'Rilo 1', 'Zenwen 2')), [])) as apps
+      from a group by imei)
+select imei, case when lo = 'MALE' then 0 else 1 end as label, cast(len(apps) as int) as n_apps, mean_use, apps
+from d where lo = hi and mean_use > 0.4 - 1e-9 and len(apps) between 3 and 80
+"""
+
+
 def term_weighting(n_terms: int) -> Pipeline:
     """Term counts of the app list over all ``n_terms`` apps, then inverse document frequency."""
     return Pipeline(stages=[CountVectorizer(inputCol="apps", outputCol="tf", vocabSize=n_terms),
