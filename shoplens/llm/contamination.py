@@ -1,9 +1,10 @@
 """Benchmark passages in training documents, found with a positional inverted index.
 
 The index stores, for every word that the benchmark uses, the documents and positions where it
-stands. A window of consecutive benchmark words is looked up from its rarest words: their postings
-are moved to where the window would start, and only the few starts on which two of them agree are
-held against the postings of all its words. A few words may be changed, added or left out.
+stands. A passage is looked up from the rarest words of its windows, each of them once, although
+windows overlap: postings are moved to where the passage would start, and only where two of them
+agree are windows built and held against the postings of all their words. A few words may be changed,
+added or left out.
 """
 
 from __future__ import annotations
@@ -32,17 +33,18 @@ def positional_index(docs: DataFrame, terms: DataFrame, doc_id: str = "doc_id",
 
 
 def benchmark_windows(items: DataFrame, size: int, item_id: str, text: str) -> DataFrame:
-    """``(window, item, offset, word, length)``: the words of every window of ``size`` consecutive
-    words of every item. A shorter item is one window; one without words has none."""
+    """``(window, item, passage, first, length, offset, word)``: the words of every window of ``size``
+    consecutive words of every item. ``passage`` numbers the items' rows, and ``first`` is where in it
+    a window begins. A shorter item is one window; one without words has none."""
     words = ascii_words(F.col(text))
     windows = (items.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("item"),
-                            words.alias("words"))
+                            F.monotonically_increasing_id().alias("passage"), words.alias("words"))
                .where(F.size("words") > 0)
-               .select("item", "words", F.explode(F.sequence(
-                   F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))).alias("first"))
-               .select(F.monotonically_increasing_id().alias("window"), "item",
-                       F.slice("words", F.col("first"), F.lit(size)).alias("words")))
-    return saved(windows.select("window", "item", F.size("words").alias("length"),
+               .select("item", "passage", "words", F.explode(F.sequence(
+                   F.lit(0), F.greatest(F.size("words") - size, F.lit(0)))).alias("first"))
+               .select(F.monotonically_increasing_id().alias("window"), "item", "passage", "first",
+                       F.slice("words", F.col("first") + 1, F.lit(size)).alias("words")))
+    return saved(windows.select("window", "item", "passage", "first", F.size("words").alias("length"),
                                 F.posexplode("words").alias("offset", "word")), "windows")
 
 
@@ -58,12 +60,22 @@ def phrase_matches(postings: DataFrame, windows: DataFrame, near_share: float =
     rarest = Window.partitionBy("window").orderBy(F.coalesce("frequency", F.lit(0)), "offset")
     ranked = saved(windows.join(frequency, "term", "left")
                    .withColumn("rank", F.row_number().over(rarest))
-                   .select("window", "length", "offset", "term", "rank"), "ranked-windows")
+                   .select("window", "passage", "first", "length", "offset", "term", "rank"), "ranked-windows")
     # whichever words are changed, two of so many rare ones still stand close to each other's place
     changed = F.col("length") - F.ceil(near_share * F.col("length"))
-    rare = ranked.where(F.col("rank") <= changed + 2).select("window", "length", "offset", "term")
-    starts = postings.join(rare, "term").select(
-        "row", "window", "length", (F.col("pos") - F.col("offset")).alias("start"))
+    rare = ranked.where(F.col("rank") <= changed + 2).select(
+        "window", "passage", "first", "length", "term", (F.col("first") + F.col("offset")).alias("at"))
+    # overlapping windows share their rare words: a word of a passage is looked up once
+    words = rare.groupBy("term", "passage", "at").agg((F.min("length") == 1).alias("alone"))
+    begin = (F.col("pos") - F.col("at")).cast("int").alias("begin")
+    hits = postings.join(words, "term").select("row", "passage", F.col("at").cast("int").alias("at"), begin, "alone")
+    along = Window.partitionBy("row", "passage").orderBy("begin")
+    beside = (F.col("begin") - F.lag("begin").over(along) <= shift) \
+        | (F.lead("begin").over(along) - F.col("begin") <= shift)
+    aligned = saved(hits.withColumn("beside", beside).where("beside or alone")
+                    .select("row", "passage", "at", "begin"), "aligned-words")
+    starts = aligned.join(rare, ["passage", "at"]).select(
+        "row", "window", "length", (F.col("begin") + F.col("first")).alias("start"))
     order = Window.partitionBy("row", "window").orderBy("start")
     close = (F.col("start") - F.lag("start").over(order) <= shift) \
         | (F.lead("start").over(order) - F.col("start") <= shift)
