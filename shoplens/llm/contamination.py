@@ -16,6 +16,9 @@ from pyspark.sql.window import Window
 from shoplens.llm.common import ascii_words, row_key, saved
 from shoplens.sources.tables import read_table
 
+#: A list of so many row numbers is broadcast, about 10 MB; a longer one is shuffled.
+MOST_ROWS = 1_000_000
+
 
 def positional_index(docs: DataFrame, terms: DataFrame, doc_id: str = "doc_id",
                      text: str = "text") -> DataFrame:
@@ -48,6 +51,26 @@ def benchmark_windows(items: DataFrame, size: int, item_id: str, text: str) -> D
                                 F.posexplode("words").alias("offset", "word")), "windows")
 
 
+def words_in_place(postings: DataFrame, places: DataFrame, words: DataFrame, shift: int,
+                   stretch: int = 32) -> DataFrame:
+    """``places`` with the number of their window's ``words`` that stand within ``shift`` places of
+    theirs (``found``) and at them (``right``); places without any are left out.
+
+    Words meet in stretches of a row, of which a word's possible places touch two at most."""
+    at = F.col("start") + F.col("offset")
+    wanted = places.join(words.select("window", "offset", "term"), "window").select(
+        *places.columns, "term", "offset", F.explode(F.array_distinct(F.array(
+            F.floor((at - shift) / stretch), F.floor((at + shift) / stretch)))).alias("stretch"))
+    # the list of rows grows with the documents: it is sent everywhere only while it is short
+    rows = places.select("row").distinct()
+    rows = F.broadcast(rows) if rows.count() <= MOST_ROWS else rows.hint("merge")
+    there = postings.join(words.select("term").distinct(), "term", "left_semi").join(rows, "row", "left_semi").select(
+        "row", "term", "pos", F.floor(F.col("pos") / stretch).alias("stretch"))
+    return (wanted.join(there, ["row", "term", "stretch"]).where(F.abs(F.col("pos") - at) <= shift)
+            .groupBy(*places.columns)
+            .agg(F.count_distinct("offset").alias("found"), F.count_if(F.col("pos") == at).alias("right")))
+
+
 def phrase_matches(postings: DataFrame, windows: DataFrame, near_share: float = 0.8,
                    shift: int = 2) -> DataFrame:
     """``(row, window, start, length, found, exact)``: places where a window's words stand in a row.
@@ -77,26 +100,20 @@ def phrase_matches(postings: DataFrame, windows: DataFrame, near_share: float =
     starts = aligned.join(rare, ["passage", "at"]).select(
         "row", "window", "length", (F.col("begin") + F.col("first")).alias("start"))
     order = Window.partitionBy("row", "window").orderBy("start")
-    close = (F.col("start") - F.lag("start").over(order) <= shift) \
-        | (F.lead("start").over(order) - F.col("start") <= shift)
-    places = saved(starts.withColumn("close", close).where("close or length = 1")
-                   .select("row", "window", "start", "length").distinct(), "places")
-    # words are met in stretches of the row, of which a word's possible places touch two at most
-    width = 2 * shift + 1
-    at = F.col("start") + F.col("offset")
-    wanted = places.join(ranked.select("window", "offset", "term"), "window").select(
-        "row", "window", "start", "length", "term", "offset", F.explode(F.array_distinct(F.array(
-            F.floor((at - shift) / width), F.floor((at + shift) / width)))).alias("stretch"))
-    # always dealt by row: the list of rows grows with the documents
-    there = postings.join(places.select("row").distinct().hint("merge"), "row", "left_semi").select(
-        "row", "term", "pos", F.floor(F.col("pos") / width).alias("stretch"))
-    found = (wanted.join(there, ["row", "term", "stretch"]).where(F.abs(F.col("pos") - at) <= shift)
-             .groupBy("row", "window", "start", "length")
-             .agg(F.count_distinct("offset").alias("found"), F.count_if(F.col("pos") == at).alias("right"))
-             .where(F.col("found") >= near_share * F.col("length"))
+    near = order.rangeBetween(-shift, shift)
+    places = saved(starts.withColumn("rare", F.count("*").over(near)).where("rare > 1 or length = 1")
+                   .distinct(), "places")
+    # then the next two words: most places have two rare words by chance, and fail here
+    more = F.least(F.lit(2), F.greatest(F.col("length") - changed - 2, F.lit(0)))
+    absent = F.least(changed + 2, F.col("length")) - F.col("rare")
+    next_words = ranked.where((F.col("rank") > changed + 2) & (F.col("rank") <= changed + 4))
+    tested = words_in_place(postings, places.where(more + absent > changed), next_words, shift).where(
+        more - F.col("found") + absent <= changed).select(*places.columns)
+    likely = saved(tested.unionByName(places.where(more + absent <= changed)), "likely-places")
+    found = (words_in_place(postings, likely, ranked, shift).where(F.col("found") >= near_share * F.col("length"))
              .withColumn("exact", F.col("right") == F.col("length")))
     worth = F.struct("exact", "found", "right", -F.col("start"))
-    best = F.max(worth).over(order.rangeBetween(-shift, shift))
+    best = F.max(worth).over(near)
     return (found.withColumn("best", best == worth).where("exact or best")
             .select("row", "window", "start", "length", "found", "exact"))
 

@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 
 from shoplens.llm.contamination import clean_documents, contamination
@@ -99,3 +100,39 @@ def test_license_phrases_equal_brute_force(spark):
     assert labels[4] == ("apache-2", 1.0) and labels[7] == ("gpl-3", 0.95) and labels[8][0] == "mit"
     assert labels[9][0] == "all-rights-reserved" and labels[10] == ("lgpl-2", 1.0)
     assert labels[11][0] == "cc-by-sa" and labels[12] == ("", 0.0)
+
+
+def test_near_matches_equal_brute_force(spark):
+    """Rows of few different words, so that many places hold some words of a window by chance."""
+    rng = random.Random(3)
+    vocabulary = [f"w{i}" for i in range(40)]
+    items = [" ".join(rng.choices(vocabulary, k=n)) for n in (4, 10, 14, 30)]
+    texts = []
+    for i in range(120):
+        words = rng.choices(vocabulary[: 10 + i % 31], k=70)
+        part = items[i % 4].split()
+        for _ in range(i % 5):
+            k = rng.randrange(len(part))
+            part[k:k + rng.randint(0, 1)] = rng.choices(vocabulary, k=rng.randint(0, 1))
+        texts.append(" ".join(words[:30] + part + words[30:]))
+    want = []
+    for text in texts:
+        words, n_near = text.split(), 0
+        for item in map(str.split, items):
+            for first in range(max(1, len(item) - 9)):
+                window = item[first:first + 10]
+                scored = {}
+                for start in range(-12, len(words)):
+                    places = [[p for p in range(start + o - 2, start + o + 3) if 0 <= p < len(words) and words[p] == w]
+                              for o, w in enumerate(window)]
+                    found, right = sum(map(bool, places)), sum(start + o in p for o, p in enumerate(places))
+                    rare = any(start + o in p for o, p in enumerate(places))
+                    if found >= 0.8 * len(window) and rare:
+                        scored[start] = (right == len(window), found, right, -start)
+                n_near += sum(not v[0] and v == max(w for t, w in scored.items() if abs(t - s) <= 2)
+                              for s, v in scored.items())
+        want.append(n_near)
+    got = contamination(spark.createDataFrame(list(enumerate(texts)), SCHEMA),
+                        spark.createDataFrame(list(enumerate(items)), "item_id int, text string"))
+    found = {r.doc_id: r.n_near for r in got.collect()}
+    assert {i for i, n in found.items() if n} == {i for i, n in enumerate(want) if n} and sum(want) > 100
