@@ -1,8 +1,9 @@
 """Toxic documents by their nearest labelled examples.
 
-Words, and the beginnings of words, that mark toxic examples beyond chance make the vocabulary.
-Texts become TF-IDF vectors over it, with document frequencies of the whole corpus, and a text's
-score is the similarity-weighted vote of the labelled examples nearest by cosine. The exact
+Texts become TF-IDF vectors of their words and beginnings of words, with document frequencies of the
+whole corpus. A term also weighs as much as it is evidence: by how much more toxic examples use it than
+others, in standard errors, so that texts are near for what makes them toxic and not for their subject.
+A text's score is the similarity-weighted vote of the labelled examples nearest by cosine. The exact
 nearest ones come from an inverted index in blocks: for each block and term it knows the largest
 weight, so whole blocks that cannot reach the best examples found so far are left out.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from math import log
 from zlib import crc32
 
 import numpy as np
@@ -24,21 +26,24 @@ from shoplens.sources.tables import read_table
 #: ASCII letters in lower case and digits stay, as do the bytes of other letters.
 WORD_BYTES = bytes(ord(chr(b).lower()) if chr(b).isalnum() or b > 127 else 32 for b in range(128)) \
     + bytes(range(128, 256))
-STEM_BYTES = (4, 5)
-BLOCK = 64
+STEM_BYTES = (2, 3, 4, 5)
+BLOCK = 1024
+#: Words added to a text's length when the share of a term is taken, so that short texts do not stand out.
+PLAIN_WORDS = 20
 #: Each factor makes another order of the 32-bit hashes, modulo a prime just below 2**31.
 HASH_FACTORS = np.array([1103515245, 69069, 1664525, 1812433253], np.uint64)
 PRIME = np.uint64(2**31 - 1)
-#: Cosines that differ by less are equal.
-TIE = 1e-9
+#: Examples whose cosines differ by less are equally near: their terms of little weight say nothing.
+TIE = 0.02
 
 
-def _terms(text: bytes | None) -> tuple[list[bytes], set[bytes]]:
-    """The words of a text, and its distinct terms: words, and stems marked by ``~``."""
-    words = (text or b"").translate(WORD_BYTES).split()
-    distinct = set(words)
-    return words, distinct.union(*({w[:n] + b"~" for w in distinct if len(w) > n}
-                                   for n in STEM_BYTES))
+def _words(text: bytes | None) -> list[bytes]:
+    return (text or b"").translate(WORD_BYTES).split()
+
+
+def _terms_of(word: bytes) -> list[bytes]:
+    """The terms that ``word`` counts for: itself, and its beginnings, marked by ``~``."""
+    return [word] + [word[:n] + b"~" for n in STEM_BYTES if len(word) > n]
 
 
 def _sketch(text: Column) -> Column:
@@ -49,7 +54,7 @@ def _sketch(text: Column) -> Column:
     def least(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts.cast(pa.binary()):
-            words = _terms(text.as_py())[0]
+            words = _words(text.as_py())
             shingles = list(zip(words, words[1:], words[2:])) or [words]
             hashes = np.fromiter((crc32(b" ".join(s)) for s in shingles), np.uint64, len(shingles))
             out.append([int((hashes * f % PRIME).min()) for f in HASH_FACTORS])
@@ -58,49 +63,61 @@ def _sketch(text: Column) -> Column:
     return least(text)
 
 
-def telling_terms(examples: DataFrame, min_odds: float = 8.0, min_evidence: float = 20.0,
-                  max_terms: int = 4096) -> list[bytes]:
-    """The terms that multiply the odds of an example being toxic by ``min_odds``, and that do so
-    beyond chance, the most telling first. ``examples`` has ``text`` and ``toxic``;
-    ``min_evidence`` is a log-likelihood ratio, ``max_terms`` bounds the model."""
+def telling_terms(examples: DataFrame, min_evidence: float = 2.0) -> dict[bytes, float]:
+    """Every term of ``examples (text, toxic)`` that toxic ones use more than others, with its evidence:
+    the difference of the mean shares of the two classes, as square roots, in standard errors.
+
+    What is left after ``min_evidence`` counts, so that chance adds little; a term of five toxic
+    examples and no other one passes. The list is bounded by the examples' words."""
 
     def count(batches):
-        toxic, other = Counter(), Counter()
+        sums: dict[bytes, list[float]] = {}
         for batch in batches:
             for text, label in zip(batch.column(0).cast(pa.binary()), batch.column(1).to_pylist()):
-                (toxic if label else other).update(_terms(text.as_py())[1] | {b""})
-        rows = [(t, toxic[t], other[t]) for t in toxic.keys() | other.keys()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 3,
-                                            [pa.binary(), pa.int64(), pa.int64()])], ["t", "a", "b"])
-
-    counts = saved(examples.select("text", "toxic").mapInArrow(count, "t binary, a bigint, b bigint")
-                   .groupBy("t").agg(F.sum("a").alias("a"), F.sum("b").alias("b")), "term-counts")
-    size = counts.where(F.length("t") == 0).first()  # every example has the empty term
-    if size is None or not size.a or not size.b:
-        return []
-    share = F.lit(size.a / (size.a + size.b))
-    n = F.col("a") + F.col("b")
-    evidence = 2 * (F.col("a") * F.log(F.col("a") / (n * share)) + F.when(
-        F.col("b") > 0, F.col("b") * F.log(F.col("b") / (n * (1 - share)))).otherwise(0))
-    odds = (F.col("a") + 0.5) / (F.col("b") + 0.5) * (size.b / size.a)
-    found = (counts.where((odds >= min_odds) & (evidence >= min_evidence))
-             .orderBy(evidence.desc(), "t").limit(max_terms).collect())
-    return [bytes(r.t) for r in found]
+                counts, words, at = Counter(), _words(text.as_py()), 2 * bool(label)
+                for word, n in Counter(words).items():
+                    for term in _terms_of(word):
+                        counts[term] += n
+                for term, n in counts.items():
+                    share = n / (len(words) + PLAIN_WORDS)
+                    total = sums.setdefault(term, [0.0] * 4)
+                    total[at] += share ** 0.5
+                    total[at + 1] += share
+        columns = [list(sums), *(list(c) for c in zip(*sums.values()))] if sums else [[]] * 5
+        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.binary())] + [
+            pa.array(c, pa.float64()) for c in columns[1:]], ["t", "s0", "q0", "s1", "q1"])
+
+    size = {r.toxic: r["count"] for r in examples.groupBy("toxic").count().collect()}
+    if not size.get(0) or not size.get(1):
+        return {}
+    sums = examples.select("text", "toxic").mapInArrow(
+        count, "t binary, s0 double, q0 double, s1 double, q1 double").groupBy("t").agg(
+        *[F.sum(c).alias(c) for c in ("s0", "q0", "s1", "q1")])
+    mean = [F.col(f"s{c}") / size[c] for c in (0, 1)]
+    error = [(F.greatest(F.col(f"q{c}") / size[c] - mean[c] ** 2, F.lit(0.0)) + 1e-5) / size[c] for c in (0, 1)]
+    evidence = (mean[1] - mean[0]) / F.sqrt(error[0] + error[1]) - min_evidence
+    found = sums.select("t", evidence.alias("evidence")).where("evidence > 0").toArrow()
+    return dict(sorted(zip(found["t"].to_pylist(), found["evidence"].to_pylist())))
 
 
 def term_list(text: Column, vocabulary: list[bytes]) -> Column:
     """The terms of ``text`` as positions in ``vocabulary``, once for each occurrence."""
     position = {t: i for i, t in enumerate(vocabulary)}
+    known: dict[bytes, list[int]] = {}
 
     @F.arrow_udf("array<int>")
     def find(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts.cast(pa.binary()):
-            words, distinct = _terms(text.as_py())
-            found = distinct & position.keys()
-            out.append([position[t] for t in sorted(found) for _ in range(
-                sum(w.startswith(t[:-1]) for w in words) if t[-1:] == b"~" else words.count(t))])
+            found = []
+            for word, n in Counter(_words(text.as_py())).items():
+                places = known.get(word)
+                if places is None:
+                    if len(known) > 300_000:
+                        known.clear()
+                    places = known[word] = [position[t] for t in _terms_of(word) if t in position]
+                found += places * n
+            out.append(sorted(found))
         return pa.array(out, pa.list_(pa.int32()))
 
     return find(text)
@@ -108,8 +125,8 @@ def term_list(text: Column, vocabulary: list[bytes]) -> Column:
 
 @dataclass
 class ExampleIndex:
-    """Labelled TF-IDF vectors of unit length, by term and block. ``rows`` and ``weights`` hold
-    the postings of a term in ascending order of example."""
+    """Labelled vectors of unit length, by term and block. ``rows`` and ``weights`` hold the postings
+    of a term in ascending order of example; ``idf`` is the weight of each term."""
 
     idf: np.ndarray
     labels: np.ndarray
@@ -121,30 +138,27 @@ class ExampleIndex:
     stands_for: tuple[float, float] = (1.0, 1.0)
 
     def __post_init__(self):
-        self.blocks, self.starts, self.maxima = [], [], []
-        for rows, weights in zip(self.rows, self.weights):
-            blocks, starts = np.unique(rows // BLOCK, return_index=True)
-            self.blocks.append(blocks)
-            self.starts.append(np.r_[starts, len(rows)])
-            self.maxima.append(np.maximum.reduceat(weights, starts) if len(rows) else weights)
+        edges = np.arange(0, len(self.labels) + BLOCK, BLOCK)
+        self.starts = np.array([np.searchsorted(r, edges) for r in self.rows]).reshape(-1, len(edges))
+        self.maxima = np.zeros((len(self.rows), len(edges) - 1))
+        for rows, weights, maxima in zip(self.rows, self.weights, self.maxima):
+            np.maximum.at(maxima, rows // BLOCK, weights)
 
     def nearest(self, terms: list[int], k: int, ties: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the ``k`` nearest examples, those of cosine 0 left out. With
         ``ties``, all that are as near as the last of them follow."""
         query = vector_of(terms, self.idf)
-        bound = np.zeros(-(-len(self.labels) // BLOCK))
-        for t, w in query.items():
-            bound[self.blocks[t]] += w * self.maxima[t]
+        listed, factors = list(query), np.array(list(query.values()))
+        bound = factors @ self.maxima[listed]
         best, scores, top, least = [np.zeros(0, np.int64)], [np.zeros(0)], np.zeros(0), 0.0
         for b in np.argsort(-bound, kind="stable").tolist():
             if bound[b] <= 0 or bound[b] < least:
                 break
-            found = np.zeros(BLOCK)
-            for t, w in query.items():
-                i = np.searchsorted(self.blocks[t], b)
-                if i < len(self.blocks[t]) and self.blocks[t][i] == b:
-                    part = slice(self.starts[t][i], self.starts[t][i + 1])
-                    found[self.rows[t][part] - b * BLOCK] += w * self.weights[t][part]
+            starts = self.starts[listed, b:b + 2].tolist()
+            rows = np.concatenate([self.rows[t][i:j] for t, (i, j) in zip(listed, starts)])
+            parts = np.concatenate([w * self.weights[t][i:j]
+                                    for t, w, (i, j) in zip(listed, factors.tolist(), starts)])
+            found = np.bincount(rows - b * BLOCK, parts, BLOCK)
             hit = np.flatnonzero((found > 0) & (found >= least))
             best.append(hit + b * BLOCK)
             scores.append(found[hit])
@@ -170,17 +184,23 @@ class ExampleIndex:
         return (total * float(weighted @ toxic / weighted.sum()) if total else 0.0), total
 
 
+def strength_of(terms: list[int], idf: np.ndarray) -> float:
+    """The length of the TF-IDF vector of a term list: how much evidence there is in all."""
+    return sum(((1 + log(n)) * idf[t]) ** 2 for t, n in Counter(terms).items()) ** 0.5
+
+
 def vector_of(terms: list[int], idf: np.ndarray) -> dict[int, float]:
     """The TF-IDF vector of a term list, of length 1."""
-    raw = {t: (1 + np.log(n)) * idf[t] for t, n in Counter(terms).items()}
-    norm = np.sqrt(sum(w * w for w in raw.values())) or 1.0
-    return {t: w / norm for t, w in raw.items()}
+    norm = strength_of(terms, idf) or 1.0
+    return {t: (1 + log(n)) * idf[t] / norm for t, n in Counter(terms).items()}
 
 
 @dataclass
 class ToxicityModel:
     vocabulary: list[bytes]
     index: ExampleIndex
+    #: A quarter of the evidence in an ordinary toxic example. Texts with less are judged with care.
+    enough: float = 0.0
     neighbours: int = 15
     prior_weight: float = 1.0
 
@@ -208,18 +228,19 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_00
                   .agg(F.min("doc_id").alias("doc_id"), F.min_by("text", "doc_id").alias("text")),
                   "examples")
     chosen = texts.select("doc_id", "toxic")
-    vocabulary = telling_terms(texts)
+    evidence = telling_terms(texts)
+    vocabulary = list(evidence)
     terms = saved(docs.select("doc_id", term_list(F.col("text"), vocabulary).alias("terms")), "terms")
     rows = terms.where(F.size("terms") > 0)
     frequency = np.zeros(len(vocabulary))
     for r in rows.select(F.explode(F.array_distinct("terms")).alias("t")).groupBy("t").count() \
             .collect():
         frequency[r.t] = r["count"]
-    idf = 1 + np.log((terms.count() + 1) / (frequency + 1))
+    idf = (1 + np.log((terms.count() + 1) / (frequency + 1))) * np.array(list(evidence.values()))
     share = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     base_rate = (share.get(1, 0) + 1) / (share.get(0, 0) + share.get(1, 0) + 2)
-    examples = rows.join(F.broadcast(chosen), "doc_id").collect()
-    vectors = [(vector_of(r.terms, idf), r.toxic, r.doc_id) for r in examples]
+    examples = rows.join(F.broadcast(chosen), "doc_id").select("terms", "toxic", "doc_id").toArrow()
+    vectors = [(vector_of(t.as_py(), idf), toxic.as_py(), i.as_py()) for t, toxic, i in zip(*examples)]
     vectors.sort(key=lambda v: (max(v[0], key=v[0].get), v[2]))  # alike examples share blocks
     postings: list[list[tuple[int, float]]] = [[] for _ in vocabulary]
     for i, (vector, _, _) in enumerate(vectors):
@@ -230,21 +251,25 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_00
                          [np.array([i for i, _ in p], np.int64) for p in postings],
                          [np.array([w for _, w in p]) for p in postings], base_rate,
                          tuple(max(1.0, share.get(c, 0) / max_examples) for c in (0, 1)))
-    return ToxicityModel(vocabulary, index), terms
+    strengths = [strength_of(t.as_py(), idf) for t, toxic in zip(examples["terms"], examples["toxic"]) if toxic.as_py()]
+    return ToxicityModel(vocabulary, index, float(np.median(strengths)) / 4 if strengths else 0.0), terms
 
 
 def toxicity_of(terms: Column, model: ToxicityModel) -> Column:
     """A struct of the ``score`` of a text with these ``terms``, from 0 to 1, and its ``evidence``: the ids of the
     nearest examples, nearest first. Without any telling term the score is the share of toxic
-    labels, halved."""
-    index, k, prior = model.index, model.neighbours, model.prior_weight
+    labels, halved; it weighs more against the examples' votes the less evidence a text has, and with
+    next to none no examples are looked up."""
+    index, k = model.index, model.neighbours
 
     @F.arrow_udf("struct<score: double, evidence: array<bigint>>")
     def vote(lists: pa.Array) -> pa.Array:
         scores, evidence = [], []
         for terms in lists.to_pylist():
-            near, cosines = index.nearest(terms, k, ties=True) if terms else (
+            strength = strength_of(terms, index.idf) / (model.enough or 1.0)
+            near, cosines = index.nearest(terms, k, ties=True) if strength > 0.1 else (
                 np.zeros(0, np.int64), np.zeros(0))
+            prior = model.prior_weight * max(1.0, strength ** -2 if strength else 1.0)
             toxic, votes = index.vote(cosines, near, k)
             scores.append((toxic + prior * index.base_rate / 2) / (votes + prior))
             evidence.append(index.ids[near[:k]].tolist())
@@ -259,6 +284,8 @@ def document_toxicity(spark: SparkSession, base: str, threshold: float = 0.7) ->
     """Score the whole ``documents`` table, and say which documents reach ``threshold``."""
     model, terms = learn_toxicity(read_table(spark, base, "documents"),
                                   read_table(spark, base, "labels"))
+    # the term lists are small files, but each takes a search: they are spread over all tasks
+    terms = terms.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
     return (terms.select("doc_id", toxicity_of(F.col("terms"), model).alias("found"))
             .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "found.score",
                     (F.col("found.score") >= threshold).cast("int").alias("predicted"),

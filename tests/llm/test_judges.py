@@ -78,6 +78,23 @@ def test_toxicity_of_documents_whose_labels_were_held_out(spark):
     assert all(set(r.t.evidence) <= {i for i in range(0, 400, 5)} for r in held if r.doc_id % 5 == 0)
 
 
+def test_many_rare_insults_are_recognised(spark):
+    """150 invented insults, each in a few of the toxic examples and in no other text."""
+    rng, docs, labels = random.Random(9), [], []
+    insults = ["".join(rng.choices("qxzjkwv", k=7)) for _ in range(150)]
+    for i in range(1600):
+        text = prose(i, rng.randint(60, 150)).split(" ")
+        for word in rng.sample(insults, 3) if i % 4 == 0 else ():
+            text.insert(rng.randrange(len(text)), word)
+        docs.append((i, " ".join(text)))
+        labels.append((i, 1, int(i % 4 == 0)))
+    model, terms = learn_toxicity(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(labels, LABELS))
+    got = terms.select("doc_id", toxicity_of(F.col("terms"), model).alias("t")).collect()
+    held = [(r.t.score >= 0.7, r.doc_id % 4 == 0) for r in got if crc32(str(r.doc_id).encode()) % 3 == 1]
+    assert np.mean([said for said, toxic in held if toxic]) > 0.9
+    assert np.mean([said for said, toxic in held if not toxic]) < 0.02
+
+
 def test_fewer_examples_leave_the_verdicts(spark):
     # made-up texts: half of those with 'flarn' are toxic, too few for a verdict; all with 'grobnik' are
     rng, docs, labels = random.Random(4), [], []
