@@ -3,16 +3,16 @@
 Each text gets a 64-bit fingerprint: a bit is set where more than half of the 64-bit hashes of
 its word shingles have it set. Two fingerprints of at most four differing bits agree in at
 least four of their eight bytes, so an inverted index over bytes and their positions finds
-every such pair: postings are keyed by four positional bytes at once, which keeps lists short,
-a pair's shared positional bytes are tallied, and pairs that reach the guaranteed minimum are
-verified bit by bit. Documents of equal fingerprint are one entry of the index, whatever their
-number.
+every such pair. Lists are keyed by three positional bytes at once, which keeps them short. The lists
+that a pair shares are counted: four equal bytes make four lists, three only one, and just the pairs
+that reach the guaranteed minimum are verified bit by bit. Documents of equal fingerprint are one
+entry of the index, whatever their number.
 """
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import combinations, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -60,10 +60,6 @@ def simhash(text: Column, shingle_words: int) -> Column:
     return fingerprints(text)
 
 
-def _same_byte(a: str, b: str, i: int) -> Column:
-    return F.expr(f"shiftrightunsigned({a} ^ {b}, {8 * i}) & 255 = 0")
-
-
 def close_fingerprints(fingerprints: DataFrame, max_bits: int, fp: str = "fp") -> DataFrame:
     """``(src, dst)``: every pair of distinct values of the bigint column ``fp`` that differ in 1
     to ``max_bits`` bits, ``src < dst``, each pair once. ``max_bits`` must be below 8: that many
@@ -71,19 +67,17 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int, fp: str = "fp") -
     if not 0 < max_bits < N_BYTES:
         raise ValueError("max_bits must be between 1 and 7")
     shared = N_BYTES - max_bits
-    masks = [sum(255 << (8 * i) for i in c) for c in combinations(range(N_BYTES), shared)]
+    together = max(1, shared - 1)
+    masks = [sum(255 << (8 * i) for i in c) for c in combinations(range(N_BYTES), together)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     values = fingerprints.select(F.col(fp).alias("fp")).where("fp is not null").distinct()
     postings = values.select("fp", F.posexplode(F.array(*[
         F.col("fp").bitwiseAND(F.lit(m).cast("bigint")) for m in signed])).alias("list", "bytes"))
     a = postings.withColumnRenamed("fp", "src")
     b = postings.withColumnRenamed("fp", "dst")
-    tally = reduce(lambda x, y: x + y,
-                   [_same_byte("src", "dst", i).cast("int") for i in range(N_BYTES)])
-    return (a.join(b, ["list", "bytes"]).where("src < dst")
-            .where(tally >= shared)
-            .where(F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits)
-            .select("src", "dst").distinct())
+    tally = a.join(b, ["list", "bytes"]).where("src < dst").groupBy("src", "dst").agg(F.count("*").alias("lists"))
+    return (tally.where(F.col("lists") >= comb(shared, together))
+            .where(F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits).select("src", "dst"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, max_bits: int = 4,
