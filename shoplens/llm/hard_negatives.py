@@ -183,7 +183,7 @@ def rows_in_windows(anchors: DataFrame, ordered: DataFrame, blocks: DataFrame, n
         return pa.table(dict(zip(("place", "window", "id", "other", "score"), columns)))
 
     needed = ordered.select("block", "place", "id", "label", "vec").join(blocks, "block") \
-        .withColumn("stripe", F.pmod("block", F.lit(n_stripes)))
+        .withColumn("stripe", F.pmod("place", F.lit(n_stripes)))
     found = _cells(anchors, needed, n_stripes, score,
                    "place bigint, window bigint, id bigint, other bigint, score bigint")
     order = Window.partitionBy("place", "window").orderBy(F.desc("score"), "id", "other")

@@ -147,8 +147,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, max_filter_mb: int
     found = docs.sparkSession.sparkContext.broadcast(seen_twice(docs.select("text"), power, min_chars))
     suspects = saved(keyed.select("key", F.explode(suspected_lines(F.col("text"), found, min_chars))
                                   .alias("line")), "suspected-lines")
-    repeated = suspects.groupBy("line").agg(F.min("key").alias("first"), F.max("key").alias("last")) \
-        .where("first < last").select("line", "first")
+    repeated = suspects.groupBy("line").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    # written first, so that Spark can split the rows of a very common line when joining them
+    repeated = saved(repeated.where("first < last").select("line", "first"), "repeated-lines")
     dropped = suspects.join(repeated, "line").where("key > first").groupBy("key").agg(
         F.collect_set("line").alias("lines"))
     shorter = keyed.join(dropped, "key", "left").select(

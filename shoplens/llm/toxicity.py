@@ -63,12 +63,13 @@ def _sketch(text: Column) -> Column:
     return least(text)
 
 
-def telling_terms(examples: DataFrame, min_evidence: float = 2.0) -> dict[bytes, float]:
+def telling_terms(examples: DataFrame) -> dict[bytes, float]:
     """Every term of ``examples (text, toxic)`` that toxic ones use more than others, with its evidence:
     the difference of the mean shares of the two classes, as square roots, in standard errors.
 
-    What is left after ``min_evidence`` counts, so that chance adds little; a term of five toxic
-    examples and no other one passes. The list is bounded by the examples' words."""
+    Only what exceeds a limit counts, so that chance adds little. It is two errors for up to 320 toxic
+    examples and grows with the fourth root of their number, as they have more terms that differ by
+    chance; a term of 5 out of 300 toxic examples and no other one passes, or of 15 out of 3,000."""
 
     def count(batches):
         sums: dict[bytes, list[float]] = {}
@@ -90,12 +91,13 @@ def telling_terms(examples: DataFrame, min_evidence: float = 2.0) -> dict[bytes,
     size = {r.toxic: r["count"] for r in examples.groupBy("toxic").count().collect()}
     if not size.get(0) or not size.get(1):
         return {}
+    limit = max(2.0, (size[1] / 20) ** 0.25)
     sums = examples.select("text", "toxic").mapInArrow(
         count, "t binary, s0 double, q0 double, s1 double, q1 double").groupBy("t").agg(
         *[F.sum(c).alias(c) for c in ("s0", "q0", "s1", "q1")])
     mean = [F.col(f"s{c}") / size[c] for c in (0, 1)]
     error = [(F.greatest(F.col(f"q{c}") / size[c] - mean[c] ** 2, F.lit(0.0)) + 1e-5) / size[c] for c in (0, 1)]
-    evidence = (mean[1] - mean[0]) / F.sqrt(error[0] + error[1]) - min_evidence
+    evidence = (mean[1] - mean[0]) / F.sqrt(error[0] + error[1]) - limit
     found = sums.select("t", evidence.alias("evidence")).where("evidence > 0").toArrow()
     return dict(sorted(zip(found["t"].to_pylist(), found["evidence"].to_pylist())))
 
@@ -210,7 +212,7 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_000
+def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 3_000
                    ) -> tuple[ToxicityModel, DataFrame]:
     """Learn from the labels that are not held out, from at most ``max_examples`` documents of
     each class, chosen by a hash of their id; votes make up for the labels not taken. Document
@@ -258,8 +260,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 10_00
 def toxicity_of(terms: Column, model: ToxicityModel) -> Column:
     """A struct of the ``score`` of a text with these ``terms``, from 0 to 1, and its ``evidence``: the ids of the
     nearest examples, nearest first. Without any telling term the score is the share of toxic
-    labels, halved; it weighs more against the examples' votes the less evidence a text has, and with
-    next to none no examples are looked up."""
+    labels, halved; it weighs more against the examples' votes the less evidence a text has. With under a
+    third of ``enough`` no vote could bring the score above two thirds, and no examples are looked up."""
     index, k = model.index, model.neighbours
 
     @F.arrow_udf("struct<score: double, evidence: array<bigint>>")
@@ -267,7 +269,7 @@ def toxicity_of(terms: Column, model: ToxicityModel) -> Column:
         scores, evidence = [], []
         for terms in lists.to_pylist():
             strength = strength_of(terms, index.idf) / (model.enough or 1.0)
-            near, cosines = index.nearest(terms, k, ties=True) if strength > 0.1 else (
+            near, cosines = index.nearest(terms, k, ties=True) if strength > 1 / 3 else (
                 np.zeros(0, np.int64), np.zeros(0))
             prior = model.prior_weight * max(1.0, strength ** -2 if strength else 1.0)
             toxic, votes = index.vote(cosines, near, k)

@@ -49,56 +49,58 @@ def _count_above(tridiagonal: tuple[np.ndarray, np.ndarray], shifts: np.ndarray)
     return above
 
 
-def _lower_end(tridiagonal, top: float, count: int, clear: float = 1e-8) -> tuple[float, int]:
-    """A shift with at least ``count`` eigenvalues above it, and their number.
+def _contour(tridiagonal, top: float, count: int, clear: float = 1e-8) -> tuple[float, float, int]:
+    """The ends of an interval that holds the ``count`` largest eigenvalues, and how many it holds.
 
-    It lies in the widest gap below the last wanted eigenvalue or one of the eight after it, so that
-    the contour keeps away from its neighbours. Where these are all but equal, it lies below all
-    that are equal to them."""
-    wanted = np.arange(count, len(tridiagonal[0]) + 1)
+    Its lower end lies in the widest gap below the last wanted eigenvalue or one of the eight after
+    it, so that the contour keeps away from its neighbours. Where these are all but equal, it lies
+    below all that are equal to them."""
+    wanted = np.r_[1, np.arange(count, len(tridiagonal[0]) + 1)]
     low, high = np.full(len(wanted), -top), np.full(len(wanted), top)
     for _ in range(60):
         middle = (low + high) / 2
         enough = _count_above(tridiagonal, middle) >= wanted
         low, high = np.where(enough, middle, low), np.where(enough, high, middle)
-    values = np.r_[low, -top]
+    values = np.r_[low[1:], -top]
     gaps = values[:-1] - values[1:]
     place = np.argmax(gaps[:9]) if gaps[:9].max() > clear * top else np.argmax(gaps > clear * top)
     end = (values[place] + values[place + 1]) / 2
-    return end, int(_count_above(tridiagonal, np.array([end]))[0])
+    return end, high[0] + (high[0] - end) / 10, int(_count_above(tridiagonal, np.array([end]))[0])
 
 
-def largest_eigenpairs(a: np.ndarray, count: int, nodes: int = 8,
-                       max_rounds: int = 60) -> tuple[np.ndarray, np.ndarray]:
+def largest_eigenpairs(a: np.ndarray, count: int, nodes: int = 8) -> tuple[np.ndarray, np.ndarray]:
     """The ``count`` largest eigenvalues of the covariance ``a``, falling, and their unit eigenvectors
     as columns. There are fewer if the others are zero within rounding. Raises if the space found
     lacks a component that inertia counts."""
     size = len(a)
-    top = float(np.abs(a).sum(1).max(initial=0)) * 1.01  # no eigenvalue lies outside -top..top
+    bound = float(np.abs(a).sum(1).max(initial=0)) * 1.01  # no eigenvalue is larger in size
     tridiagonal = _tridiagonal(a)
-    count = min(count, int(_count_above(tridiagonal, np.array([size * EPS * top]))[0])) if top else 0
+    count = min(count, int(_count_above(tridiagonal, np.array([size * EPS * bound]))[0])) if bound else 0
     if not count:
         return np.zeros(0), np.zeros((size, 0))
-    end, inside = _lower_end(tridiagonal, top, count)
+    end, top, inside = _contour(tridiagonal, bound, count)
     centre, radius = (top + end) / 2, (top - end) / 2
     # Gauss-Legendre points on the upper half circle; the lower half is its mirror image
     x, weights = np.polynomial.legendre.leggauss(nodes)
     turn = np.exp(1j * np.pi * (1 - x) / 2)
     resolvents = [np.linalg.inv((centre + radius * t) * np.eye(size) - a) for t in turn]
-    width = min(size, inside + inside // 2 + 4)
-    space, settled = np.random.default_rng(0).standard_normal((size, width)), False
-    for _ in range(max_rounds):
-        projected = sum(w / 2 * radius * (t * (r @ space)).real
-                        for w, t, r in zip(weights, turn, resolvents))
-        basis = np.linalg.qr(projected)[0]
-        ritz, turned = np.linalg.eigh(basis.T @ a @ basis)
-        space = basis @ turned
-        found = np.flatnonzero(ritz > end)[::-1]
-        rest = a @ space[:, found] - space[:, found] * ritz[found]
-        if settled and len(found) == inside:
-            return ritz[found][:count], space[:, found][:, :count]
-        settled = np.abs(rest).max(initial=0) <= 20 * size * EPS * top  # one more round sharpens them
-    raise ArithmeticError(f"{inside} eigenvalues lie above {end}, {len(found)} were found")
+    width, random = min(size, inside + inside // 2 + 4), np.random.default_rng(0)
+    while True:
+        space, settled = random.standard_normal((size, width)), False
+        for _ in range(20):
+            projected = sum(w / 2 * radius * (t * (r @ space)).real
+                            for w, t, r in zip(weights, turn, resolvents))
+            basis = np.linalg.qr(projected)[0]
+            ritz, turned = np.linalg.eigh(basis.T @ a @ basis)
+            space = basis @ turned
+            found = np.flatnonzero(ritz > end)[::-1]
+            rest = a @ space[:, found] - space[:, found] * ritz[found]
+            if settled and len(found) == inside:
+                return ritz[found][:count], space[:, found][:, :count]
+            settled = np.abs(rest).max(initial=0) <= 20 * size * EPS * bound  # one more round sharpens
+        if width == size:
+            raise ArithmeticError(f"{inside} eigenvalues lie above {end}, {len(found)} were found")
+        width = min(size, 2 * width)  # neighbours too close to the contour: take them in
 
 
 @dataclass(frozen=True)
@@ -154,6 +156,21 @@ def whitened(vector: Column, model: Whitening) -> Column:
     return project(vector)
 
 
+def squared_deviation(vector: Column, model: Whitening) -> Column:
+    """The sum of ``(n * x - S) ** 2`` over the entries of ``vector``, exact; null beyond 64 bits."""
+
+    @F.arrow_udf("bigint")
+    def deviation(vectors: pa.Array) -> pa.Array:
+        x = matrix(vectors)
+        apart = np.abs(model.n * x.astype(float) - model.sums).max(initial=0)
+        if model.n * float(np.abs(x).max(initial=0)) < 2 ** 62 and apart ** 2 * x.shape[1] < 2 ** 62:
+            return pa.array(((model.n * x - model.sums) ** 2).sum(1))
+        sums = ((model.n * x.astype(object) - model.sums.astype(object)) ** 2).sum(1)
+        return pa.array([v if v < 2 ** 63 else None for v in sums], pa.int64())
+
+    return deviation(vector)
+
+
 def whitened_embeddings(spark: SparkSession, base: str, components: int = 16) -> DataFrame:
     """Each usable row of ``embeddings`` with its whitened components, one row for each.
 
@@ -171,12 +188,8 @@ def whitened_embeddings(spark: SparkSession, base: str, components: int = 16) ->
     after = fit_covariance(distinct, lambda x: model.centred(x) @ model.directions, model.n)
     error = float(np.abs(after - np.eye(k)).max())
     n = F.lit(model.n).cast("bigint")
-    sums = F.lit(model.sums.tolist()).cast("array<bigint>")
-    apart = F.zip_with("embedding", sums, lambda x, s: F.try_subtract(F.try_multiply(x, n), s))
-    deviation = F.aggregate(apart, F.lit(0).cast("bigint"),
-                            lambda total, x: F.try_add(total, F.try_multiply(x, x)))
     explained = F.lit(model.explained.tolist()).cast("array<double>")
-    return (rows.select("vec_id", deviation.alias("deviation"),
+    return (rows.select("vec_id", squared_deviation(F.col("embedding"), model).alias("deviation"),
                         F.posexplode(whitened(F.col("embedding"), model)).alias("place", "whitened"))
             .select("vec_id", (F.col("place") + 1).cast("int").alias("component"), n.alias("n"),
                     "deviation", "whitened", explained[F.col("place")].alias("explained"),

@@ -3,7 +3,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.llm.vectors import scaled_vectors
-from shoplens.llm.whitening import fit_whitening, largest_eigenpairs, whitened, whitened_embeddings
+from shoplens.llm.whitening import (fit_whitening, largest_eigenpairs, squared_deviation, whitened,
+                                    whitened_embeddings)
 
 NAN, INF = float("nan"), float("inf")
 
@@ -40,6 +41,26 @@ def test_whitened_vectors_have_unit_covariance_and_equal_a_direct_computation(sp
     assert np.allclose(model.explained, values[::-1][:6] / values.sum())
 
 
+def test_a_dense_spectrum_is_resolved():
+    x = np.random.default_rng(6).standard_normal((20_000, 64))
+    a = np.cov(x.T)
+    found, unit = largest_eigenpairs(a, 16)
+    assert np.allclose(found, np.linalg.eigvalsh(a)[::-1][:16], atol=1e-13)
+    assert np.abs(a @ unit - unit * found).max() < 1e-13
+
+
+def test_deviation_is_exact_or_null(spark):
+    df = spark.createDataFrame([([0, 3],), ([2 ** 31, 3],), ([2 ** 40, 0],)], "vec array<bigint>")
+    model = fit_whitening(df.select("vec"))
+    n, sums = 3, [2 ** 31 + 2 ** 40, 6]
+    want = [sum((n * x - s) ** 2 for x, s in zip(v, sums)) for v in ([0, 3], [2 ** 31, 3], [2 ** 40, 0])]
+    got = [r[0] for r in df.select(squared_deviation(F.col("vec"), model)).collect()]
+    assert got == [w if w < 2 ** 63 else None for w in want]
+    near = spark.createDataFrame([([2 ** 30, 0],), ([2 ** 30 + 2, 5],)], "vec array<bigint>")
+    model = fit_whitening(near.select("vec"))
+    assert [r[0] for r in near.select(squared_deviation(F.col("vec"), model)).collect()] == [29, 29]
+
+
 def test_unusable_vectors_go(spark):
     rows = [(1, [1.0, 2.0]), (2, None), (3, [1.0, None]), (4, [NAN, 1.0]), (5, [INF, 1.0]), (6, [1.0]),
             (7, [-0.01, 1e30]), (None, [0.5, -0.01]), (1, [1.0, 2.0])]
