@@ -1,15 +1,17 @@
 """The main text of web pages, without what a site repeats on its pages.
 
-Each page is read once into blocks of text, each with digests of the elements around it. Elements
-that stand on a good part of a host's different pages are its template, and their blocks go. So do menus,
-headers, footers, sidebars, forms, adverts, notices and comments, known by tag or class. Where a
-page marks its article, only the article counts, and all of it stays even if repeated.
+Each page is read once into blocks of text and a digest of every element that holds some. Elements
+that recur in different surroundings on a good part of a host's pages are its template, and their
+blocks go. So do menus, headers, footers, sidebars, forms, adverts, notices and comments, known by tag
+or class. Where a page marks its article, only the article counts.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -29,30 +31,62 @@ UNSEEN = set("head script style noscript template iframe object svg math canvas
 AROUND = set("nav footer aside form menu dialog".split())
 #: Containers that can be part of a template.
 CONTAINERS = set("div section header ul ol dl table figure details fieldset center".split())
-ROLES = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|"
-                   r"disqus|footer|menu|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|"
-                   r"share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.I)
-BLOCK_TYPE = "struct<digest: bigint, blocks: array<struct<text: string, inside: array<bigint>>>>"
+#: What a box beside the text is called, and words that may stand with it in a class name.
+BOXES = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment "
+            "comments cookie cookies consent disqus footer menu nav navbar navigation newsletter notice "
+            "pagination popup promo promotion related share sharing sidebar social sponsor sponsored "
+            "subscribe widget".split())
+BOX_PARTS = set("area articles bar block bottom box button buttons container form global icons inner "
+                "item items left links list main page panel post posts primary right secondary section "
+                "signup site slot stories thread top unit user wrap wrapper".split())
+#: Elements whose id names a part of the page; elsewhere, ids are targets of links.
+NAMED_BY_ID = CONTAINERS - {"section", "header", "figure"}
+ROLES = set("alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
+PAGE_TYPE = ("struct<digest: bigint, article: boolean, blocks: array<string>, elements: "
+             "array<struct<element: bigint, around: bigint, first: int, last: int>>>")
+
+
+def is_box(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether the class, id or role of an element says that it is a box beside the text: every word
+    of one of its names must. So "cookie-notice" is one, "has-sidebar" and "ad-free" are not."""
+    given = dict(attrs)
+    names = (given.get("class") or "").split()
+    if tag in NAMED_BY_ID:
+        names += (given.get("id") or "").split()
+    for name in names:
+        words = {w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+|[^\W\dA-Za-z_]+", name)}
+        if words & BOXES and words <= BOXES | BOX_PARTS:
+            return True
+    return (given.get("role") or "").lower() in ROLES
+
+
+class Open(NamedTuple):
+    """An element that has not ended: ``holder`` is the container that it is or lies in."""
+    tag: str
+    dropped: bool
+    main: bool
+    holder: int
 
 
 class PageReader(HTMLParser):
-    """Collects the blocks of one page as (text, open containers, inside the main part)."""
+    """Collects the blocks of one page, and its containers as ranges of blocks."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool, int | None]] = []  # tag, dropped, main, container
-        self.blocks: list[tuple[str, list[int], bool]] = []
+        self.open = [Open("", False, False, 0)]
+        self.n_open: Counter[str] = Counter()
+        self.blocks: list[tuple[str, bool]] = []  # text, inside the main part
+        self.article = False
         self.parts: list[str] = []
-        self.trail: list[str] = []
-        self.started: list[int] = []
-        self.digests: list[int] = []
+        # by container, the whole page being the first: what it holds, what holds it, its blocks
+        self.content: list[list[str]] = [[]]
+        self.parents, self.first, self.last, self.digests = [0], [0], [0], [0]
 
     def _end_block(self):
         if text := " ".join("".join(self.parts).split()):
-            article = any(tag == "article" for tag, *_ in self.open)  # never a template
-            inside = [] if article else [c for _, _, _, c in self.open if c is not None]
-            self.blocks.append((text, inside, bool(self.open) and self.open[-1][2]))
-            self.trail.append(text)
+            self.article |= self.n_open["article"] > 0
+            self.blocks.append((text, self.open[-1].main))
+            self.content[self.open[-1].holder].append(text)
         self.parts = []
 
     def handle_starttag(self, tag, attrs):
@@ -62,62 +96,79 @@ class PageReader(HTMLParser):
             return
         if tag not in INLINE:
             self._end_block()
-            if any(t == "p" for t, *_ in self.open):
+            if self.n_open["p"]:
                 self.handle_endtag("p")  # a paragraph ends where the next block starts
-        dropped, main = self.open[-1][1:3] if self.open else (False, False)
+        if tag == "body":
+            self.handle_endtag("head")
+        _, dropped, main, holder = self.open[-1]
         if tag in MAIN and not main:
             dropped, main = False, True
-        role = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        dropped = dropped or tag in UNSEEN or tag in AROUND or tag not in MAIN | {"body", "html"} \
-            and bool(ROLES.search(role)) or tag == "header" and not main
-        container = None
-        if tag in CONTAINERS and not dropped:
-            container = len(self.started)
-            self.started.append(len(self.trail))
-            self.digests.append(0)
-        self.open.append((tag, dropped, main, container))
-        self.trail.append(tag)
+        dropped = dropped or tag in UNSEEN or tag in AROUND or tag == "header" and not main \
+            or tag not in MAIN | {"body", "html"} and is_box(tag, attrs)
+        if not dropped:
+            self.content[holder].append(f"<{tag}>")
+            if tag in CONTAINERS:
+                self.parents.append(holder)
+                holder = len(self.content)
+                self.content.append([])
+                self.first.append(len(self.blocks))
+                self.last.append(0)
+                self.digests.append(0)
+        self.open.append(Open(tag, dropped, main, holder))
+        self.n_open[tag] += 1
 
     def handle_endtag(self, tag):
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
         if tag not in INLINE:
             self._end_block()
-        if at is None:
-            return
-        while len(self.open) > at:
-            container = self.open.pop()[3]
-            if container is not None:
-                content = "\x1f".join(self.trail[self.started[container]:])
-                self.digests[container] = xxhash.xxh64_intdigest(content) >> 1
+        while self.n_open[tag]:
+            ended = self.open.pop()
+            self.n_open[ended.tag] -= 1
+            if ended.holder != self.open[-1].holder:
+                self._end_container(ended.holder)
+            if ended.tag == tag:
+                break
+
+    def _end_container(self, at: int):
+        """Its digest covers its texts, tags and the digests of the containers in it."""
+        self.digests[at] = xxhash.xxh64_intdigest("\x1f".join(self.content[at])) >> 1
+        self.content[self.parents[at]].append(str(self.digests[at]))
+        self.content[at] = []
+        self.last[at] = len(self.blocks)
 
     def handle_data(self, data):
-        if not (self.open and self.open[-1][1]):
+        if not self.open[-1].dropped:
             self.parts.append(data)
 
-    def read(self, html: str) -> tuple[int, list[tuple[str, list[int]]]]:
-        """The digest of the text and its blocks, those of the main part if there is one."""
+    def read(self, html: str) -> dict:
+        """The page as PAGE_TYPE, with the blocks of its main part if it has one."""
         self.feed(html)
         self.close()
         self._end_block()
-        while self.open:
-            self.handle_endtag(self.open[-1][0])
-        has_main = any(main for *_, main in self.blocks)
-        blocks = [(text, [self.digests[c] for c in inside])
-                  for text, inside, main in self.blocks if main or not has_main]
-        return xxhash.xxh64_intdigest("\x1f".join(t for t, _ in blocks)) >> 1, blocks
-
-
-def page_blocks(html: Column) -> Column:
-    """The text blocks of ``html`` in page order, with digests of the elements around each."""
-
-    @F.arrow_udf(BLOCK_TYPE)
+        while len(self.open) > 1:
+            self.handle_endtag(self.open[-1].tag)
+        has_main = any(main for _, main in self.blocks)
+        kept, place = [], [0]  # place: how many kept blocks stand before each block
+        for text, main in self.blocks:
+            if main or not has_main:
+                kept.append(text)
+            place.append(len(kept))
+        self.digests[0] = xxhash.xxh64_intdigest("\x1f".join(kept)) >> 1
+        elements = [{"element": self.digests[c], "around": self.digests[self.parents[c]],
+                     "first": place[self.first[c]], "last": place[self.last[c]]}
+                    for c in range(1, len(self.digests)) if place[self.first[c]] < place[self.last[c]]]
+        return {"digest": self.digests[0], "article": self.article, "blocks": kept, "elements": elements}
+
+
+def read_pages(html: Column) -> Column:
+    """The text blocks of ``html`` in page order, and the elements that hold them, as PAGE_TYPE."""
+    element = pa.struct([("element", pa.int64()), ("around", pa.int64()), ("first", pa.int32()),
+                         ("last", pa.int32())])
+    page_type = pa.struct([("digest", pa.int64()), ("article", pa.bool_()),
+                           ("blocks", pa.list_(pa.string())), ("elements", pa.list_(element))])
+
+    @F.arrow_udf(PAGE_TYPE)
     def read(pages: pa.Array) -> pa.Array:
-        out = []
-        for page in pages:
-            digest, blocks = PageReader().read(page.as_py() or "")
-            out.append({"digest": digest, "blocks": [{"text": t, "inside": i} for t, i in blocks]})
-        return pa.array(out, pa.struct([("digest", pa.int64()), ("blocks", pa.list_(pa.struct(
-            [("text", pa.string()), ("inside", pa.list_(pa.int64()))])))]))
+        return pa.array([PageReader().read(page.as_py() or "") for page in pages], page_type)
 
     return read(html)
 
@@ -126,27 +177,30 @@ def main_text(pages: DataFrame, min_pages: int = 10, page_id: str = "page_id", u
               html: str = "html", min_share: float = 0.1) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` for every row of ``pages``.
 
-    An element outside articles is a template if it stands on ``min_pages`` pages of its host whose
-    texts differ, and on ``min_share`` of all such pages: copies of a page count once. Null pages have an empty text; repeated rows are answered one by
-    one; pages without a host share one."""
+    An element is a template if it stands in ``min_pages`` different surroundings on its host, and in
+    as many as ``min_share`` of the host's different pages: copies of a page count once, and so do the
+    parts of a text that is repeated as a whole. An article that would lose half of its text or more
+    is such a repeated text itself, and stays whole. Null pages have an empty text; repeated rows are
+    answered one by one; pages without a host share one."""
     read = saved(pages.select(F.monotonically_increasing_id().alias("row"),
                               F.col(page_id).alias("page_id"), F.col(url).alias("url"),
-                              host_of(F.col(url)).alias("host"), page_blocks(F.col(html))
+                              host_of(F.col(url)).alias("host"), read_pages(F.col(html))
                               .alias("page")), "page-blocks")
-    elements = read.select("row", "host", "page.digest", F.explode(F.array_distinct(F.flatten(
-        F.col("page.blocks.inside")))).alias("element"))
+    elements = read.select("row", "host", F.inline("page.elements"))
     size = read.select("host", "page.digest").distinct().groupBy("host").agg(
         F.count("*").alias("pages"))
-    template = (elements.select("host", "element", "digest").distinct().groupBy("host", "element")
+    template = (elements.select("host", "element", "around").distinct().groupBy("host", "element")
                 .count().where(F.col("count") >= min_pages).join(size, "host")
                 .where(F.col("count") >= min_share * F.col("pages")).select("host", "element"))
     # written first: Spark then knows its size, and moves the texts only if it is large
     repeated = saved(elements.join(template, ["host", "element"]).groupBy("row")
-                     .agg(F.collect_set("element").alias("repeated")), "repeated-elements")
-    kept = F.filter("page.blocks", lambda b: F.col("repeated").isNull()
-                    | ~F.arrays_overlap(b["inside"], F.col("repeated")))
+                     .agg(F.collect_set(F.struct("first", "last")).alias("repeated")), "repeated-elements")
+    whole = F.col("page.blocks")
+    own = F.filter(whole, lambda _, i: ~F.exists("repeated", lambda r: (r["first"] <= i) & (i < r["last"])))
+    text, left = F.array_join(whole, " "), F.array_join(own, " ")
+    stays = F.col("repeated").isNull() | F.col("page.article") & (2 * F.length(left) <= F.length(text))
     return (read.join(repeated, "row", "left")
-            .select("page_id", "url", F.array_join(kept["text"], " ").alias("text"))
+            .select("page_id", "url", F.when(stays, text).otherwise(left).alias("text"))
             .withColumn("n_chars", F.length("text").cast("bigint")))
 
 

@@ -1,5 +1,7 @@
+import time
+
 from shoplens.llm.hosts import judge_urls, spread
-from shoplens.llm.main_text import main_text
+from shoplens.llm.main_text import PageReader, main_text
 
 SCHEMA = "page_id bigint, url string, html string"
 
@@ -43,6 +45,30 @@ def test_repeated_content_is_no_template(spark):
     assert got[3] == "Title 3 Same report" and got[103] == "Tale 3 Sizes" and got[120] == "Tale 20"
 
 
+def test_names_of_boxes_are_matched_whole(spark):
+    article = ("<article><h2 id='related-work'>Related work</h2><section id='share-prices'>Prices</section>"
+               "<p class='ad-free'>Free</p><div class='shareButtons'>Tweet</div><p class='ad'>Buy</p></article>")
+    rows = [(1, "http://a.b/1", article), (2, "http://a.b/2", "<div class='page has-sidebar'><p>Text</p></div>"),
+            (3, "http://a.b/3", "<head><title>t</title><body><p>No end of head")]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {1: "Related work Prices Free", 2: "Text", 3: "No end of head"}
+
+
+def test_boxes_inside_articles_go_and_repeated_reports_stay(spark):
+    box = "<div><p>Join our club</p></div>"
+    rows = [(i, f"https://site.one/{i}", f"<article><p>A long story with the number {i}</p>{box}</article>") for i in range(12)]
+    report = "<section>First part</section><section>Second part</section>"
+    rows += [(100 + i, f"https://site.two/{i}", f"<article><h1>Day {i}</h1>{report}</article>") for i in range(12)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got[3] == "A long story with the number 3" and got[104] == "Day 4 First part Second part"
+
+
+def test_deeply_nested_pages_take_linear_time():
+    start = time.process_time()
+    page = PageReader().read("<div>a" * 40_000)
+    assert len(page["blocks"]) == len(page["elements"]) == 40_000 and time.process_time() - start < 2
+
+
 RULES = [("block", "bad", "/"), ("allow", "good.bad", "/en/"), ("allow", "fine", "/")]
 
 
