@@ -2,13 +2,15 @@
 
 Texts are compared as their lower-case words with one blank between them. Every licence family
 has a pattern for its name, and every form of statement (an identifier tag, a grant, a reference,
-a bare name where nothing else is called so) has a pattern around it; together they make the rules. A rule is tried only on
+a bare name where nothing else is called so) has a pattern around it. Sentences of licence texts and
+notices, and SPDX identifiers, have rules of their own. A rule is tried only on
 texts that hold its keyword, which is a part of all it can match. Of overlapping detections the one of the better form stays: a
 detection that lies within one of an equal or better form is dropped.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,6 +68,8 @@ FAMILIES = [
     ("mpl-1", "mozilla", rf"mozilla public license{V} 1(?: [01])?"),
     ("mpl-2", "mozilla", rf"mozilla public license{V} 2(?: 0)?"),
     ("mpl", "mozilla", r"mozilla public license"),
+    ("mpl-1", " mpl ", r"mpl v?1(?: [01])?"),
+    ("mpl-2", " mpl ", r"mpl v?2(?: 0)?"),
     ("epl-1", "eclipse", rf"eclipse public license{V} 1(?: 0)?"),
     ("epl-2", "eclipse", rf"eclipse public license{V} 2(?: 0)?"),
     ("epl", "eclipse", r"eclipse public license"),
@@ -100,16 +104,69 @@ AMBIGUOUS = {"mit", "expat", "freebsd", "bsd", "apache(?: software)?", "creative
              "zlib(?: libpng)?", "artistic", "postgresql", "openssl", "public domain",
              *(rf"apache(?: software)?(?: license)?{V} {n}" for n in ("1(?: [01])?", "2(?: 0)?"))}
 L = r"licen[cs]e"
+#: Names that are also said of other things when the word licence follows or stands before them.
+LOOSE = {"artistic", "public domain"}
+GRANTED = r"(?:licen[cs]ed|released|distributed|published|available|provided|issued|offered)"
+TERMS = r"(?: the)?(?: terms(?: and conditions)? of)?(?: the)?"
 #: Pattern around a name, and the confidence in it, best form first.
 FORMS = [
     (rf"spdx {L} identifier {{}}", 1.0),
-    (r"(?:licen[cs]ed|released|distributed|published|available|provided|dedicated|made available|"
-     rf"covered|governed)(?: by| under| to| in)+(?: the)?(?: terms of)?(?: the)? {{}}(?: {L})?", 0.95),
+    (rf"(?:{GRANTED}(?: \w+)?(?: under| subject to){TERMS} {{0}}(?: {L})?"
+     rf"|(?:covered|governed|protected) by{TERMS} {{0}} {L})", 0.95),
     (rf"(?:see|read|accept|subject to|according to|compatible with)(?: the)? {{}} {L}", 0.8),
     (rf"{{}} {L}(?: agreement| terms| text)?", 0.7),
     (rf"{L}(?: type| name| is)? {{}}", 0.6),
 ]
-#: Statements that name no family: label, keyword, pattern, form.
+#: Identifiers of the SPDX licence list, by label; the families' names cover others.
+SPDX = {
+    "afl": "AFL-1.1 AFL-1.2 AFL-2.0 AFL-2.1 AFL-3.0",
+    "agpl-3": "AGPL-3.0-only AGPL-3.0-or-later AGPL-3.0",
+    "apache-1": "Apache-1.0 Apache-1.1",
+    "apache-2": "Apache-2.0",
+    "apsl": "APSL-1.0 APSL-1.1 APSL-1.2 APSL-2.0",
+    "artistic-1": "Artistic-1.0 Artistic-1.0-Perl",
+    "artistic-2": "Artistic-2.0",
+    "beerware": "Beerware",
+    "blueoak-1": "BlueOak-1.0.0",
+    "boost-1": "BSL-1.0",
+    "bsd-0": "0BSD",
+    "bsd-1": "BSD-1-Clause",
+    "bsd-2": "BSD-2-Clause BSD-2-Clause-Patent BSD-2-Clause-Views",
+    "bsd-3": "BSD-3-Clause BSD-3-Clause-Clear BSD-3-Clause-LBNL",
+    "bsd-4": "BSD-4-Clause BSD-4-Clause-UC",
+    "busl-1": "BUSL-1.1",
+    "cddl": "CDDL-1.0 CDDL-1.1",
+    "cecill": "CECILL-1.0 CECILL-2.0 CECILL-2.1 CECILL-B CECILL-C",
+    "cpl-1": "CPL-1.0",
+    "ecl-2": "ECL-2.0",
+    "epl-1": "EPL-1.0",
+    "epl-2": "EPL-2.0",
+    "eupl": "EUPL-1.0 EUPL-1.1 EUPL-1.2",
+    "gfdl": "GFDL-1.1 GFDL-1.2 GFDL-1.3",
+    "hpnd": "HPND",
+    "ipl-1": "IPL-1.0",
+    "lppl-1": "LPPL-1.0 LPPL-1.2 LPPL-1.3a LPPL-1.3c",
+    "mit": "MIT MIT-Modern-Variant",
+    "mit-0": "MIT-0",
+    "mpl-1": "MPL-1.0 MPL-1.1",
+    "mpl-2": "MPL-2.0 MPL-2.0-no-copyleft-exception",
+    "ms-pl": "MS-PL",
+    "ms-rl": "MS-RL",
+    "mulanpsl-2": "MulanPSL-2.0",
+    "ncsa": "NCSA",
+    "odbl-1": "ODbL-1.0",
+    "ofl-1": "OFL-1.0 OFL-1.1",
+    "osl": "OSL-1.0 OSL-2.0 OSL-2.1 OSL-3.0",
+    "pddl-1": "PDDL-1.0",
+    "php-3": "PHP-3.0 PHP-3.01",
+    "python-2": "Python-2.0 PSF-2.0",
+    "sspl-1": "SSPL-1.0",
+    "upl-1": "UPL-1.0",
+    "vim": "Vim",
+    "w3c": "W3C",
+    "zpl-2": "ZPL-2.0 ZPL-2.1",
+}
+#: Sentences of licence texts and notices: label, keyword, pattern, form.
 STATEMENTS = [
     ("all-rights-reserved", "rights reserved", "(?:all|some) rights reserved", 3),
     ("proprietary", "proprietary", "proprietary and confidential", 3),
@@ -117,7 +174,43 @@ STATEMENTS = [
     ("permissive", "permission", "permission is hereby granted free of charge", 3),
     ("permissive", "redistribution", "redistribution and use in source and binary forms", 3),
     ("no-warranty", "warranty", "without warranty of any kind", 4),
+    ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy of "
+     "this software and associated documentation files", 1),
+    ("mit", "permission", "the above copyright notice and this permission notice shall be included in all "
+     "copies or substantial portions of the software", 1),
+    ("isc", "permission", "permission to use copy modify and or distribute this software for any purpose "
+     "with or without fee is hereby granted", 1),
+    ("hpnd", "permission", "permission to use copy modify and distribute this software and its documentation "
+     "for any purpose", 1),
+    ("boost-1", "permission", "permission is hereby granted free of charge to any person or organization "
+     "obtaining a copy of the software", 1),
+    ("ofl-1", "permission", "permission is hereby granted free of charge to any person obtaining a copy of "
+     "the font software", 1),
+    ("gfdl", "permission", "permission is granted to copy distribute and or modify this document under the "
+     "terms of the gnu free documentation license", 1),
+    ("zlib", "permission", "permission is granted to anyone to use this software for any purpose including "
+     "commercial applications", 1),
+    ("bsd-3", "permission", "neither the name of .{1,120} may be used to endorse or promote products derived "
+     "from this software without specific prior written permission", 1),
+    ("bsd-4", "advertising", "all advertising materials mentioning features or use of this software must "
+     "display the following acknowledge?ment", 1),
+    ("gpl", "general public", "you can redistribute it and or modify it under the terms of the gnu general "
+     "public license", 1),
+    ("lgpl", "lesser general", "you can redistribute it and or modify it under the terms of the gnu lesser "
+     "general public license", 1),
+    ("agpl-3", "affero", "you can redistribute it and or modify it under the terms of the gnu affero general "
+     "public license", 1),
+    ("mpl-2", "mozilla", "this source code form is subject to the terms of the mozilla public license v 2 0", 1),
+    ("mpl-1", "mozilla", "the contents of this file are subject to the mozilla public license version 1 1", 1),
+    ("apache-2", "apache", "you may obtain a copy of the license at(?: https?)? www apache org licenses "
+     "license 2 0", 1),
+    ("unlicense", "public domain", "this is free and unencumbered software released into the public domain", 1),
+    ("public-domain", "public domain", "(?:dedicated|released|placed)(?: \\w+)? (?:to|into|in) the public domain", 1),
+    ("artistic", "artistic", "perl artistic licen[cs]e", 3),
+    ("wtfpl", "the fuck you", "do what the fuck you want to public license", 1),
 ]
+STATEMENTS += [(label, "spdx", rf"spdx {L} identifier {re.sub('[^a-z0-9]+', ' ', name.lower())}", 0)
+               for label, names in SPDX.items() for name in names.split()]
 #: A bare name that only a licence has counts as much as a name followed by the word.
 BARE = 3
 KEYWORDS = sorted({w for _, w, _ in FAMILIES} | {w for _, w, _, _ in STATEMENTS})
@@ -126,7 +219,7 @@ KEYWORDS = sorted({w for _, w, _ in FAMILIES} | {w for _, w, _, _ in STATEMENTS}
 def rules(spark: SparkSession) -> DataFrame:
     """``(rule, label, keyword, pattern, form)``, a few hundred rows."""
     made = [(label, word, form.format(name), i) for label, word, name in FAMILIES
-            for i, (form, _) in enumerate(FORMS)] + STATEMENTS
+            for i, (form, _) in enumerate(FORMS) if i < BARE or name not in LOOSE] + STATEMENTS
     made += [(label, word, name, BARE) for label, word, name in FAMILIES if name not in AMBIGUOUS]
     rows = [F.struct(F.lit(i).alias("rule"), F.lit(label).alias("label"), F.lit(word).alias("keyword"),
                      F.lit(f"(?<= ){pattern}(?= )").alias("pattern"), F.lit(form).alias("form"))

@@ -102,6 +102,21 @@ def test_license_phrases_equal_brute_force(spark):
     assert labels[11][0] == "cc-by-sa" and labels[12] == ("", 0.0)
 
 
+def test_licence_texts_and_ordinary_sentences(spark):
+    texts = {
+        "SPDX-License-Identifier: MPL-2.0": "mpl-2", "// SPDX-License-Identifier: BSD-3-Clause": "bsd-3",
+        "SPDX-License-Identifier: EPL-2.0": "epl-2", "You may use it under MPL 2.0.": "mpl-2",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+        "is hereby granted": "isc", "It was released into the public domain.": "public-domain",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2",
+        "A study published by MIT": "", "Encryption is provided by OpenSSL": "", "He took artistic license": "",
+        "The Apache helicopter is available in green": "", "Songs in the public domain": ""}
+    rows = license_scan(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()
+    assert {list(texts)[r.doc_id]: r.labels for r in rows} == texts
+    empty = license_scan(spark.createDataFrame([], SCHEMA))
+    assert empty.count() == 0
+
+
 def test_near_matches_equal_brute_force(spark):
     """Rows of few different words, so that many places hold some words of a window by chance."""
     rng = random.Random(3)
