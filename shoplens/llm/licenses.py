@@ -10,6 +10,7 @@ detection that lies within one of an equal or better form is dropped.
 
 from __future__ import annotations
 
+import json
 import re
 from functools import reduce
 
@@ -221,10 +222,11 @@ def rules(spark: SparkSession) -> DataFrame:
     made = [(label, word, form.format(name), i) for label, word, name in FAMILIES
             for i, (form, _) in enumerate(FORMS) if i < BARE or name not in LOOSE] + STATEMENTS
     made += [(label, word, name, BARE) for label, word, name in FAMILIES if name not in AMBIGUOUS]
-    rows = [F.struct(F.lit(i).alias("rule"), F.lit(label).alias("label"), F.lit(word).alias("keyword"),
-                     F.lit(f"(?<= ){pattern}(?= )").alias("pattern"), F.lit(form).alias("form"))
+    rows = [{"rule": i, "label": label, "keyword": word, "pattern": f"(?<= ){pattern}(?= )", "form": form}
             for i, (label, word, pattern, form) in enumerate(made)]
-    return spark.range(1).select(F.inline(F.array(*rows)))
+    # one literal: a column for each value would take longer to plan than the scan
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), (
+        "array<struct<rule: int, label: string, keyword: string, pattern: string, form: int>>"))))
 
 
 def _n_blanks(text: Column) -> Column:
