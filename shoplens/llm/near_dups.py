@@ -7,6 +7,10 @@ every such pair. Lists are keyed by three positional bytes at once, which keeps
 that a pair shares are counted: four equal bytes make four lists, three only one, and just the pairs
 that reach the guaranteed minimum are verified bit by bit. Documents of equal fingerprint are one
 entry of the index, whatever their number.
+
+Groups need links that connect them, not all their pairs. Only short lists are paired; fingerprints
+of long lists meet where flips of half the bits lead to the same value, and each of these is linked
+to the least one there. So the work of a large group grows with its size, not with its square.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from shoplens.sources.tables import read_table
 
 HASH_SEED = 42
 N_BYTES = 8
+SHORT_LIST = 8  # entries of a list that are paired with each other
 
 
 def _fingerprint(words: list[bytes], shingle_words: int) -> int:
@@ -60,10 +65,8 @@ def simhash(text: Column, shingle_words: int) -> Column:
     return fingerprints(text)
 
 
-def close_fingerprints(fingerprints: DataFrame, max_bits: int, fp: str = "fp") -> DataFrame:
-    """``(src, dst)``: every pair of distinct values of the bigint column ``fp`` that differ in 1
-    to ``max_bits`` bits, ``src < dst``, each pair once. ``max_bits`` must be below 8: that many
-    errors leave ``8 - max_bits`` bytes whole."""
+def _postings(fingerprints: DataFrame, max_bits: int, fp: str) -> tuple[DataFrame, int]:
+    """The index ``(fp, list, bytes)``, and how many lists values within ``max_bits`` bits share."""
     if not 0 < max_bits < N_BYTES:
         raise ValueError("max_bits must be between 1 and 7")
     shared = N_BYTES - max_bits
@@ -71,13 +74,55 @@ def close_fingerprints(fingerprints: DataFrame, max_bits: int, fp: str = "fp") -
     masks = [sum(255 << (8 * i) for i in c) for c in combinations(range(N_BYTES), together)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     values = fingerprints.select(F.col(fp).alias("fp")).where("fp is not null").distinct()
-    postings = values.select("fp", F.posexplode(F.array(*[
-        F.col("fp").bitwiseAND(F.lit(m).cast("bigint")) for m in signed])).alias("list", "bytes"))
+    return values.select("fp", F.posexplode(F.array(*[
+        F.col("fp").bitwiseAND(F.lit(m).cast("bigint")) for m in signed])).alias("list", "bytes")), comb(shared, together)
+
+
+def _verified(pairs: DataFrame, min_lists: int, max_bits: int) -> DataFrame:
+    """The pairs that share at least ``min_lists`` lists and differ in at most ``max_bits`` bits."""
+    tally = pairs.groupBy("src", "dst").agg(F.count("*").alias("lists"))
+    return (tally.where(F.col("lists") >= min_lists)
+            .where(F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits).select("src", "dst"))
+
+
+def close_fingerprints(fingerprints: DataFrame, max_bits: int, fp: str = "fp") -> DataFrame:
+    """``(src, dst)``: every pair of distinct values of the bigint column ``fp`` that differ in 1
+    to ``max_bits`` bits, ``src < dst``, each pair once. ``max_bits`` must be below 8: that many
+    errors leave ``8 - max_bits`` bytes whole."""
+    postings, min_lists = _postings(fingerprints, max_bits, fp)
     a = postings.withColumnRenamed("fp", "src")
     b = postings.withColumnRenamed("fp", "dst")
-    tally = a.join(b, ["list", "bytes"]).where("src < dst").groupBy("src", "dst").agg(F.count("*").alias("lists"))
-    return (tally.where(F.col("lists") >= comb(shared, together))
-            .where(F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits).select("src", "dst"))
+    return _verified(a.join(b, ["list", "bytes"]).where("src < dst"), min_lists, max_bits)
+
+
+def _meeting_links(values: DataFrame, max_bits: int) -> DataFrame:
+    """Links between the values ``fp`` that differ in at most ``max_bits`` bits, an even number.
+
+    Two values are that close exactly if flipping up to half as many bits of each can lead to the same
+    place. All values that meet in a place are close to each other, so one link for each is enough."""
+    flips = [sum(1 << b for b in c) for n in range(max_bits // 2 + 1) for c in combinations(range(64), n)]
+    signed = np.array(flips, np.uint64).view(np.int64)
+    places = values.select("fp", F.explode(F.lit(signed)).alias("flip")).select(
+        "fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("place"))
+    least = F.min("fp").over(Window.partitionBy("place"))
+    return places.select(least.alias("src"), F.col("fp").alias("dst")).where("src < dst").distinct()
+
+
+def fingerprint_links(fingerprints: DataFrame, max_bits: int, fp: str = "fp") -> DataFrame:
+    """``(src, dst)``: pairs of :func:`close_fingerprints` that connect the same values as all of them.
+
+    With 2 or 4 bits their number grows with the values, however many of them are close to each other;
+    with other distances they are all pairs."""
+    if max_bits not in (2, 4):
+        return close_fingerprints(fingerprints, max_bits, fp)
+    postings, min_lists = _postings(fingerprints, max_bits, fp)
+    one_list = Window.partitionBy("list", "bytes")
+    lists = saved(postings.withColumn("n", F.count("*").over(one_list)).where("n > 1"), "lists")
+    following = one_list.orderBy("fp").rowsBetween(1, SHORT_LIST - 1)
+    short = (lists.where(F.col("n") <= SHORT_LIST).withColumn("others", F.collect_list("fp").over(following))
+             .select(F.col("fp").alias("src"), F.explode("others").alias("dst")))
+    crowded = lists.where(F.col("n") > SHORT_LIST).select("fp").distinct()
+    return _verified(short, min_lists, max_bits).unionByName(_meeting_links(crowded, max_bits))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, max_bits: int = 4,
@@ -91,7 +136,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, max_bits: int = 4,
     rows = saved(docs.select(F.col(doc_id).alias("doc_id"),
                              simhash(F.col(text), shingle_words).alias("fp")), "fingerprints")
     groups = saved(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "groups")
-    linked = connected_components(close_fingerprints(groups, max_bits))
+    linked = connected_components(fingerprint_links(groups, max_bits))
     members = groups.join(linked.withColumnRenamed("node", "fp"), "fp", "left").select(
         "fp", "first_id", F.coalesce("component", "fp").alias("component"))
     least = members.groupBy("component").agg(F.min("first_id").alias("component_id"))

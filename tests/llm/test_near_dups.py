@@ -2,7 +2,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from shoplens.llm.near_dups import close_fingerprints, near_duplicates, one_of_each_group
+from shoplens.llm.near_dups import close_fingerprints, fingerprint_links, near_duplicates, one_of_each_group
 from tests.llm.samples import ODD_ROWS, SCHEMA, prose
 
 
@@ -51,6 +51,31 @@ def test_every_close_pair_is_found_once(spark):
         assert got == want
 
 
+def test_links_of_a_large_group_connect_it_without_all_its_pairs(spark):
+    rng = np.random.default_rng(7)
+    flips = [0] + [1 << a | 1 << b for a in range(64) for b in range(a + 1)]  # all within two bits of a centre
+    values = [7 ^ f for f in flips] + [2 ** 40 - 1 ^ f for f in flips[::9]] + rng.integers(0, 2 ** 63, 30).tolist()
+    values = np.unique(np.array(values, np.uint64))
+    near = np.triu(np.bitwise_count(values[:, None] ^ values) <= 4, 1)
+    signed = values.view(np.int64).tolist()
+    links = fingerprint_links(spark.createDataFrame([(v,) for v in signed], "fp bigint"), 4).collect()
+    place = {v: i for i, v in enumerate(signed)}
+    found = np.zeros_like(near)
+    for a, b in links:
+        found[min(place[a], place[b]), max(place[a], place[b])] = True
+    assert not (found & ~near).any() and found.sum() < near.sum() / 2
+    assert (groups_of(found) == groups_of(near)).all()
+
+
+def groups_of(linked):
+    """The least place that links lead to, for every place."""
+    linked = linked | linked.T | np.eye(len(linked), dtype=bool)
+    least, before = np.arange(len(linked)), None
+    while before is None or (least != before).any():
+        before, least = least, np.where(linked, least, len(linked)).min(1)
+    return least
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     rows = [(i % 5 + 10 * (i // 5), prose(i % 5, 50), "x") for i in range(20)]
     rows += [(0, prose(0, 50), "x"), (None, prose(0, 50), "x"), (None, prose(99, 40), "alone")]
