@@ -131,24 +131,42 @@ def start_delay_quantiles(spark: SparkSession, base: str, first_day: str = "2026
 
 # --- quality of contact uploads -----------------------------------------------------------------
 
-#: SQL functions for contact uploads. Each can stand in any statement; ``contact_entries`` gives the
-#: phone-book entries of a log line as a table, for a lateral join.
+def _children(variant: str) -> str:
+    """SQL for the ``key`` and ``value`` of everything directly inside a variant; an array has no keys."""
+    return (f"coalesce(map_entries(try_variant_get({variant}, '$', 'map<string, variant>')), transform("
+            f"try_variant_get({variant}, '$', 'array<variant>'), v -> struct(string(null) as key, v as value)), array())")
+
+
+def _inside(variant: str, name: str) -> str:
+    return _children(f"try_variant_get({variant}, '$.{name}', 'variant')")
+
+
+#: SQL functions for contact uploads. Each can stand in any statement: ``contact_list`` gives the
+#: phone-book entries of a log line as an array, ``contact_entries`` as a table for a lateral join.
+#: Spark joins the table back to the log by its lines, so statements over many lines explode the array.
 CONTACT_FUNCTIONS = [r'''
 create or replace temporary function log_value(line string, name string) returns string
 return regexp_extract(line, concat('(?s)^.*(?:^|\\x1f)(?i:', name, ')~([^\\x1f]+)'), 1)
-''', r'''
+''', rf'''
+create or replace temporary function contact_list(line string)
+returns array<struct<name string, phone string, kind string>>
+return transform(transform(
+  flatten(transform({_inside(r"try_parse_json(regexp_extract(line, '(?s)^.*(?:^|\\x1f)(?i:flumedesds)~([^\\x1f]+)', 1))", "contactInfo")},
+    info -> flatten(transform({_children("info.value")},
+      by_name -> flatten(transform({_inside("by_name.value", "sis")},
+        sis -> transform({_inside("sis.value", "nm")},
+          entry -> struct(by_name.key as name, entry.value as value)))))))),
+  e -> struct(e.name as name, regexp_replace(trim(
+    case when schema_of_variant(try_variant_get(e.value, '$.ifi', 'variant')) = 'STRING'
+         then try_variant_get(e.value, '$.ifi', 'string') end), r"(?U)[\s+\-~,']", '') as phone)),
+  e -> struct(e.name as name, e.phone as phone,
+              case when e.phone rlike '^([0-9]{{11}}|[0-9]{{13}})\\z' then 'normal'
+                   when e.phone <> '' then 'exceptional' else 'skipped' end as kind))
+''', '''
 create or replace temporary function contact_entries(line string)
 returns table (name string, phone string, kind string)
-return select name, phone, case when phone rlike '^([0-9]{11}|[0-9]{13})\\z' then 'normal'
-                                when phone <> '' then 'exceptional' else 'skipped' end
-from (select by_name.key as name, regexp_replace(trim(
-               case when schema_of_variant(try_variant_get(entry.value, '$.ifi', 'variant')) = 'STRING'
-                    then try_variant_get(entry.value, '$.ifi', 'string') end), r"(?U)[\s+\-~,']", '') as phone
-      from lateral variant_explode(try_variant_get(try_parse_json(regexp_extract(contact_entries.line,
-             '(?s)^.*(?:^|\\x1f)(?i:flumedesds)~([^\\x1f]+)', 1)), '$.contactInfo', 'variant')) as info,
-           lateral variant_explode(info.value) as by_name,
-           lateral variant_explode(try_variant_get(by_name.value, '$.sis', 'variant')) as sis,
-           lateral variant_explode(try_variant_get(sis.value, '$.nm', 'variant')) as entry)
+return select e.name, e.phone, e.kind
+from (select contact_list(contact_entries.line) as entries) lateral view explode(entries) as e
 ''']
 
 CONTACT_UPLOAD_REPORT = """
@@ -163,7 +181,9 @@ per_line as (
 per_entry as (
   select dt, channel, count(*) as n_entries, count_if(kind = 'normal') as n_normal,
          count_if(kind = 'exceptional') as n_exceptional, count_if(kind = 'skipped') as n_skipped
-  from uploads, lateral contact_entries(line) where readable group by dt, channel)
+  from (select dt, channel, contact_list(line) as entries from uploads where readable)
+       lateral view inline(entries) as name, phone, kind
+  group by dt, channel)
 select dt, channel, n_lines, n_rejected, n_devices, coalesce(n_entries, 0) as n_entries,
        coalesce(n_normal, 0) as n_normal, coalesce(n_exceptional, 0) as n_exceptional,
        coalesce(n_skipped, 0) as n_skipped
@@ -172,7 +192,7 @@ from per_line left join per_entry using (dt, channel)
 
 
 def register_contact_functions(spark: SparkSession) -> None:
-    """Make ``log_value`` and ``contact_entries`` known to the SQL statements of this session."""
+    """Make ``log_value``, ``contact_list`` and ``contact_entries`` known to the SQL statements of this session."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # a phone book may repeat a name
     for statement in CONTACT_FUNCTIONS:
         spark.sql(statement)

@@ -83,6 +83,11 @@ def test_contact_report_equals_the_parsed_uploads(spark, request, folder):
          c["exceptional"], c["skipped"]) for k, (c, d) in want.items()} and len(got) == len(want)
 
 
+def test_contact_report_does_not_join_the_log_with_its_entries(spark, small):
+    plan = reports.contact_upload_report(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1  # the two groupings; the entries come out of their line
+
+
 def test_contact_parser_can_be_called_from_sql(spark, odd):
     reports.register_contact_functions(spark)
     got = spark.sql("""select distinct log_value(line, 'uid') as uid, replace(name, '~', '') as name, phone
