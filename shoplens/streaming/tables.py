@@ -66,7 +66,8 @@ def record_once(rows: DataFrame, day: Column, batch_id: int, path: str) -> tuple
         held = spark.read.schema(schema).parquet(path).where(F.col("day").isin(days) & (F.col("batch") != batch_id))
         new = dealt.join(held, [dealt[c].eqNullSafe(held[c]) for c in dealt.columns], "left_anti")
     if days:
-        (new.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+        # gathered by day first: else every task would write a file for every day
+        (new.withColumn("batch", F.lit(batch_id).cast("bigint")).hint("rebalance", "day").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(path))
     dealt.unpersist()
     recorded = table_or_empty(spark, path, schema)
