@@ -4,9 +4,14 @@ import glob
 
 from pyspark.sql import functions as F
 
+from shoplens.plans.text import document_terms
 from shoplens.streaming.tables import record_once
 
 
+def optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_batch_writes_one_file_for_a_day(spark, tmp_path):
     key = "spark.sql.adaptive.coalescePartitions.enabled"
     before = spark.conf.get(key)
@@ -18,3 +23,8 @@ def test_a_batch_writes_one_file_for_a_day(spark, tmp_path):
     finally:
         spark.conf.set(key, before)
     assert len(glob.glob(str(tmp_path / "rows/day=*/batch=0/*.parquet"))) == 5
+
+
+def test_texts_are_shuffled_whole(spark):
+    plan = optimized(document_terms(spark.createDataFrame([(1, "a b a")], "doc_id bigint, text string")))
+    assert 0 < plan.index("Generate") < plan.index("RepartitionByExpression")
