@@ -2,8 +2,10 @@
 
 import glob
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from shoplens.operators.vectors import best_targets, pairs_topk
 from shoplens.plans.text import document_terms
 from shoplens.streaming.tables import record_once
 
@@ -28,3 +30,17 @@ def test_a_batch_writes_one_file_for_a_day(spark, tmp_path):
 def test_texts_are_shuffled_whole(spark):
     plan = optimized(document_terms(spark.createDataFrame([(1, "a b a")], "doc_id bigint, text string")))
     assert 0 < plan.index("Generate") < plan.index("RepartitionByExpression")
+
+
+def test_vectors_are_shuffled_in_their_own_type(spark):
+    vectors = spark.createDataFrame([(1, [1.0, 2.0]), (2, [2.0, 1.0])], "id bigint, vec array<float>")
+    assert "array<double>" not in optimized(pairs_topk(vectors, 1))
+
+
+def test_best_targets_of_another_table_by_blocks(spark):
+    rng = np.random.default_rng(3)
+    a, b = rng.normal(size=(90, 6)), rng.normal(size=(50, 6))
+    tables = [spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id int, vec array<float>") for x in (a, b)]
+    got = {(r.src, r["rank"]): r.dst for r in best_targets(*tables, 4, block_size=20).collect()}
+    best = np.argsort(-(a.astype("f4").astype(float) @ b.astype("f4").astype(float).T), axis=1)[:, :4]
+    assert got == {(i, n + 1): int(t) for i, row in enumerate(best) for n, t in enumerate(row)}
