@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shoplens.operators.vectors import best_targets, pairs_topk
-from shoplens.plans.text import document_terms
+from shoplens.plans.text import document_terms, text_classifier
 from shoplens.streaming.tables import record_once
 
 
@@ -44,3 +44,7 @@ def test_best_targets_of_another_table_by_blocks(spark):
     got = {(r.src, r["rank"]): r.dst for r in best_targets(*tables, 4, block_size=20).collect()}
     best = np.argsort(-(a.astype("f4").astype(float) @ b.astype("f4").astype(float).T), axis=1)[:, :4]
     assert got == {(i, n + 1): int(t) for i, row in enumerate(best) for n, t in enumerate(row)}
+
+
+def test_gradients_are_merged_before_they_reach_the_spark_driver():
+    assert text_classifier(10).getStages()[-1].getAggregationDepth() == 8
