@@ -6,7 +6,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shoplens.operators.vectors import best_targets, pairs_topk
+from shoplens.plans import purchase
 from shoplens.plans.text import document_terms, text_classifier
+from shoplens.sources.tables import SCHEMAS
 from shoplens.streaming.tables import record_once
 
 
@@ -48,3 +50,11 @@ def test_best_targets_of_another_table_by_blocks(spark):
 
 def test_gradients_are_merged_before_they_reach_the_spark_driver():
     assert text_classifier(10).getStages()[-1].getAggregationDepth() == 8
+
+
+def test_pairs_are_joined_before_their_label_days_are_multiplied(spark):
+    actions = spark.createDataFrame([], "uid bigint, item_id bigint, day date, act_type int, brand int")
+    others = [spark.createDataFrame([], SCHEMAS[t]) for t in ("shoppers", "products", "product_comments")]
+    pairs = spark.createDataFrame([], "uid bigint, item_id bigint, days array<struct<day: date, label: int>>")
+    plan = purchase.with_features(pairs, actions, *others, "2026-03-08", "2026-03-09")._jdf.queryExecution().analyzed().toString()
+    assert 0 < plan.index("Generate explode(days") < plan.index("Join ")
