@@ -29,16 +29,17 @@ def usable_actions(actions: DataFrame) -> DataFrame:
                                               & F.col("item_id").isNotNull())
 
 
-def minute_distinct(actions: DataFrame) -> DataFrame:
+def minute_distinct(actions: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per distinct (uid, item_id, minute, model_id, act_type, cate, brand).
 
     Identical actions inside one minute collapse; null minutes compare equal. The shuffle
-    is keyed by the whole tuple, so a hot item spreads over many tasks.
+    is keyed by the whole tuple, so a hot item spreads over many tasks: ``partitions`` of them,
+    or as many as the session's setting says.
     """
-    return (usable_actions(actions)
-            .select(F.col("uid_n").alias("uid"), "item_id", "minute",
-                    F.col("model_n").alias("model_id"), "act_type", "cate", "brand")
-            .dropDuplicates())
+    typed = usable_actions(actions).select(
+        F.col("uid_n").alias("uid"), "item_id", "minute",
+        F.col("model_n").alias("model_id"), "act_type", "cate", "brand")
+    return (typed.repartition(partitions, *typed.columns) if partitions else typed).dropDuplicates()
 
 
 def action_counts(act_type: Column, prefix: str = "") -> list[Column]:

@@ -3,6 +3,7 @@ snapshots, delays of start logs, quality of contact uploads, and how good past p
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,19 +22,28 @@ from shoplens.sources.tables import read_table
 # --- action totals ------------------------------------------------------------------------------
 
 
-def action_totals(spark: SparkSession, base: str) -> DataFrame:
+def action_totals(spark: SparkSession, base: str, task_rows: int = 200_000) -> DataFrame:
     """Action counters and distinct shoppers by day, category and brand, with all their subtotals.
 
-    Actions are first reduced to one row for each shopper and group, so the eight levels are built
-    from those rows and not from the log. ``all_days``, ``all_cates`` and ``all_brands`` tell a total
-    from a group whose value is null."""
+    Actions are first reduced to one row for each shopper and group. These rows are dealt by shopper, so
+    each level's groups of a shopper meet in one task and shoppers are counted by adding up. There is a
+    task for every ``task_rows`` actions at most: a longer log takes more tasks, not larger ones.
+    ``all_days``, ``all_cates`` and ``all_brands`` tell a total from a group whose value is null."""
     levels = ["day", "cate", "brand"]
-    actions = minute_distinct(read_table(spark, base, "shop_actions")).withColumn("day", F.to_date("minute"))
-    by_shopper = actions.groupBy(*levels, "uid").agg(*action_counts(F.col("act_type")))
-    totals = by_shopper.cube(*levels).agg(
-        *[(F.grouping(c) == 1).alias(f"all_{c}s") for c in levels],
-        *[F.sum(c).alias(c) for c in ACTION_CODES], F.count_distinct("uid").alias("shoppers"))
-    return totals
+    log = read_table(spark, base, "shop_actions")
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(log.count() / task_rows))
+    actions = minute_distinct(log, tasks).withColumn("day", F.to_date("minute"))
+    by_shopper = (actions.groupBy(*levels, "uid").agg(*action_counts(F.col("act_type")))
+                  .repartition(tasks, "uid"))
+    groups = F.array(*[F.struct(
+        *[F.when(F.lit(c not in summed), F.col(c)).alias(c) for c in levels],
+        *[F.lit(c in summed).alias(f"all_{c}s") for c in levels])
+        for n in range(len(levels) + 1) for summed in itertools.combinations(levels, n)])
+    keys = [*levels, *[f"all_{c}s" for c in levels]]
+    sums = [F.sum(c).alias(c) for c in ACTION_CODES]
+    return (by_shopper.select("uid", *ACTION_CODES, F.explode(groups).alias("g")).select("uid", *ACTION_CODES, "g.*")
+            .groupBy("uid", *keys).agg(*sums)
+            .groupBy(*keys).agg(*sums, F.count("*").alias("shoppers")))
 
 
 ACTION_TOTALS_SQL = f"""
