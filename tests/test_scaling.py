@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.vectors import best_targets, pairs_topk
 from shoplens.plans import purchase
-from shoplens.plans.text import document_terms, text_classifier
+from shoplens.plans.text import document_terms, fit_text_classifier, text_classifier
 from shoplens.sources.tables import SCHEMAS
 from shoplens.streaming.tables import record_once
 
@@ -49,7 +49,22 @@ def test_best_targets_of_another_table_by_blocks(spark):
 
 
 def test_gradients_are_merged_before_they_reach_the_spark_driver():
-    assert text_classifier(10).getStages()[-1].getAggregationDepth() == 8
+    assert text_classifier(10).getStages()[-1].getAggregationDepth() == 3
+
+
+def test_the_spark_driver_gets_one_gradient_at_a_time(spark):
+    texts = spark.createDataFrame([(i, "plain text" if i % 2 else "cheap offer", i // 2 % 2) for i in range(60)],
+                                  "doc_id bigint, text string, label int").repartition(24)
+    sc = spark.sparkContext
+    sc.setJobGroup("gradients", "")
+    try:
+        fit_text_classifier(texts, 4)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    status = sc.statusTracker()
+    last = [status.getStageInfo(max(status.getJobInfo(j).stageIds)) for j in status.getJobIdsForGroup("gradients")]
+    sent = [stage.numTasks for stage in last if stage and "RDDLossFunction" in stage.name]
+    assert sent and set(sent) == {1}
 
 
 def test_pairs_are_joined_before_their_label_days_are_multiplied(spark):
