@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.vectors import best_targets, pairs_topk
 from shoplens.plans import purchase
+from shoplens.plans.reports import action_totals
 from shoplens.plans.text import document_terms, fit_text_classifier, text_classifier
-from shoplens.sources.tables import SCHEMAS
+from shoplens.sources.tables import SCHEMAS, read_table
 from shoplens.streaming.tables import record_once
 
 
@@ -73,3 +74,10 @@ def test_pairs_are_joined_before_their_label_days_are_multiplied(spark):
     pairs = spark.createDataFrame([], "uid bigint, item_id bigint, days array<struct<day: date, label: int>>")
     plan = purchase.with_features(pairs, actions, *others, "2026-03-08", "2026-03-09")._jdf.queryExecution().analyzed().toString()
     assert 0 < plan.index("Generate explode(days") < plan.index("Join ")
+
+
+def test_a_longer_action_log_takes_more_tasks(spark, small):
+    tasks = -(-read_table(spark, small, "shop_actions").count() // 50)
+    assert tasks > 8
+    plan = optimized(action_totals(spark, small, task_rows=50))
+    assert [line.endswith(f", {tasks}") for line in plan.splitlines() if "RepartitionByExpression" in line] == [True, True]
