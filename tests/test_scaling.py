@@ -76,6 +76,23 @@ def test_pairs_are_joined_before_their_label_days_are_multiplied(spark):
     assert 0 < plan.index("Generate explode(days") < plan.index("Join ")
 
 
+def test_the_action_log_is_read_once_for_the_purchase_model_and_its_scores(spark, small, tmp_path, monkeypatch):
+    read = []
+    monkeypatch.setattr(purchase, "read_table", lambda s, base, t: read.append(t) or read_table(s, base, t))
+    purchase.purchase_predict(spark, small, out_dir=str(tmp_path))
+    assert read.count("shop_actions") == 1
+
+
+def test_actions_outside_the_windows_are_not_counted_up(spark):
+    days = ["2026-04-23", "2026-04-24", "2026-04-30", "2026-05-01", None]
+    actions = spark.createDataFrame([(1, d, 4) for d in days], "uid bigint, day string, act_type int").withColumn(
+        "day", F.col("day").cast("date"))
+    counts = purchase.window_counts(actions, "uid", "n", "2026-05-01", "2026-05-01")
+    assert [list(r.n.values()) for r in counts.collect()] == [[[0, 0, 0, 2, 0, 0]]]
+    plan = optimized(counts)
+    assert 0 < plan.rindex("Aggregate") < plan.find("2026-04-24")
+
+
 def test_a_longer_action_log_takes_more_tasks(spark, small):
     tasks = -(-read_table(spark, small, "shop_actions").count() // 50)
     assert tasks > 8
