@@ -6,9 +6,11 @@ import os
 import tempfile
 
 import numpy as np
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
+from shoplens.operators import topics
 from shoplens.operators.actions import usable_actions
 from shoplens.plans import devices, reading, shop, text, usage, vectors
 from shoplens.sources.tables import read_table
@@ -100,6 +102,55 @@ def test_lda_topics_shape(spark, small):
         assert all(a.weight >= b.weight for a, b in zip(rs, rs[1:]))
 
 
+def planted_counts(spark, documents=600, size=300):
+    """Term counts of made-up documents, each with nine tenths of its terms from one third of the places."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(documents):
+        third = np.where(rng.random(200) < 0.9, i % 3, rng.integers(0, 3, 200))
+        places, n = np.unique(third * (size // 3) + rng.integers(0, size // 3, 200), return_counts=True)
+        rows.append((Vectors.sparse(size, places.tolist(), n.astype(float).tolist()),))
+    return spark.createDataFrame(rows + [(Vectors.sparse(size, [], []),)], ["features"])
+
+
+def test_topics_of_all_documents_start_where_documents_settle_in_few_steps(spark, monkeypatch):
+    counts, starts, improve = planted_counts(spark), [], topics.improved_topics
+    monkeypatch.setattr(topics, "improved_topics", lambda docs, start, *rest: starts.append(start) or improve(
+        docs, start, *rest))
+    model = topics.fit_topics(counts, 300, 3, 5, seed=3)
+    found = model.topicsMatrix().toArray().reshape(3, 100, 3).sum(axis=1)  # thirds of the places by topics
+    assert sorted((found / found.sum(axis=0)).argmax(axis=0)) == [0, 1, 2]
+    assert ((found / found.sum(axis=0)).max(axis=0) > 0.85).all()
+
+    rows = np.array([r.features.toArray() for r in counts.limit(50).collect()])
+    steps, digamma = [], topics.digamma
+    monkeypatch.setattr(topics, "digamma", lambda x: steps.append(1) or digamma(x))
+    taken = []
+    for start in starts:
+        likely = np.exp(topics.expected_logs(start)).T
+        steps.clear()
+        topics.settled_weights(rows, np.repeat(likely[None], len(rows), axis=0), np.full(3, 1 / 3),
+                               np.ones((len(rows), 3)))
+        taken.append(len(steps))
+    assert len(taken) == 4 and 3 * taken[-1] < min(taken[:-1])  # steps of the slowest document
+
+
+def test_settled_weights_are_those_of_single_documents():
+    rng = np.random.default_rng(2)
+    counts, likely = rng.integers(0, 4, (20, 30)).astype(float), rng.random((20, 30, 3)) ** 4
+    prior = np.array([0.2, 0.3, 0.4])
+    together = topics.settled_weights(counts, likely, prior, np.ones((20, 3)))
+    for i in range(20):
+        now, change = np.ones(3), 1.0
+        while change > 1e-3:
+            share = likely[i] * np.exp(topics.digamma(now))
+            new = prior + counts[i] @ (share / share.sum(axis=1, keepdims=True))
+            now, change = new, np.abs(new - now).mean()
+        assert np.allclose(together[i], now, atol=1e-6)
+    assert np.allclose(topics.digamma(np.array([1.0, 0.5])), [-0.5772156649, -1.9635100260])
+    assert np.allclose(topics.trigamma(np.array([1.0, 0.5])), [math.pi ** 2 / 6, math.pi ** 2 / 2])
+
+
 def test_recommender_rows(spark, medium):
     out = tempfile.mkdtemp(prefix="als-")
     users = reading.recommend_train(spark, medium, out_dir=out).collect()
